@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "boxline", **extra: str) -> SparkSession:
+                  app_name: str = "boxline", driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
     """Build or reuse a session with the settings the jobs assume.
 
     UTC session time (dates and load timestamps are UTC), adaptive query
@@ -23,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in extra.items():
         builder = builder.config(key, value)

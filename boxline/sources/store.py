@@ -26,3 +26,55 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for the dataset a job reads, used to keep outputs apart."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
+def load_or_build(spark: SparkSession, base: str, fingerprint: str, build, save, load):
+    """Load the artifact recorded for ``fingerprint`` under ``base``, or build and record it.
+
+    The artifact is saved to a fresh folder and a one-line marker naming
+    that folder is written afterwards, so a run that stops while saving
+    leaves no marker and the next run simply builds again.
+    """
+    import uuid
+
+    marker = f"{base}/{fingerprint}.committed"
+    try:
+        return load(spark.read.text(marker).first()[0])
+    except AnalysisException:
+        pass
+    artifact = build()
+    target = f"{base}/{fingerprint}-{uuid.uuid4().hex[:12]}"
+    save(artifact, target)
+    try:
+        spark.createDataFrame([(target,)], "value string").coalesce(1).write \
+            .mode("errorifexists").text(marker)
+    except AnalysisException:
+        return load(spark.read.text(marker).first()[0])
+    return artifact
+
+
+def input_fingerprint(*frames: DataFrame, params: str = "") -> str:
+    """Fingerprint of the files behind some frames, plus job parameters."""
+    h = hashlib.sha1(params.encode())
+    for df in frames:
+        for f in sorted(df.inputFiles()):
+            h.update(f.encode())
+            local = f[len("file:"):] if f.startswith("file:") else f
+            if os.path.exists(local):
+                st = os.stat(local)
+                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:16]
+
+
+def materialize(spark: SparkSession, df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under ``base`` and read it back.
+
+    Used where a wide intermediate is read more than once (a self-join) or
+    its plan grows too large to optimise: the rest of the job starts from a
+    durable table, so a lost executor costs a re-read, not a recompute.
+    """
+    import uuid
+
+    path = f"{base}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
