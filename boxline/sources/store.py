@@ -31,26 +31,17 @@ def dataset_tag(data_dir: str) -> str:
 def load_or_build(spark: SparkSession, base: str, fingerprint: str, build, save, load):
     """Load the artifact recorded for ``fingerprint`` under ``base``, or build and record it.
 
-    The artifact is saved to a fresh folder and a one-line marker naming
-    that folder is written afterwards, so a run that stops while saving
-    leaves no marker and the next run simply builds again.
+    Saving follows ``write_once``: a run that stops while saving leaves no
+    marker and the next run simply builds again.
     """
-    import uuid
+    built = []
 
-    marker = f"{base}/{fingerprint}.committed"
-    try:
-        return load(spark.read.text(marker).first()[0])
-    except AnalysisException:
-        pass
-    artifact = build()
-    target = f"{base}/{fingerprint}-{uuid.uuid4().hex[:12]}"
-    save(artifact, target)
-    try:
-        spark.createDataFrame([(target,)], "value string").coalesce(1).write \
-            .mode("errorifexists").text(marker)
-    except AnalysisException:
-        return load(spark.read.text(marker).first()[0])
-    return artifact
+    def write(folder):
+        built.append(build())
+        save(built[0], folder)
+
+    folder = write_once(spark, base, fingerprint, write)
+    return built[0] if built else load(folder)
 
 
 def input_fingerprint(*frames: DataFrame, params: str = "") -> str:
@@ -78,3 +69,29 @@ def materialize(spark: SparkSession, df: DataFrame, base: str) -> DataFrame:
     path = f"{base}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_once(spark: SparkSession, base: str, fingerprint: str, write) -> str:
+    """Run ``write(folder)`` once per ``fingerprint`` and return the committed folder.
+
+    The output goes to a fresh attempt folder; only after ``write``
+    finishes is a marker naming that folder written.  A rerun with the same
+    inputs finds the marker and writes nothing; a run that stopped midway
+    left no marker, so the rerun writes a complete new attempt and readers
+    never see the partial one.
+    """
+    import uuid
+
+    marker = f"{base}/{fingerprint}.committed"
+    try:
+        return spark.read.text(marker).first()[0]
+    except AnalysisException:
+        pass
+    folder = f"{base}/{fingerprint}-{uuid.uuid4().hex[:12]}"
+    write(folder)
+    try:
+        spark.createDataFrame([(folder,)], "value string").coalesce(1).write \
+            .mode("errorifexists").text(marker)
+    except AnalysisException:
+        return spark.read.text(marker).first()[0]
+    return folder
