@@ -171,3 +171,251 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     test_fold, first_fold = T.fold_columns(n)
     return positioned.select("game_id", "team", "position", test_fold.alias("test_fold"),
                              first_fold.alias("first_test_fold"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what several of the jobs above return.  NaN is tested with
+# ``NOT isfinite(x)``: DuckDB's ``isnan`` is unreliable on Parquet input, and
+# the feeds hold no infinities.
+
+def _clean_log_cte() -> str:
+    from ..sources.schemas import TEAM_GAME_LOG
+    from pyspark.sql.types import DoubleType
+    nan = ", ".join(f"CASE WHEN NOT isfinite({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+                    for f in TEAM_GAME_LOG.fields if isinstance(f.dataType, DoubleType))
+    return (f"clean AS (SELECT * REPLACE ({nan}) FROM team_game_log "
+            "QUALIFY row_number() OVER (PARTITION BY game_id, team ORDER BY loaded_at DESC) = 1)")
+
+
+CLEAN_GAME_LOG_CTE = _clean_log_cte()
+
+TEAM_SEASON_STANDINGS_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT league, season, team, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+       count(*) - count(*) FILTER (WHERE won) AS losses,
+       count(*) FILTER (WHERE won) / count(*) AS win_pct,
+       avg(pts) AS pts_for, avg(pts_opp) AS pts_against, avg(pts) - avg(pts_opp) AS point_diff
+FROM clean GROUP BY league, season, team
+"""
+
+HOME_AWAY_SPLITS_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, g AS (
+  SELECT team, season,
+         count(*) FILTER (WHERE home = 1) AS home_games,
+         count(*) FILTER (WHERE home = 1 AND won) AS home_wins,
+         count(*) FILTER (WHERE home = 0) AS away_games,
+         count(*) FILTER (WHERE home = 0 AND won) AS away_wins
+  FROM clean GROUP BY team, season)
+SELECT team, season, home_games, home_wins,
+       CASE WHEN home_games > 0 THEN home_wins / home_games END AS home_win_pct,
+       away_games, away_wins,
+       CASE WHEN away_games > 0 THEN away_wins / away_games END AS away_win_pct
+FROM g
+"""
+
+HEAD_TO_HEAD_RECORDS_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT season, team AS team_a, team_opp AS team_b, count(*) AS games,
+       count(*) FILTER (WHERE won) AS wins_a, count(*) - count(*) FILTER (WHERE won) AS wins_b,
+       avg(pts - pts_opp) AS avg_margin_a
+FROM clean WHERE team < team_opp GROUP BY season, team, team_opp
+"""
+
+STRENGTH_OF_SCHEDULE_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE},
+rec AS (SELECT team, season, count(*) FILTER (WHERE won) / count(*) AS r FROM clean GROUP BY team, season)
+SELECT c.team, c.season, count(*) AS games, avg(rec.r) AS sos
+FROM clean c LEFT JOIN rec ON rec.team = c.team_opp AND rec.season = c.season
+GROUP BY c.team, c.season
+"""
+
+LEAGUE_SEASON_SUMMARY_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT league, season, count(DISTINCT team) AS n_teams, count(*) AS n_rows,
+       count(DISTINCT game_id) AS n_games, avg(pts) AS avg_pts,
+       avg(CASE WHEN home = 1 THEN CAST(won AS DOUBLE) END) AS home_win_rate,
+       sum(CASE WHEN fg3a IS NOT NULL AND fga IS NOT NULL THEN fg3a END)
+         / sum(CASE WHEN fg3a IS NOT NULL AND fga IS NOT NULL THEN fga END) AS fg3a_share
+FROM clean GROUP BY league, season
+"""
+
+SEASON_TO_DATE_FORM_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, w AS (
+  SELECT game_id, team, season, date,
+         count(*) OVER p AS games_before,
+         count(*) FILTER (WHERE won) OVER p AS wins_before,
+         avg(pts - pts_opp) OVER p AS m
+  FROM clean
+  WINDOW p AS (PARTITION BY team, season ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT game_id, team, season, date, games_before, wins_before,
+       CASE WHEN games_before > 0 THEN wins_before / games_before END AS win_pct_before,
+       CASE WHEN games_before > 0 THEN m END AS avg_margin_before
+FROM w
+"""
+
+LONGEST_WIN_STREAK_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, t AS (
+  SELECT team, season, won,
+         row_number() OVER (PARTITION BY team, season ORDER BY date) AS rn,
+         row_number() OVER (PARTITION BY team, season, won ORDER BY date) AS rs
+  FROM clean),
+runs AS (SELECT team, season, won, rn - rs AS run, count(*) AS len, max(rn) AS end_rn
+         FROM t GROUP BY team, season, won, rn - rs)
+SELECT team, season,
+       CAST(coalesce(max(len) FILTER (WHERE won), 0) AS INTEGER) AS longest_win_streak,
+       CAST(coalesce(max(len) FILTER (WHERE NOT won), 0) AS INTEGER) AS longest_loss_streak,
+       CAST(arg_max(CASE WHEN won THEN len ELSE -len END, end_rn) AS INTEGER) AS final_streak
+FROM runs GROUP BY team, season
+"""
+
+REST_DAYS_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, r AS (
+  SELECT game_id, team, team_opp, date,
+         CAST(date_diff('day', lag(date) OVER (PARTITION BY team, season ORDER BY date), date) - 1
+              AS INTEGER) AS rest_days
+  FROM clean)
+SELECT a.game_id, a.team, a.date, a.rest_days,
+       CASE WHEN a.rest_days IS NOT NULL THEN a.rest_days = 0 END AS back_to_back,
+       b.rest_days AS opp_rest_days
+FROM r a LEFT JOIN r b ON b.game_id = a.game_id AND b.team = a.team_opp
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH t AS (
+  SELECT league, season,
+         CAST(floor((epoch_us(loaded_at) - epoch_us(CAST(date AS TIMESTAMPTZ))) / 86400000000.0)
+              AS INTEGER) AS lag_days
+  FROM team_game_log)
+SELECT league, season, count(*) AS n_rows, count(*) FILTER (WHERE lag_days > 7) AS n_late,
+       count(*) FILTER (WHERE lag_days > 7) / count(*) AS late_share, max(lag_days) AS max_lag_days
+FROM t GROUP BY league, season
+"""
+
+NEXT_GAME_TARGET_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT game_id, team, date, season, won,
+       CAST(coalesce(CAST(lead(won) OVER (PARTITION BY team ORDER BY date) AS INTEGER), 2) AS INTEGER)
+         AS target
+FROM clean
+"""
+
+NEXT_GAME_CONTEXT_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT game_id, team, date,
+       lead(date) OVER w AS date_next, lead(team_opp) OVER w AS team_opp_next,
+       lead(home) OVER w AS home_next
+FROM clean WINDOW w AS (PARTITION BY team ORDER BY date)
+"""
+
+
+def _rolling_sql() -> str:
+    cols = ", ".join(
+        f"CASE WHEN count(CAST({c} AS DOUBLE)) OVER w = 10 THEN avg(CAST({c} AS DOUBLE)) OVER w END "
+        f"AS {c}_rolling10" for c in ROLLING_FORM_COLUMNS)
+    return (f"WITH {CLEAN_GAME_LOG_CTE} SELECT game_id, team, date, season, {cols} FROM clean "
+            "WINDOW w AS (PARTITION BY team, season ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)")
+
+
+ROLLING_FORM_10_SQL = _rolling_sql()
+
+MATCHUP_FEATURES_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, r AS (
+  SELECT team, team_opp, date, home,
+         CAST(coalesce(CAST(lead(won) OVER (PARTITION BY team ORDER BY date) AS INTEGER), 2) AS INTEGER)
+           AS target,
+         CASE WHEN count(*) OVER w = 10 THEN avg(CAST(won AS DOUBLE)) OVER w END AS win_rate_10
+  FROM clean
+  WINDOW w AS (PARTITION BY team, season ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
+k AS (
+  SELECT *, lead(date) OVER n AS date_next, lead(team_opp) OVER n AS team_opp_next,
+         lead(home) OVER n AS home_next
+  FROM r WHERE win_rate_10 IS NOT NULL WINDOW n AS (PARTITION BY team ORDER BY date))
+SELECT l.team, l.date, l.team_opp_next, l.date_next, l.home_next, l.win_rate_10,
+       r.win_rate_10 AS opp_win_rate_10, l.target
+FROM k l JOIN k r ON r.team_opp_next = l.team AND r.date_next = l.date_next
+"""
+
+SEASON_INDEX_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT season, CAST(row_number() OVER (ORDER BY season) - 1 AS INTEGER) AS season_idx,
+       count(*) AS n_rows
+FROM clean GROUP BY season
+"""
+
+HOME_WIN_RATE_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}
+SELECT home, count(*) AS n_rows, count(*) FILTER (WHERE won) AS n_won,
+       count(*) FILTER (WHERE won) / count(*) AS win_rate
+FROM clean GROUP BY home
+"""
+
+HOME_BASELINE_ACCURACY_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, g AS (
+  SELECT game_id, max(CASE WHEN home = 1 THEN season END) AS season,
+         max(CASE WHEN home = 1 THEN CAST(won AS INTEGER) END) AS home_won
+  FROM clean GROUP BY game_id HAVING count(*) = 2 AND sum(home) = 1)
+SELECT season, count(*) AS n_games, CAST(sum(home_won) AS BIGINT) AS n_home_won,
+       sum(home_won) / count(*) AS accuracy
+FROM g GROUP BY season
+"""
+
+SEASON_LABEL_OF_DATES_SQL = """
+WITH d AS (
+  SELECT date, CAST(year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS y,
+         season
+  FROM team_game_log)
+SELECT date, y AS season_year, printf('%04d-%02d', y - 1, y % 100) AS season_label,
+       bool_and(coalesce(season = y, false)) AS matches_log
+FROM d GROUP BY date, y
+"""
+
+TIME_SERIES_FOLDS_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, p AS (
+  SELECT game_id, team, row_number() OVER (ORDER BY date, team) - 1 AS position,
+         count(*) OVER () AS n
+  FROM clean), q AS (SELECT *, n // 4 AS t FROM p)
+SELECT game_id, team, position,
+       CAST(CASE WHEN position >= n - 3 * t AND position < n - 2 * t THEN 0
+                 WHEN position >= n - 2 * t AND position < n - t THEN 1
+                 WHEN position >= n - t AND position < n THEN 2 END AS INTEGER) AS test_fold,
+       CAST(CASE WHEN position < n - 3 * t THEN 0 WHEN position < n - 2 * t THEN 1
+                 WHEN position < n - t THEN 2 END AS INTEGER) AS first_test_fold
+FROM q
+"""
+
+
+def _minmax_sql() -> str:
+    from ..sources.schemas import TEAM_GAME_LOG
+    from pyspark.sql.types import DoubleType
+    cols = [f.name for f in TEAM_GAME_LOG.fields if isinstance(f.dataType, DoubleType)]
+    stats = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in cols)
+    scaled = ", ".join(
+        f"({c} - lo_{c}) / CASE WHEN hi_{c} = lo_{c} THEN 1 ELSE hi_{c} - lo_{c} END AS {c}"
+        for c in cols)
+    return (f"WITH {CLEAN_GAME_LOG_CTE}, s AS (SELECT {stats} FROM clean) "
+            f"SELECT game_id, team, {scaled} FROM clean, s")
+
+
+MINMAX_SCALE_GAME_STATS_SQL = _minmax_sql()
+
+
+def _missing_sql(source: str) -> str:
+    from ..sources.schemas import TEAM_GAME_LOG
+    from pyspark.sql.types import DoubleType
+    parts = []
+    for i, f in enumerate(TEAM_GAME_LOG.fields):
+        miss = (f"{f.name} IS NULL OR NOT isfinite({f.name})" if isinstance(f.dataType, DoubleType)
+                else f"{f.name} IS NULL")
+        parts.append(f"SELECT '{f.name}' AS column_name, {i + 1} AS ordinal, "
+                     f"count(*) FILTER (WHERE {miss}) AS n_missing, count(*) AS n_rows FROM {source}")
+    return " UNION ALL ".join(parts)
+
+
+NULL_COUNT_PER_COLUMN_SQL = (
+    "SELECT column_name, CAST(ordinal AS INTEGER) AS ordinal, n_missing, n_rows FROM ("
+    + _missing_sql("team_game_log") + ")")
+
+COMPLETE_COLUMNS_SQL = (
+    f"WITH {CLEAN_GAME_LOG_CTE} SELECT column_name, CAST(ordinal AS INTEGER) AS ordinal FROM ("
+    + _missing_sql("clean") + ") WHERE n_missing = 0")
