@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..functions.selectors import select_inner_html
 from ..operators import pages as W
 from ..session import workspace_dir
 from ..sources.store import dataset_tag, read_or_empty
@@ -73,6 +74,21 @@ def crawl_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.reconcile_with_log(_pages(spark, data_dir), log)
 
 
+# Selector whose content the crawler keeps from each kind of page.
+CONTENT_SELECTORS = {"season_index": "#content .filter", "schedule": "#all_schedule",
+                     "boxscore": "#content"}
+
+
+def select_page_content(spark: SparkSession, data_dir: str, selectors=None) -> DataFrame:
+    """Inner HTML of the first element matching each page kind's CSS selector, per landed page."""
+    chosen = selectors or CONTENT_SELECTORS
+    mapping = F.create_map(*[F.lit(x) for kv in chosen.items() for x in kv])
+    pages = W.landed_pages(_pages(spark, data_dir)).withColumn("selector", mapping[F.col("kind")]) \
+        .where(F.col("selector").isNotNull())
+    return pages.select("page_id", "url", "kind", "selector",
+                        select_inner_html(F.col("html"), F.col("selector")).alias("content"))
+
+
 def ingest_pages(spark: SparkSession, pages: DataFrame, page_store: DataFrame,
                  store_path: str) -> DataFrame:
     """Append newly landed pages to the store table at ``store_path``, once per key.
