@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .linear import Moments, correct_counts, fit_ridge, model_table, moments_by_group, predict_by_group
 
 
@@ -47,6 +48,7 @@ def forward_select(rows: DataFrame, candidates: Sequence[str], label: str, segme
     p = len(candidates)
     if n_select > p:
         raise ValueError(f"cannot select {n_select} of {p} candidates")
+    ensure_checkpoint_dir(rows.sparkSession)
     table = model_table(rows, candidates, label, segment).checkpoint(eager=True)
     moments = moments_by_group(table, p)
     zero = Moments.zero(p)

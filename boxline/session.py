@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -31,18 +33,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared folder: ``spark.checkpoint.dir``, or the checkpoint directory.
+
+    On a cluster this must be configured (a shared file system).  Only a
+    local-mode session without one gets a fresh folder of its own, which is
+    also registered as its checkpoint directory.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boxline-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("no shared folder configured: set spark.checkpoint.dir on the cluster")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: point it at the shared folder if unset."""
+    if not spark.sparkContext.getCheckpointDir():
+        base = shared_dir(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir("/".join([base.rstrip("/"), "checkpoints"]))
+
+
 def workspace_dir(spark: SparkSession, *parts: str) -> str:
-    """Shared folder for job outputs, models, stores and stream checkpoints.
+    """Folder for job outputs, models, stores and stream checkpoints under the shared folder.
 
-    It is the cluster's ``spark.checkpoint.dir`` (a shared file system on a
-    real cluster), or the directory set with ``SparkContext.setCheckpointDir``.
-    Nothing is placed in a machine-local temporary folder.
+    Nothing is placed in a machine-local temporary folder on a cluster.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write")
-    return "/".join([base.rstrip("/"), "boxline", *parts])
+    return "/".join([shared_dir(spark).rstrip("/"), "boxline", *parts])
