@@ -419,3 +419,30 @@ NULL_COUNT_PER_COLUMN_SQL = (
 COMPLETE_COLUMNS_SQL = (
     f"WITH {CLEAN_GAME_LOG_CTE} SELECT column_name, CAST(ordinal AS INTEGER) AS ordinal FROM ("
     + _missing_sql("clean") + ") WHERE n_missing = 0")
+
+
+def _feature_table_sql() -> str:
+    cols = FEATURE_TABLE_COLUMNS
+    rolling = ", ".join(
+        f"CASE WHEN count(CAST({c} AS DOUBLE)) OVER w = 10 THEN avg(CAST({c} AS DOUBLE)) OVER w END "
+        f"AS {c}_r10" for c in cols)
+    complete = " AND ".join(f"{c}_r10 IS NOT NULL" for c in cols)
+    own = ", ".join(f"l.{c}_r10" for c in cols)
+    opp = ", ".join(f"r.{c}_r10 AS opp_{c}_r10" for c in cols)
+    return f"""
+WITH {CLEAN_GAME_LOG_CTE}, r AS (
+  SELECT team, team_opp, date, season, home,
+         CAST(coalesce(CAST(lead(won) OVER (PARTITION BY team ORDER BY date) AS INTEGER), 2) AS INTEGER)
+           AS target, {rolling}
+  FROM clean
+  WINDOW w AS (PARTITION BY team, season ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
+k AS (
+  SELECT *, lead(date) OVER n AS date_next, lead(team_opp) OVER n AS team_opp_next,
+         lead(home) OVER n AS home_next
+  FROM r WHERE {complete} WINDOW n AS (PARTITION BY team ORDER BY date))
+SELECT l.team, l.date, l.season, l.team_opp_next, l.date_next, l.home_next, l.target, {own}, {opp}
+FROM k l JOIN k r ON r.team_opp_next = l.team AND r.date_next = l.date_next
+"""
+
+
+NEXT_GAME_FEATURE_TABLE_SQL = _feature_table_sql()

@@ -65,22 +65,39 @@ def with_next_context(df: DataFrame, columns: Sequence[tuple[str, str]] = (
 
 def pair_with_next_opponent(rows: DataFrame, value_cols: Sequence[str],
                             prefix: str = "opp_") -> DataFrame:
-    """Join each row to the row of its next opponent that looks ahead to the same game.
+    """Attach to each row the values of the rows that look ahead to the same next game.
 
     Row L pairs with row R when R's next opponent is L's team and both next
-    dates agree; R's ``value_cols`` arrive as ``<prefix><col>``.  Rows
-    without a next game never match.
+    dates agree; R's ``value_cols`` arrive as ``<prefix><col>``, one output
+    row per pair, and rows without a next game never match.
+
+    This is a self-join written as a single pass: every row is emitted
+    twice, once keyed by its own (date_next, team) and once, carrying only
+    ``value_cols``, keyed by (date_next, team_opp_next).  One shuffle on
+    that key brings each row together with its partners, and a window over
+    the key (a team plays once per date, so a key holds a handful of rows)
+    gathers them.  The windowed input is computed once instead of once per
+    join side.
     """
-    right = rows.where(F.col("date_next").isNotNull()).select(
-        F.col("team_opp_next").alias("_r_team_opp_next"),
-        F.col("date_next").alias("_r_date_next"),
-        *[F.col(c).alias(prefix + c) for c in value_cols])
-    left = rows.where(F.col("date_next").isNotNull())
-    joined = left.join(
-        right,
-        (left["team"] == right["_r_team_opp_next"]) & (left["date_next"] == right["_r_date_next"]),
-        "inner")
-    return joined.drop("_r_team_opp_next", "_r_date_next")
+    ahead = rows.where(F.col("date_next").isNotNull())
+    values = F.struct(*[F.col(c).alias(prefix + c) for c in value_cols])
+    roles = F.array(
+        F.struct(F.lit(True).alias("left"), F.col("team").alias("key"),
+                 F.lit(None).cast(values_type(rows, value_cols, prefix)).alias("values")),
+        F.struct(F.lit(False).alias("left"), F.col("team_opp_next").alias("key"),
+                 values.alias("values")))
+    tagged = ahead.select("*", F.inline(roles).alias("_left", "_key", "_values"))
+    partners = F.collect_list(F.when(~F.col("_left"), F.col("_values"))).over(
+        Window.partitionBy("date_next", "_key"))
+    paired = tagged.withColumn("_partners", partners).where(F.col("_left"))
+    return paired.select(*rows.columns, F.explode("_partners").alias("_p")).select(
+        *rows.columns, *[F.col(f"_p.{prefix}{c}") for c in value_cols])
+
+
+def values_type(rows: DataFrame, value_cols: Sequence[str], prefix: str):
+    """Struct type of the partner values (``<prefix><col>`` fields)."""
+    from pyspark.sql.types import StructField, StructType
+    return StructType([StructField(prefix + c, rows.schema[c].dataType, True) for c in value_cols])
 
 
 def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str) -> DataFrame:
