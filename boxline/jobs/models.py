@@ -255,3 +255,26 @@ def award_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out.withColumn("hit", F.coalesce(F.col("winner_rank") == 1, F.lit(False)))
+
+
+def award_leaderboard_with_headshots(spark: SparkSession, data_dir: str,
+                                     season: str = CURRENT_SEASON) -> DataFrame:
+    """The award leaderboard with each player's headshot from the newest roster document.
+
+    Roster ids are the player ids as text and roster seasons are ending
+    years; players missing from the roster, or listed as inactive, keep a
+    null image.
+    """
+    from ..functions.seasons import season_end_year
+    from . import roster
+
+    scored = _scored_season(spark, data_dir, season)
+    ranked = P.rank_by_share(P.share_of_total(scored, ["LEAGUE_ID"], "score"), ["LEAGUE_ID"])
+    faces = roster.active_roster(spark, data_dir).select(
+        F.col("league_id").alias("LEAGUE_ID"), F.col("season").alias("_end_year"),
+        F.col("id").alias("_id"), "img_url")
+    board = ranked.withColumn("_end_year", season_end_year(F.col("SEASON"))) \
+        .withColumn("_id", F.col("PLAYER_ID").cast("string"))
+    return board.join(faces, ["LEAGUE_ID", "_end_year", "_id"], "left").select(
+        "LEAGUE_ID", "RANK", F.col("PLAYER_NAME").alias("PLAYER"),
+        F.col("TEAM_ABBREVIATION").alias("TEAM"), "PTS", "REB", "AST", "PROB", "img_url")
