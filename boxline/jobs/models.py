@@ -92,21 +92,19 @@ def backtest_accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame
                     (F.col("n_correct") / F.col("n_rows")).alias("accuracy"), "home_accuracy")
 
 
-def _complete_features(labelled: DataFrame) -> list[str]:
-    """Numeric columns with no missing value, minus keys and labels (in table order)."""
-    counts = G.missing_counts(labelled).where(F.col("n_missing") == 0).select("column_name").collect()
-    complete = {r[0] for r in counts}
-    return [f.name for f in labelled.schema.fields
-            if f.name in complete and f.name not in GAME_MODEL_EXCLUDED
-            and isinstance(f.dataType, NumericType)]
-
-
 def _game_model_rows(spark, data_dir):
+    """Labelled clean rows with the complete numeric statistics scaled to [0, 1].
+
+    Complete columns and their ranges come from one profile pass.
+    """
     clean = clean_game_log(spark, data_dir)
     labelled = T.with_next_target(clean)
-    features = _complete_features(labelled)
-    scaled = G.minmax_scale(
-        labelled.select("team", "team_opp", "date", "season", "won", "target", *features), features)
+    numeric = [f.name for f in labelled.schema.fields
+               if isinstance(f.dataType, NumericType) and f.name not in GAME_MODEL_EXCLUDED]
+    profile = G.column_profile(labelled, numeric)
+    features = [c for c in numeric if profile["missing"][c] == 0]
+    scaled = labelled.select("team", "team_opp", "date", "season", "won", "target", *features) \
+        .withColumns(G.minmax_exprs({c: profile["range"][c] for c in features}))
     return scaled, features
 
 

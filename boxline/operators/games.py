@@ -116,6 +116,31 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return totals.select(F.inline(entries), "n_rows")
 
 
+def column_profile(df: DataFrame, numeric: Sequence[str]) -> dict:
+    """One aggregation pass: missing count of every column, min and max of ``numeric`` ones.
+
+    Returns ``{"missing": {col: n}, "range": {col: (lo, hi)}}``; the single
+    result row is all that reaches the driver.
+    """
+    row = df.agg(*[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(df.columns)],
+                 *[F.min(c).alias(f"lo{i}") for i, c in enumerate(numeric)],
+                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(numeric)]).first()
+    return {"missing": {c: row[f"m{i}"] for i, c in enumerate(df.columns)},
+            "range": {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(numeric)}}
+
+
+def minmax_exprs(ranges: dict) -> dict:
+    """``(x - min) / (max - min)`` per column from known ranges; constant columns give 0."""
+    exprs = {}
+    for c, (lo, hi) in ranges.items():
+        if lo is None:
+            exprs[c] = F.col(c).cast("double")
+            continue
+        span = (hi - lo) if hi != lo else 1.0
+        exprs[c] = ((F.col(c) - F.lit(lo)) / F.lit(span)).cast("double")
+    return exprs
+
+
 def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Scale columns to [0, 1] with their min and max over the whole frame.
 
@@ -127,15 +152,8 @@ def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return df
     stats = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)],
                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
-    exprs = {}
-    for i, c in enumerate(columns):
-        lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
-        if lo is None:
-            exprs[c] = F.col(c).cast("double")
-            continue
-        span = (hi - lo) if hi != lo else 1.0
-        exprs[c] = ((F.col(c) - F.lit(lo)) / F.lit(span)).cast("double")
-    return df.withColumns(exprs)
+    return df.withColumns(minmax_exprs(
+        {c: (stats[f"lo{i}"], stats[f"hi{i}"]) for i, c in enumerate(columns)}))
 
 
 def scalable_columns(df: DataFrame) -> list[str]:

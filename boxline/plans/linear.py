@@ -154,7 +154,8 @@ def correct_counts(table: DataFrame, models: dict[int, Sequence[RidgeModel]], p:
             yield pd.DataFrame({"g": np.int64(g), "k": np.arange(len(counts), dtype=np.int32),
                                 "correct": counts.astype(np.int64)})
 
-    sums = table.mapInPandas(score, _COUNT).groupBy("g", "k").agg(F.sum("correct").alias("c"))
+    scored_rows = table.where(F.col(GROUP).isin(list(stacked)))
+    sums = scored_rows.mapInPandas(score, _COUNT).groupBy("g", "k").agg(F.sum("correct").alias("c"))
     out = {g: np.zeros(len(ms), dtype=np.int64) for g, ms in models.items()}
     for row in sums.collect():
         out[row["g"]][row["k"]] = row["c"]
@@ -186,4 +187,5 @@ def predict_by_group(df: DataFrame, features: Sequence[str], group_col: str,
             res[out] = pred
             yield res
 
-    return df.select(*dict.fromkeys([*keep, group_col, *features])).mapInPandas(apply, schema)
+    tested = df.where(F.col(group_col).isin(list(coef)))
+    return tested.select(*dict.fromkeys([*keep, group_col, *features])).mapInPandas(apply, schema)

@@ -168,3 +168,16 @@ def test_award_jobs_laws(spark, sf001):
     again = models.score_award_candidates(spark, sf001).toPandas()
     merged = shares.merge(again, on=["PLAYER_ID", "SEASON"])
     assert np.allclose(merged.score_x, merged.score_y)
+
+
+def test_leaderboard_with_headshots_keeps_the_leaderboard(spark, sf001):
+    from boxline.jobs import models, roster
+
+    board = models.award_leaderboard(spark, sf001).toPandas()
+    faces = models.award_leaderboard_with_headshots(spark, sf001).toPandas()
+    cols = ["LEAGUE_ID", "RANK", "PLAYER", "PROB"]
+    assert sorted(map(tuple, faces[cols].itertuples(index=False)), key=repr) == \
+        sorted(map(tuple, board[cols].itertuples(index=False)), key=repr)
+    active = roster.active_roster(spark, sf001).toPandas()
+    with_img = faces[faces.img_url.notna()]
+    assert set(with_img.img_url) <= set(active.img_url)
