@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BLOCKS = 1_000_000
+from ..session import ensure_checkpoint_dir
 
 
 
@@ -166,32 +166,31 @@ def streaks(clean: DataFrame) -> DataFrame:
         F.max_by(signed, F.col("end_rn")).cast("int").alias("final_streak"))
 
 
-def with_positions(df: DataFrame, order: Sequence[str] = ("date", "team"),
-                   block: str = "date") -> tuple[DataFrame, int]:
-    """Add a 0-based global ``position`` in ``order`` order without a single-task window.
+def with_positions(df: DataFrame, order: Sequence[str] = ("date", "team")) -> tuple[DataFrame, int]:
+    """Add a 0-based global ``position`` in ``order`` order (which must be unique per row).
 
-    Rows are counted per ``block`` value (the first ordering column); the
-    running offsets are computed on that small per-block table, joined back,
-    and a row number within each block finishes the position.  Returns the
-    frame and the total row count.
+    The rows are range-partitioned and sorted on ``order`` (Spark samples the
+    partition bounds, so no single value of the leading column lands in one
+    task however many rows it has), then checkpointed so both passes below
+    see the same layout.  Rows per partition are counted (one small row per
+    partition reaches the driver) and each row's position is its partition's
+    running offset plus its index within the partition.  Returns the frame
+    and the total row count.
     """
-    counts = df.groupBy(block).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_cnt").over(
-            Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
-        .drop("_cnt")
-    summary = counts.agg(F.sum("_cnt").alias("n"), F.count(F.lit(1)).alias("blocks")).first()
-    total = int(summary["n"] or 0)
-    # One row per block value (a calendar date): broadcast when the checked
-    # count is small, otherwise let the planner shuffle-join.
-    if summary["blocks"] <= MAX_BROADCAST_BLOCKS:
-        offsets = F.broadcast(offsets)
-    rest = [c for c in order if c != block]
-    within = Window.partitionBy(block).orderBy(*rest)
-    out = df.join(offsets, block).withColumn(
-        "position", (F.col("_offset") + F.row_number().over(within) - 1).cast("long")) \
-        .drop("_offset")
-    return out, total
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    counts = sorted((r["_pid"], r["n"], r["first"]) for r in tagged.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect())
+    offset, start = 0, None
+    for pid, n, first in counts:
+        cond = F.col("_pid") == pid
+        value = F.lit(offset - first) + F.col("_mid")
+        start = F.when(cond, value) if start is None else start.when(cond, value)
+        offset += n
+    position = (start if start is not None else F.lit(None)).cast("long")
+    return tagged.withColumn("position", position).drop("_pid", "_mid"), offset
 
 
 def fold_columns(n: int, n_splits: int = 3):

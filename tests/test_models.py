@@ -181,3 +181,21 @@ def test_leaderboard_with_headshots_keeps_the_leaderboard(spark, sf001):
     active = roster.active_roster(spark, sf001).toPandas()
     with_img = faces[faces.img_url.notna()]
     assert set(with_img.img_url) <= set(active.img_url)
+
+
+def test_feature_selection_job_matches_brute_force(spark, tiny):
+    from boxline.jobs import models
+    from boxline.jobs.games import clean_game_log
+    from boxline.operators.timeseries import with_next_target
+
+    cands = models.SELECTION_CANDIDATES
+    rows = with_next_target(clean_game_log(spark, tiny)).where("target != 2") \
+        .select("team", "date", "target", *cands).toPandas().dropna(subset=cands)
+    rows = rows.sort_values(["date", "team"]).reset_index(drop=True)
+    for c in cands:
+        lo, hi = rows[c].min(), rows[c].max()
+        rows[c] = (rows[c] - lo) / ((hi - lo) if hi != lo else 1.0)
+    expected = _brute_selection(rows, cands, models.SELECTION_ROUNDS)
+    got = models.forward_feature_selection(spark, tiny).orderBy("round").collect()
+    assert [(r["feature"], r["n_correct"]) for r in got] == expected
+    assert [r["round"] for r in got] == list(range(1, 11))
