@@ -1,6 +1,5 @@
 """Ingest jobs: quarantine, latest version wins, and reruns leave the same tables."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

@@ -43,7 +43,7 @@ class _Parser(HTMLParser):
                     break
 
 
-def _reference_hrefs(html):
+def _tokenizer_hrefs(html):
     p = _Parser()
     p.feed(html)
     p.close()
@@ -56,7 +56,7 @@ def test_links_match_a_tokenizer_on_landed_pages(spark, odd):
     got = jobs.extract_page_links(spark, odd).toPandas()
     src = pages.where("status = 200 AND html IS NOT NULL AND html <> ''").select("page_id", "html").toPandas()
     expected = [(pid, i, h) for pid, html in zip(src.page_id, src.html)
-                for i, h in enumerate(_reference_hrefs(html))]
+                for i, h in enumerate(_tokenizer_hrefs(html))]
     assert sorted(map(tuple, got.itertuples(index=False))) == sorted(expected)
 
 
@@ -79,7 +79,7 @@ def _brute_frontier(pages: pd.DataFrame, store: pd.DataFrame, seasons=None):
         sched = sched[sched.url.map(lambda u: any(str(s) in u.rsplit("/", 1)[-1] for s in seasons))]
     links = {}
     for html in sched.html:
-        for h in _reference_hrefs(html):
+        for h in _tokenizer_hrefs(html):
             if "boxscore" in h and ".html" in h:
                 url = W.SITE + h
                 key = url.rsplit("/", 1)[-1]
