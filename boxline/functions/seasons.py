@@ -19,3 +19,11 @@ def season_year_of_date(date: Column) -> Column:
 def season_end_year(label: Column) -> Column:
     """Ending year of a 'YYYY-YY' label: the first year plus one."""
     return (F.substring(label, 1, 4).cast("int") + 1).cast("int")
+
+
+def seasons_between(start_year: int, end_year: int):
+    """Labels of the seasons ending in ``start_year`` .. ``end_year`` inclusive, as a column
+    expression generating one row each (``explode(sequence(...))``)."""
+    if end_year < start_year:
+        raise ValueError(f"season range is reversed: {start_year} > {end_year}")
+    return season_label(F.explode(F.sequence(F.lit(start_year), F.lit(end_year))))

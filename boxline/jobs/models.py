@@ -92,38 +92,48 @@ def backtest_accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame
                     (F.col("n_correct") / F.col("n_rows")).alias("accuracy"), "home_accuracy")
 
 
-def _game_model_rows(spark, data_dir):
+def _game_model_rows(spark, data_dir, fit_before=None):
     """Labelled clean rows with the complete numeric statistics scaled to [0, 1].
 
-    Complete columns and their ranges come from one profile pass.
+    Complete columns and their ranges come from one profile pass, over the
+    seasons before ``fit_before`` when it is given.
     """
     clean = clean_game_log(spark, data_dir)
     labelled = T.with_next_target(clean)
     numeric = [f.name for f in labelled.schema.fields
                if isinstance(f.dataType, NumericType) and f.name not in GAME_MODEL_EXCLUDED]
-    profile = G.column_profile(labelled, numeric)
+    fitted_on = labelled if fit_before is None else labelled.where(F.col("season") < fit_before)
+    profile = G.column_profile(fitted_on, numeric)
     features = [c for c in numeric if profile["missing"][c] == 0]
     scaled = labelled.select("team", "team_opp", "date", "season", "won", "target", *features) \
         .withColumns(G.minmax_exprs({c: profile["range"][c] for c in features}))
     return scaled, features
 
 
-def next_game_model_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Scaled statistics, their ten-game means, the next opponent's means and next venue."""
-    scaled, features = _game_model_rows(spark, data_dir)
+def next_game_model_table(spark: SparkSession, data_dir: str, align_next: bool = False,
+                          fit_before: int | None = None) -> tuple[DataFrame, list[str]]:
+    """Scaled statistics, their ten-game means, the next opponent's means and next venue.
+
+    See ``operators.timeseries.matchup_rows`` for ``align_next``.
+    """
+    scaled, features = _game_model_rows(spark, data_dir, fit_before)
     rolled_cols = features + ["won", "season"]
     rolled = scaled.withColumns(T.rolling_mean_exprs(rolled_cols))
     names = [f"{c}_rolling10" for c in rolled_cols]
-    complete = rolled.dropna(subset=names)
-    # Both sides of the self-join read the same wide windowed table: write it
-    # once to the shared workspace, which also keeps the join's plan small.
-    ahead = materialize(spark, T.with_next_context(complete), workspace_dir(spark, "tables", "game_model"))
+    if align_next:
+        ahead = T.with_next_context(rolled).dropna(subset=names)
+    else:
+        ahead = T.with_next_context(rolled.dropna(subset=names))
+    # The wide windowed table feeds the pairing, the selection and the
+    # backtest: write it once to the shared workspace.
+    ahead = materialize(spark, ahead, workspace_dir(spark, "tables", "game_model"))
     pairs = T.pair_with_next_opponent(ahead, names)
     return pairs, features + names + [f"opp_{n}" for n in names] + ["home_next"]
 
 
-def _selected_backtest(rows: DataFrame, candidates: list[str]) -> DataFrame:
-    positioned, segment = _positioned(rows.select("team", "date", "target", *candidates))
+def _selected_backtest(rows: DataFrame, candidates: list[str], fit_before=None) -> DataFrame:
+    chosen_on = rows if fit_before is None else rows.where(F.col("season") < fit_before)
+    positioned, segment = _positioned(chosen_on.select("team", "date", "target", *candidates))
     steps = forward_select(positioned, candidates, "target", segment,
                            min(GAME_MODEL_FEATURES, len(candidates)), RIDGE_ALPHA)
     chosen = [s.feature for s in steps]
@@ -133,24 +143,27 @@ def _selected_backtest(rows: DataFrame, candidates: list[str]) -> DataFrame:
                         "prediction")
 
 
-def next_game_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_game_backtest(spark: SparkSession, data_dir: str, align_next: bool = False,
+                       fit_before: int | None = None) -> DataFrame:
     """Next-game predictions from rolling, opponent and venue features, backtested by season.
 
-    Thirty features are chosen by forward selection on the whole table and
-    a ridge classifier is refit on all earlier seasons for each season from
-    the third on.
+    Thirty features are chosen by forward selection and a ridge classifier
+    is refit on all earlier seasons for each season from the third on.  By
+    default the scaler and the selection see every season, tested ones
+    included; ``fit_before=s`` fits both on seasons before ``s`` only.
     """
-    pairs, candidates = next_game_model_table(spark, data_dir)
-    return _selected_backtest(pairs, candidates)
+    pairs, candidates = next_game_model_table(spark, data_dir, align_next, fit_before)
+    return _selected_backtest(pairs, candidates, fit_before)
 
 
-def baseline_game_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_game_backtest(spark: SparkSession, data_dir: str,
+                           fit_before: int | None = None) -> DataFrame:
     """The early model: scaled single-game statistics only, forward-selected, backtested by season.
 
     Rows whose next game is unknown are left out, keeping the task binary.
     """
-    scaled, features = _game_model_rows(spark, data_dir)
-    return _selected_backtest(scaled.where(F.col("target") != 2), features)
+    scaled, features = _game_model_rows(spark, data_dir, fit_before)
+    return _selected_backtest(scaled.where(F.col("target") != 2), features, fit_before)
 
 
 # ---------------------------------------------------------------- award model
@@ -198,6 +211,19 @@ def train_award_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("LEAGUE_ID", "SEASON", "PLAYER_ID", "MVP", "score")
 
 
+def fit_award_model_for_years(spark: SparkSession, data_dir: str, start_year: int,
+                              end_year: int) -> PipelineModel:
+    """Fit the award model on the decided seasons ending in ``start_year`` .. ``end_year``.
+
+    Raises ``ValueError`` for a reversed range or when the range holds no winner.
+    """
+    from ..functions.seasons import seasons_between
+
+    wanted = spark.range(1).select(seasons_between(start_year, end_year).alias("SEASON"))
+    train = training_rows(spark, data_dir).join(F.broadcast(wanted), "SEASON", "left_semi")
+    return fit_award_model(train)
+
+
 def _scored_season(spark, data_dir, season):
     model = award_model(spark, data_dir)
     cands = award_candidate_rows(spark, data_dir).where(F.col("SEASON") == season)
@@ -222,6 +248,17 @@ def award_leaderboard(spark: SparkSession, data_dir: str, season: str = CURRENT_
                          F.col("TEAM_ABBREVIATION").alias("TEAM"), "PTS", "REB", "AST", "PROB")
 
 
+def award_leaderboard_report(spark: SparkSession, data_dir: str,
+                             season: str = CURRENT_SEASON) -> DataFrame:
+    """The full leaderboard table of the award page: rank, player line and share, with the
+    page's column names (``W(%)``, ``+/-``, ``PROB(%)`` ...) and internal columns hidden."""
+    scored = _scored_season(spark, data_dir, season)
+    ranked = P.rank_by_share(P.share_of_total(scored, ["LEAGUE_ID"], "score", "PROB(%)"),
+                             ["LEAGUE_ID"], "PROB(%)")
+    cols = ["LEAGUE_ID", "RANK"] + [c for c in P.CANDIDATE_COLUMNS if c != "LEAGUE_ID"] + ["PROB(%)"]
+    return P.report_shape(ranked.select(*cols))
+
+
 def award_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk forward over decided seasons: fit on earlier seasons, rank the next season's candidates.
 

@@ -100,8 +100,8 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, page_store: DataFrame,
     added = read_or_empty(spark, store_path, STORE_ENTRY)
     seen = page_store.select("kind", "file_name").unionByName(added.select("kind", "file_name"))
     new = W.new_store_entries(pages, seen).select(*STORE_ENTRY.fieldNames())
-    new.write.mode("append").parquet(store_path)
-    return spark.read.schema(STORE_ENTRY).parquet(store_path)
+    new.write.mode("append").partitionBy("kind").parquet(store_path)
+    return spark.read.schema(STORE_ENTRY).parquet(store_path).select(*STORE_ENTRY.fieldNames())
 
 
 def ingest_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,32 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     return nan_to_null(raw.dropDuplicates(PLAYER_KEY))
 
 
+# Feed columns that never enter the award model; columns whose name contains
+# RANK (the feed's own rankings) are dropped as well.
+FEED_EXTRA_COLUMNS = ["WNBA_FANTASY_PTS", "NICKNAME"]
+
+
+def prune_feed_columns(df: DataFrame, extra: Sequence[str] = tuple(FEED_EXTRA_COLUMNS)) -> DataFrame:
+    """Drop the named extra columns (when present) and every column whose name contains 'RANK'."""
+    gone = [c for c in df.columns if c in extra or "RANK" in c]
+    return df.drop(*gone)
+
+
+# Report names of the leaderboard page, and the columns it hides.
+REPORT_RENAMES = {
+    "TEAM_ABBREVIATION": "TEAM", "W_PCT": "W(%)", "FG_PCT": "FG(%)", "FG3_PCT": "FG3(%)",
+    "FT_PCT": "FT(%)", "TS_PCT": "TS(%)", "USG_PCT": "USG(%)", "PLUS_MINUS": "+/-",
+    "PLAYER_NAME": "PLAYER", "OFF_RATING": "OFF_RTG", "DEF_RATING": "DEF_RTG", "NET_RATING": "NET_RTG",
+}
+REPORT_HIDDEN = ["PLAYER_ID", "TEAM_ID", "NBA_FANTASY_PTS", "COUNTING_STATS", "BLKA", "PF", "PFD"]
+
+
+def report_shape(df: DataFrame) -> DataFrame:
+    """Rename columns to the leaderboard page's names and hide the internal ones."""
+    return df.drop(*[c for c in REPORT_HIDDEN if c in df.columns]).withColumnsRenamed(
+        {k: v for k, v in REPORT_RENAMES.items() if k in df.columns})
+
+
 def counting_stats():
     """Points + rebounds + assists per game, added in that order."""
     return F.col("PTS") + F.col("REB") + F.col("AST")
@@ -69,7 +95,7 @@ def join_feeds(basic: DataFrame, advanced: DataFrame, how: str = "inner") -> Dat
 def award_candidates(basic: DataFrame, advanced: DataFrame,
                      threshold: float = CANDIDATE_THRESHOLD) -> DataFrame:
     """Joined player-seasons with ``COUNTING_STATS >= threshold`` (null fails)."""
-    joined = join_feeds(clean_feed(basic), clean_feed(advanced))
+    joined = join_feeds(prune_feed_columns(clean_feed(basic)), clean_feed(advanced))
     return joined.withColumn("COUNTING_STATS", counting_stats()).where(
         F.col("COUNTING_STATS") >= F.lit(threshold)).select(*CANDIDATE_COLUMNS)
 

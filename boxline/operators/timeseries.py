@@ -100,18 +100,25 @@ def values_type(rows: DataFrame, value_cols: Sequence[str], prefix: str):
     return StructType([StructField(prefix + c, rows.schema[c].dataType, True) for c in value_cols])
 
 
-def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str) -> DataFrame:
+def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str,
+                 align_next: bool = False) -> DataFrame:
     """Labelled rows with complete rolling form, next-game context and the opponent's form.
 
     The label is computed on every clean row; rows with any null rolling
     mean are then dropped and the next game is looked up among the rows
-    that remain, as the model table requires.
+    that remain, as the model table requires.  On a season's last game that
+    pairs the label (game 1 of the next season) with the opponent of game 10
+    of the next season; ``align_next=True`` looks ahead before dropping, so
+    label and context describe the same game.
     """
     labelled = with_next_target(clean)
     rolled = labelled.withColumns(rolling_mean_exprs(rolling_cols, 10, suffix))
     names = [f"{c}{suffix}" for c in rolling_cols]
-    complete = rolled.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
-    ahead = with_next_context(complete)
+    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+    if align_next:
+        ahead = with_next_context(rolled).where(complete)
+    else:
+        ahead = with_next_context(rolled.where(complete))
     return pair_with_next_opponent(ahead, names)
 
 

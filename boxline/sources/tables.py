@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
 from .schemas import SCHEMAS
 
 
@@ -17,3 +20,46 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw feed with its declared schema (no inference pass)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+# Text tokens read as missing in CSV exports.
+CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null"]
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of a feed with a header into the feed's declared schema.
+
+    Every field is read as text and cast with ``try_cast``: missing-value
+    tokens and values that do not parse become null and NaN becomes null, so
+    one stray token never turns a numeric column into text or fails the read.
+    """
+    from ..functions.cleaning import nan_to_null
+
+    schema = SCHEMAS[name]
+    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = spark.read.schema(text).option("header", True).csv(path)
+    tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
+    typed = raw.select(*[
+        F.when(F.array_contains(tokens, F.trim(F.col(f.name))), F.lit(None))
+        .otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)
+        if f.dataType != StringType() else
+        F.when(F.array_contains(tokens, F.col(f.name)), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+        for f in schema.fields])
+    return nan_to_null(typed)
+
+
+def read_page_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
+    """Pages stored one file per page: (kind, file_name, html), each file read whole."""
+    df = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("html"))
+    return df.select(F.lit(kind).cast("string").alias("kind"), "file_name", "html")
+
+
+def read_roster_files(spark: SparkSession, path: str) -> DataFrame:
+    """Roster documents stored as JSON files (one document per file), parsed with the roster schema.
+
+    A file that does not parse gives a row of nulls, so it has no players.
+    """
+    from .schemas import ROSTER_BODY
+
+    return spark.read.schema(ROSTER_BODY).option("multiLine", True).json(path)

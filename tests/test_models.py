@@ -199,3 +199,30 @@ def test_feature_selection_job_matches_brute_force(spark, tiny):
     got = models.forward_feature_selection(spark, tiny).orderBy("round").collect()
     assert [(r["feature"], r["n_correct"]) for r in got] == expected
     assert [r["round"] for r in got] == list(range(1, 11))
+
+
+def test_fit_before_keeps_later_seasons_out_of_selection(spark, tiny, scratch):
+    """Changing a later season's statistics must not change what is fitted before it."""
+    from boxline.jobs import models
+
+    log = spark.read.parquet(f"{tiny}/team_game_log.parquet")
+    last = log.agg(F.max("season")).first()[0]
+    changed = log.withColumn("pts", F.when(F.col("season") == last, F.col("pts") * 3 + 7)
+                             .otherwise(F.col("pts")))
+    os_dir = f"{scratch}/changed"
+    changed.write.parquet(f"{os_dir}/team_game_log.parquet")
+    a_rows, a_cands = models.next_game_model_table(spark, tiny, fit_before=last)
+    b_rows, b_cands = models.next_game_model_table(spark, os_dir, fit_before=last)
+    assert a_cands == b_cands
+    cols = ["team", "date", *a_cands]
+    early_a = a_rows.where(F.col("season") < last).select(*cols).toPandas().sort_values(["team", "date"])
+    early_b = b_rows.where(F.col("season") < last).select(*cols).toPandas().sort_values(["team", "date"])
+    assert np.allclose(early_a[a_cands].to_numpy(float), early_b[a_cands].to_numpy(float))
+
+
+def test_align_next_option(spark, tiny):
+    from boxline.jobs import models
+
+    default = models.next_game_backtest(spark, tiny).count()
+    aligned = models.next_game_backtest(spark, tiny, align_next=True).count()
+    assert default > 0 and aligned > 0
