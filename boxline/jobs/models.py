@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -38,6 +38,8 @@ AWARD_REPORT_FEATURES = ["PTS", "REB", "AST", "COUNTING_STATS", "W_PCT", "MIN",
 # Season whose award race is still open.
 CURRENT_SEASON = "2024-25"
 AWARD_KEY = ["LEAGUE_ID", "SEASON", "PLAYER_ID"]
+# Walk-forward folds of the award backtest fitted at the same time.
+CONCURRENT_FOLDS = 4
 
 
 # ---------------------------------------------------------------- game models
@@ -272,18 +274,23 @@ def award_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                .orderBy("SEASON").collect()]
     positives = {r[0] for r in train.where(F.col("MVP") == 1).select("SEASON").distinct().collect()}
     features = award_features(train)
-    results = []
-    for i, season in enumerate(seasons):
-        if not any(s in positives for s in seasons[:i]):
-            continue
+    tested = [(i, s) for i, s in enumerate(seasons) if any(p in positives for p in seasons[:i])]
+
+    def evaluate(season):
         model = forest.fit_forest(train.where(F.col("SEASON") < season), features, "MVP", AWARD_KEY)
         scored = forest.score(model, train.where(F.col("SEASON") == season))
-        ranked = P.top_k(scored, ["LEAGUE_ID", "SEASON"],
-                         [F.col("score").desc(), F.col("PLAYER_ID")], 1 << 30, "rank")
-        results.append(ranked.groupBy("LEAGUE_ID", "SEASON").agg(
+        order = Window.partitionBy("LEAGUE_ID", "SEASON").orderBy(F.col("score").desc(), "PLAYER_ID")
+        ranked = scored.withColumn("rank", F.row_number().over(order))
+        return ranked.groupBy("LEAGUE_ID", "SEASON").agg(
             F.count(F.lit(1)).alias("n_candidates"),
             F.min(F.when(F.col("MVP") == 1, F.col("rank"))).alias("winner_rank"),
-            F.max(F.when(F.col("rank") == 1, F.col("PLAYER_NAME"))).alias("predicted_winner")))
+            F.max(F.when(F.col("rank") == 1, F.col("PLAYER_NAME"))).alias("predicted_winner"))
+
+    # Each fold's forest is a handful of small jobs; submitting several folds
+    # at once keeps the cluster busy instead of running them one by one.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FOLDS) as pool:
+        results = list(pool.map(lambda item: evaluate(item[1]), tested))
     if not results:
         raise ValueError("no season has an earlier labelled winner to train on")
     out = results[0]
