@@ -446,3 +446,30 @@ FROM k l JOIN k r ON r.team_opp_next = l.team AND r.date_next = l.date_next
 
 
 NEXT_GAME_FEATURE_TABLE_SQL = _feature_table_sql()
+
+VALIDATE_GAME_LOG_SQL = f"""
+WITH {CLEAN_GAME_LOG_CTE}, g AS (
+  SELECT game_id, count(*) AS n, count(DISTINCT team) AS n_teams,
+         arg_min(team, team) AS a_team, arg_min(team_opp, team) AS a_opp,
+         arg_min(pts, team) AS a_pts, arg_min(pts_opp, team) AS a_pts_opp,
+         arg_min(won, team) AS a_won, arg_min(date, team) AS a_date,
+         arg_min(season, team) AS a_season, arg_min(home, team) AS a_home,
+         arg_max(team, team) AS b_team, arg_max(team_opp, team) AS b_opp,
+         arg_max(pts, team) AS b_pts, arg_max(pts_opp, team) AS b_pts_opp,
+         arg_max(won, team) AS b_won, arg_max(date, team) AS b_date,
+         arg_max(season, team) AS b_season, arg_max(home, team) AS b_home
+  FROM clean GROUP BY game_id),
+i AS (
+  SELECT game_id, n, 'one_side' AS issue FROM g WHERE n = 1
+  UNION ALL SELECT game_id, n, 'more_sides' FROM g WHERE n_teams > 2
+  UNION ALL SELECT game_id, n, 'score_mismatch' FROM g WHERE n = 2 AND
+    (NOT coalesce(a_pts = b_pts_opp, false) OR NOT coalesce(a_pts_opp = b_pts, false))
+  UNION ALL SELECT game_id, n, 'outcome_mismatch' FROM g WHERE n = 2 AND coalesce(a_won = b_won, false)
+  UNION ALL SELECT game_id, n, 'pairing_mismatch' FROM g WHERE n = 2 AND
+    (NOT coalesce(a_opp = b_team, false) OR NOT coalesce(b_opp = a_team, false))
+  UNION ALL SELECT game_id, n, 'date_mismatch' FROM g WHERE n = 2 AND
+    (NOT coalesce(a_date = b_date, false) OR NOT coalesce(a_season = b_season, false))
+  UNION ALL SELECT game_id, n, 'venue_mismatch' FROM g WHERE n = 2 AND
+    NOT coalesce(a_home + b_home = 1, false))
+SELECT game_id, issue, CAST(n AS INTEGER) AS n_rows FROM i
+"""

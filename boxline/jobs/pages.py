@@ -108,3 +108,25 @@ def ingest_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store newly landed schedule and box score pages in the shared page store table."""
     path = workspace_dir(spark, "page_store", dataset_tag(data_dir))
     return ingest_pages(spark, _pages(spark, data_dir), read_table(spark, data_dir, "page_store"), path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return.
+
+LANDED_CONDITION = "status = 200 AND html IS NOT NULL AND html <> ''"
+
+FETCH_FAILURE_REPORT_SQL = f"""
+SELECT kind, count(*) AS n_attempts,
+       count(*) FILTER (WHERE NOT coalesce({LANDED_CONDITION}, false)) AS n_failed,
+       count(DISTINCT url) AS n_urls,
+       count(DISTINCT url) - count(DISTINCT url) FILTER (WHERE coalesce({LANDED_CONDITION}, false))
+         AS n_urls_never_landed
+FROM fetched_pages GROUP BY kind
+"""
+
+PAGE_TITLES_SQL = f"""
+SELECT page_id, url,
+       CASE WHEN regexp_matches(html, '(?is)<title(?:\\s[^>]*)?>(.*?)</title>')
+            THEN regexp_extract(html, '(?is)<title(?:\\s[^>]*)?>(.*?)</title>', 1) END AS title
+FROM fetched_pages WHERE {LANDED_CONDITION}
+"""
