@@ -71,8 +71,42 @@ _ENTRY = StructType([StructField("g", LongType()), StructField("i", IntegerType(
                      StructField("j", IntegerType()), StructField("v", DoubleType())])
 
 
+# Up to this many features the moments are plain Spark sums (one aggregate per
+# product) and final predictions are column expressions; wider tables go
+# through NumPy on Arrow batches.
+JVM_MAX_FEATURES = 16
+
+
+def _jvm_moments(table: DataFrame, p: int) -> dict[int, Moments]:
+    x = [F.col(FEATURES)[i] for i in range(p)]
+    y = F.col(LABEL)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
+    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(p)]
+    aggs += [F.sum(x[i] * y).alias(f"xy{i}") for i in range(p)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
+    out = {}
+    for r in table.groupBy(GROUP).agg(*aggs).collect():
+        xx = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                xx[i, j] = xx[j, i] = r[f"xx{i}_{j}"]
+        out[r[GROUP]] = Moments(float(r["n"]), np.array([r[f"sx{i}"] for i in range(p)], dtype=float),
+                                float(r["sy"]), xx,
+                                np.array([r[f"xy{i}"] for i in range(p)], dtype=float))
+    return out
+
+
+def _score_expr(model: RidgeModel, columns) -> "F.Column":
+    score = F.lit(float(model.b))
+    for i, w in zip(model.idx, model.w):
+        score = score + F.lit(float(w)) * columns[i]
+    return score
+
+
 def moments_by_group(table: DataFrame, p: int) -> dict[int, Moments]:
     """Sufficient statistics of each group of a ``model_table`` frame."""
+    if p <= JVM_MAX_FEATURES:
+        return _jvm_moments(table, p)
     size = p + 2  # augmented row [1, x, y]
     iu, ju = np.triu_indices(size)
 
@@ -134,6 +168,9 @@ _COUNT = StructType([StructField("g", LongType()), StructField("k", IntegerType(
 
 def correct_counts(table: DataFrame, models: dict[int, Sequence[RidgeModel]], p: int) -> dict[int, np.ndarray]:
     """For each group with models, how many of its rows each model classifies correctly."""
+    # Scored in Arrow batches: the coefficients change every selection round,
+    # and as column literals they would make Spark generate and compile new
+    # code for every pass.
     stacked = {g: dense_weights(ms, p) for g, ms in models.items()}
 
     def score(batches):
@@ -167,6 +204,15 @@ def predict_by_group(df: DataFrame, features: Sequence[str], group_col: str,
                      out: str = "prediction") -> DataFrame:
     """Apply each group's model to its rows; rows of groups without a model are dropped."""
     p = len(features)
+    if p <= JVM_MAX_FEATURES:
+        columns = [F.col(c).cast("double") for c in features]
+        score = None
+        for g, m in models.items():
+            cond = F.col(group_col) == g
+            expr = _score_expr(m, columns)
+            score = F.when(cond, expr) if score is None else score.when(cond, expr)
+        tested = df.where(F.col(group_col).isin(list(models)))
+        return tested.select(*keep, (score > 0).cast("int").alias(out))
     coef = {g: dense_weights([m], p) for g, m in models.items()}
     schema = StructType([*[df.schema[c] for c in keep], StructField(out, IntegerType())])
     cols = list(keep)

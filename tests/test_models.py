@@ -226,3 +226,22 @@ def test_align_next_option(spark, tiny):
     default = models.next_game_backtest(spark, tiny).count()
     aligned = models.next_game_backtest(spark, tiny, align_next=True).count()
     assert default > 0 and aligned > 0
+
+
+@pytest.fixture()
+def numpy_path(monkeypatch):
+    """Force the Arrow/NumPy path used for wide feature tables."""
+    from boxline.plans import linear
+    monkeypatch.setattr(linear, "JVM_MAX_FEATURES", 0)
+
+
+def test_numpy_path_ridge(spark, numpy_path):
+    test_ridge_from_moments_matches_closed_form(spark)
+
+
+def test_numpy_path_selection(spark, numpy_path):
+    test_forward_selection_matches_brute_force(spark)
+
+
+def test_numpy_path_walk_forward(spark, numpy_path):
+    test_walk_forward_matches_numpy(spark)
