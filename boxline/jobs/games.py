@@ -473,3 +473,25 @@ i AS (
     NOT coalesce(a_home + b_home = 1, false))
 SELECT game_id, issue, CAST(n AS INTEGER) AS n_rows FROM i
 """
+
+
+def _row_versions_sql() -> str:
+    from ..sources.schemas import TEAM_GAME_LOG
+    cols = [f.name for f in TEAM_GAME_LOG.fields if f.name not in ("game_id", "team", "loaded_at")]
+    changed = ", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in cols)
+    return f"""
+WITH v AS (
+  SELECT game_id, team, count(DISTINCT loaded_at) AS n_versions,
+         min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+  FROM team_game_log GROUP BY game_id, team HAVING count(DISTINCT loaded_at) >= 2),
+f AS (SELECT t.* FROM team_game_log t JOIN v USING (game_id, team) WHERE t.loaded_at = v.first_loaded_at
+      QUALIFY row_number() OVER (PARTITION BY t.game_id, t.team) = 1),
+l AS (SELECT t.* FROM team_game_log t JOIN v USING (game_id, team) WHERE t.loaded_at = v.last_loaded_at
+      QUALIFY row_number() OVER (PARTITION BY t.game_id, t.team) = 1)
+SELECT v.game_id, v.team, CAST(v.n_versions AS INTEGER) AS n_versions, v.first_loaded_at,
+       v.last_loaded_at, list_filter([{changed}], lambda c: c IS NOT NULL) AS changed_columns
+FROM v JOIN f USING (game_id, team) JOIN l USING (game_id, team)
+"""
+
+
+GAME_ROW_VERSIONS_SQL = _row_versions_sql()
