@@ -495,3 +495,8 @@ FROM v JOIN f USING (game_id, team) JOIN l USING (game_id, team)
 
 
 GAME_ROW_VERSIONS_SQL = _row_versions_sql()
+
+
+def team_rating_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season: mean margin, schedule strength and the opponent-adjusted rating."""
+    return S.adjusted_ratings(clean_game_log(spark, data_dir))

@@ -79,3 +79,49 @@ def league_season_summary(clean: DataFrame) -> DataFrame:
         F.sum(F.when(both, F.col("fga"))).alias("_fga"))
     return g.select("league", "season", "n_teams", "n_rows", "n_games", "avg_pts", "home_win_rate",
                     F.try_divide(F.col("_fg3a"), F.col("_fga")).alias("fg3a_share"))
+
+
+RATING_SCHEMA = ("league string, season int, team string, games long, mov double, sos double, "
+                 "rating double")
+
+
+def _solve_ratings(pdf, iterations):
+    """Fixed-point ratings of one league-season from its (team, opponent) pair table."""
+    import numpy as np
+    import pandas as pd
+
+    teams = sorted(pdf["team"].unique())
+    idx = {t: i for i, t in enumerate(teams)}
+    k = len(teams)
+    games = pdf.groupby("team")["n"].sum().reindex(teams).to_numpy(dtype=float)
+    mov = pdf.groupby("team")["margin"].sum().reindex(teams).to_numpy(dtype=float) / games
+    # weights[i, j]: share of team i's games played against team j; games
+    # against opponents outside the league-season count with rating 0.
+    weights = np.zeros((k, k))
+    for t, o, n in zip(pdf["team"], pdf["team_opp"], pdf["n"]):
+        if o in idx:
+            weights[idx[t], idx[o]] += n
+    weights /= games[:, None]
+    rating = mov - mov.mean()
+    for _ in range(iterations):
+        raw = mov + weights @ rating
+        rating = raw - raw.mean()
+    return pd.DataFrame({"league": pdf["league"].iloc[0], "season": pdf["season"].iloc[0],
+                         "team": teams, "games": games.astype("int64"), "mov": mov,
+                         "sos": weights @ rating, "rating": rating})
+
+
+def adjusted_ratings(clean: DataFrame, iterations: int = 30) -> DataFrame:
+    """Margin rating adjusted for schedule strength, per team and season.
+
+    rating = mean margin + mean rating of the opponents faced, solved by
+    fixed-point iteration and centred on zero within each league-season;
+    ``sos`` is the mean opponent rating.  Games are first collapsed, with a
+    partial aggregate, to one row per (team, opponent, season) pair, so a
+    league-season's group holds at most teams squared rows however many
+    games it has, and each group is solved with NumPy in one task.
+    """
+    pairs = clean.groupBy("league", "season", "team", "team_opp").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("pts") - F.col("pts_opp")).alias("margin"))
+    return pairs.groupBy("league", "season").applyInPandas(
+        lambda pdf: _solve_ratings(pdf, iterations), RATING_SCHEMA)

@@ -175,3 +175,27 @@ def test_matchup_row_count_is_order_independent(spark, data_root, dataset):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_adjusted_ratings_match_numpy(spark, tiny):
+    import numpy as np
+
+    from boxline.jobs.games import clean_game_log, team_rating_adjusted
+
+    got = team_rating_adjusted(spark, tiny).toPandas()
+    clean = clean_game_log(spark, tiny).select("league", "season", "team", "team_opp", "pts",
+                                               "pts_opp").toPandas()
+    clean["margin"] = clean.pts - clean.pts_opp
+    for (league, season), g in clean.groupby(["league", "season"]):
+        teams = sorted(g.team.unique())
+        idx = {t: i for i, t in enumerate(teams)}
+        mov = g.groupby("team").margin.mean().reindex(teams).to_numpy()
+        r = mov - mov.mean()
+        for _ in range(30):
+            opp = np.array([np.mean([r[idx[o]] if o in idx else 0.0 for o in g[g.team == t].team_opp])
+                            for t in teams])
+            raw = mov + opp
+            r = raw - raw.mean()
+        mine = got[(got.league == league) & (got.season == season)].set_index("team").reindex(teams)
+        assert np.allclose(mine.rating.to_numpy(), r, atol=1e-9)
+        assert np.allclose(mine.mov.to_numpy(), mov, atol=1e-9)
