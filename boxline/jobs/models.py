@@ -71,10 +71,34 @@ def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:
                        "target")
 
 
-def _matchup_backtest(spark, data_dir):
+def _matchup_backtest(spark, data_dir, score_col=None):
     rows = matchup_table(spark, data_dir)
     return walk_forward(rows, MATCHUP_FEATURES, "target", "season",
-                        keep=["team", "date", "season", "target", "home_next"], alpha=RIDGE_ALPHA)
+                        keep=["team", "date", "season", "target", "home_next"], alpha=RIDGE_ALPHA,
+                        score_col=score_col)
+
+
+# Width of the score buckets of the calibration report (scores lie near [-1, 1]).
+CALIBRATION_BUCKET = 0.2
+
+
+def next_game_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the walk-forward ridge scores can be trusted, per tested season.
+
+    Scores (``w.x + b``, labels coded -1/+1) are cut into buckets of width
+    0.2; each row gives the bucket's rows, mean score, the win rate the
+    score implies ((mean score + 1) / 2) and the observed win rate.  A
+    calibrated model has the last two close in every bucket.
+    """
+    preds = _matchup_backtest(spark, data_dir, score_col="score")
+    bucket = (F.floor(F.col("score") / CALIBRATION_BUCKET) * CALIBRATION_BUCKET)
+    g = preds.groupBy("season", bucket.alias("bucket_low")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("target").cast("double")).alias("observed_win_rate"))
+    return g.select("season", "bucket_low",
+                    (F.col("bucket_low") + CALIBRATION_BUCKET).alias("bucket_high"), "n_rows",
+                    "mean_score", ((F.col("mean_score") + 1) / 2).alias("implied_win_rate"),
+                    "observed_win_rate")
 
 
 def ridge_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,10 +201,13 @@ def correct_counts(table: DataFrame, models: dict[int, Sequence[RidgeModel]], p:
 
 def predict_by_group(df: DataFrame, features: Sequence[str], group_col: str,
                      models: dict[int, RidgeModel], keep: Sequence[str],
-                     out: str = "prediction") -> DataFrame:
-    """Apply each group's model to its rows; rows of groups without a model are dropped."""
+                     out: str = "prediction", score_col: str | None = None) -> DataFrame:
+    """Apply each group's model to its rows; rows of groups without a model are dropped.
+
+    With ``score_col``, the linear score ``w.x + b`` is returned as well.
+    """
     p = len(features)
-    if p <= JVM_MAX_FEATURES:
+    if p <= JVM_MAX_FEATURES or score_col:
         columns = [F.col(c).cast("double") for c in features]
         score = None
         for g, m in models.items():
@@ -212,7 +215,8 @@ def predict_by_group(df: DataFrame, features: Sequence[str], group_col: str,
             expr = _score_expr(m, columns)
             score = F.when(cond, expr) if score is None else score.when(cond, expr)
         tested = df.where(F.col(group_col).isin(list(models)))
-        return tested.select(*keep, (score > 0).cast("int").alias(out))
+        extra = [score.alias(score_col)] if score_col else []
+        return tested.select(*keep, (score > 0).cast("int").alias(out), *extra)
     coef = {g: dense_weights([m], p) for g, m in models.items()}
     schema = StructType([*[df.schema[c] for c in keep], StructField(out, IntegerType())])
     cols = list(keep)

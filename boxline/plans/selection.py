@@ -73,7 +73,7 @@ def forward_select(rows: DataFrame, candidates: Sequence[str], label: str, segme
 
 def walk_forward(rows: DataFrame, features: Sequence[str], label: str, season: str,
                  keep: Sequence[str], start: int = 2, step: int = 1,
-                 alpha: float = 1.0) -> DataFrame:
+                 alpha: float = 1.0, score_col: str | None = None) -> DataFrame:
     """Refit on all earlier seasons and predict each tested season.
 
     Seasons are the distinct values of ``season`` in ascending order; the
@@ -94,4 +94,4 @@ def walk_forward(rows: DataFrame, features: Sequence[str], label: str, season: s
         if i in tested:
             models[s] = fit_ridge(cum, list(range(p)), alpha)
         cum = cum + moments[s]
-    return predict_by_group(rows, features, season, models, keep)
+    return predict_by_group(rows, features, season, models, keep, score_col=score_col)

@@ -245,3 +245,15 @@ def test_numpy_path_selection(spark, numpy_path):
 
 def test_numpy_path_walk_forward(spark, numpy_path):
     test_walk_forward_matches_numpy(spark)
+
+
+def test_calibration_buckets_cover_the_backtest(spark, tiny):
+    from boxline.jobs import models
+
+    cal = models.next_game_calibration(spark, tiny).toPandas()
+    preds = models.ridge_walk_forward_backtest(spark, tiny).toPandas()
+    assert cal.n_rows.sum() == len(preds)
+    for season, g in cal.groupby("season"):
+        p = preds[preds.season == season]
+        assert abs((g.observed_win_rate * g.n_rows).sum() / g.n_rows.sum() - p.actual.mean()) < 1e-9
+    assert ((cal.mean_score >= cal.bucket_low - 1e-9) & (cal.mean_score < cal.bucket_high + 1e-9)).all()
