@@ -93,3 +93,29 @@ def clean_advanced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ingest_feeds(spark, basic, advanced,
                           workspace_dir(spark, "tables", "player_feeds", dataset_tag(data_dir)))
     return spark.read.schema(PLAYER_SEASON_ADVANCED).parquet(f"{folder}/advanced")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the ingest jobs return.
+
+def _ingest_game_log_sql() -> str:
+    from pyspark.sql.types import DoubleType
+    nan = ", ".join(f"CASE WHEN NOT isfinite({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+                    for f in TEAM_GAME_LOG.fields if isinstance(f.dataType, DoubleType))
+    valid = " AND ".join(f"{c} IS NOT NULL" for c in G.REQUIRED)
+    return (f"SELECT * REPLACE ({nan}) FROM (SELECT * FROM team_game_log "
+            f"WHERE {valid} AND home IN (0, 1) AND team <> team_opp "
+            "QUALIFY row_number() OVER (PARTITION BY game_id, team ORDER BY loaded_at DESC) = 1)")
+
+
+INGEST_TEAM_GAME_LOG_SQL = _ingest_game_log_sql()
+
+INGEST_PLAYER_FEEDS_SQL = """
+SELECT PLAYER_ID, SEASON, LEAGUE_ID, PLAYER_NAME, TEAM_ID, GP,
+       CASE WHEN NOT isfinite(PTS) THEN NULL ELSE PTS END AS PTS,
+       CASE WHEN NOT isfinite(REB) THEN NULL ELSE REB END AS REB,
+       CASE WHEN NOT isfinite(AST) THEN NULL ELSE AST END AS AST, FETCHED_AT
+FROM player_season_basic
+WHERE PLAYER_ID IS NOT NULL AND SEASON IS NOT NULL AND LEAGUE_ID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY PLAYER_ID, SEASON ORDER BY FETCHED_AT) = 1
+"""

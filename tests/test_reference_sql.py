@@ -2,12 +2,12 @@
 
 import pytest
 
-from boxline.jobs import games, pages, players
+from boxline.jobs import games, ingest, pages, players
 from oracle import assert_same, duckdb_result
 
 
 def _cases():
-    for module in (games, players, pages):
+    for module in (games, players, pages, ingest):
         for name, sql in vars(module).items():
             if name.endswith("_SQL"):
                 yield pytest.param(module, name[:-4].lower(), sql, id=name[:-4].lower())
