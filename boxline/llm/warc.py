@@ -7,6 +7,7 @@ timestamps, types and digests are derived from those, so converting again gives
 
 from __future__ import annotations
 
+import gzip
 from base64 import b32decode, b32encode
 from hashlib import sha1
 from uuid import NAMESPACE_URL, uuid5
@@ -25,13 +26,18 @@ ARC_FIELDS = {
 }
 
 
+def _plain(content: bytes) -> bytes:
+    """An archive's bytes, unpacked if it is compressed as a whole or by record."""
+    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+
+
 def parse_arc(content: bytes):
     """Header fields (as bytes, with the record's ``at`` in the file) and block of each record of an ARC file.
 
     The record that describes the file is left out.  A header line that doesn't fit
     the file's version, or a block that ends too soon, raises ValueError.
     """
-    at, fields = 0, None
+    content, at, fields = _plain(content), 0, None
     while at < len(content):
         if content[at] in b"\r\n":
             at += 1
@@ -100,6 +106,8 @@ def mark_revisits(records: DataFrame, newest: list, least_bytes: int = 1000) ->
     kept = records.where(F.length("payload") >= least_bytes).groupBy(F.col("payload_sha1").alias("sha1")).agg(
         F.count("*").alias("n"), F.max(F.struct(*newest, F.col("record_id").alias("keeper"))).alias("top")) \
         .where("n > 1").select("sha1", F.col("top.keeper").alias("keeper"))
+    # Written first, so that its true size decides whether the join has to move the payloads.
+    kept = stored(kept, "repeated-payloads")
     return records.join(kept, records.payload_sha1 == kept.sha1, "left").withColumn(
         "refers_to", F.when(F.col("keeper") != F.col("record_id"), F.col("keeper"))).drop("sha1", "keeper")
 
@@ -124,7 +132,7 @@ def warc_record(row: dict) -> bytes:
 
 
 def write_warc(records: DataFrame, path: str, records_per_file: int = 2000) -> None:
-    """Write records with ``refers_to`` as WARC files.
+    """Write records with ``refers_to`` as compressed WARC files.
 
     Files are short because a task reads a file whole.
     """
@@ -135,12 +143,12 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 2000) -> N
 
     records.select(*_RECORD.names, "refers_to").mapInArrow(task, "record binary") \
         .select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n") \
-        .option("maxRecordsPerFile", records_per_file).text(path)
+        .option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
 
 
 def parse_warc(content: bytes):
     """Header fields (lower-case names) and block of each record of a WARC file."""
-    at = 0
+    content, at = _plain(content), 0
     while at < len(content):
         end = content.find(b"\r\n\r\n", at)
         if end < 0 or not content.startswith(b"WARC/", at):
