@@ -143,7 +143,8 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 2000) -> N
 
     records.select(*_RECORD.names, "refers_to").mapInArrow(task, "record binary") \
         .select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n") \
-        .option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
+        .option("maxRecordsPerFile", records_per_file) \
+        .option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
 
 
 def parse_warc(content: bytes):
