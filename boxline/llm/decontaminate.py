@@ -248,5 +248,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents without any exact benchmark window, with their columns."""
     matches, _ = benchmark_matches(docs, benchmark, text=text, **options)
-    bad = matches.where(F.size("hits") > 0).select("text_hash")
+    # Written first, so that its true size decides whether the join has to move the texts.
+    bad = stored(matches.where(F.size("hits") > 0).select("text_hash"), "contaminated")
     return docs.join(bad, F.xxhash64(docs[text]) == bad.text_hash, "left_anti")

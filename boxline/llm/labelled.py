@@ -16,12 +16,17 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_per_cla
     Rows without a label, and labels without a document, take no part.
     """
     known = labels.select(F.col(key).alias("labelled"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    joined = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    joined = joined.join(known, joined.id == known.labelled).select("text", "label")
-    rows = [r for value in (0, 1) for r in
-            joined.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(most_per_class).collect()]
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    # The choice is made on ids and hashes; only the chosen texts are gathered.
+    joined = texts.select("id", "text_hash").join(known, F.col("id") == F.col("labelled")).select("id", "text_hash", "label")
+    chosen = [joined.where(F.col("label") == value).distinct().orderBy("text_hash", "id").limit(most_per_class)
+              for value in (0, 1)]
+    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), ["id", "text_hash"]).collect()
+    rows = sorted({(r.label, r.text_hash, r.id, r.text) for r in rows})
+    rows = [(content, value) for value, _, _, content in rows]
     order = np.random.default_rng(0).permutation(len(rows))
-    return [rows[i].text.encode() for i in order], np.array([rows[i].label for i in order], np.float64)
+    return [rows[i][0].encode() for i in order], np.array([rows[i][1] for i in order], np.float64)
 
 
 def sigmoid(x):

@@ -149,5 +149,6 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     share = F.col("taken") / F.col("size") + F.pmod(F.xxhash64(row), F.lit(1 << 20)) / (1 << 20)
     copies = mixed_words(rows, text, source, [row], docs.columns, **options).where("taken > 0") \
         .select(F.col(row).alias("of"), F.floor(share).cast("int").alias("copies")).where("copies > 0")
-    return rows.join(copies, rows[row] == copies.of).withColumn("of", F.explode(F.sequence(F.lit(1), "copies"))) \
+    # One row per document: the plan is a merge join at every size, never a broadcast.
+    return rows.join(copies.hint("merge"), rows[row] == copies.of).withColumn("of", F.explode(F.sequence(F.lit(1), "copies"))) \
         .select(*[rows[c] for c in docs.columns])
