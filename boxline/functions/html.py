@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Comments and raw-text elements, removed before looking for anchors.  An
 # unterminated one runs to the end of the page.
-HIDDEN_RE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
+HIDDEN_RE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\z)"
 
 # An <a> start tag.  A quote only opens a value right after '=', so a '>'
 # inside a quoted value does not end the tag.
@@ -24,9 +24,10 @@ ANCHOR_RE = r"""(?i)<a(?=[\s/>])(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>"""
 
 # The first href attribute of a start tag, walking attribute by attribute so
 # that text inside other attributes' values is never mistaken for one.
-HREF_RE = (r"""(?i)^<a(?:[\s/]+(?!href\s*=)[^\s"'>/=]+"""
+# An attribute may follow a closing quote without white space.
+HREF_RE = (r"""(?i)^<a(?:(?:[\s/]+|(?<=["']))(?!href\s*=)[^\s"'>/=]+"""
            r"""(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?)*+"""
-           r"""[\s/]+href\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
+           r"""(?:[\s/]+|(?<=["']))href\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
 
 # The page title: text between the first <title ...> and the next </title>.
 TITLE_RE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title>"

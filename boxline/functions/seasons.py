@@ -21,9 +21,8 @@ def season_end_year(label: Column) -> Column:
     return (F.substring(label, 1, 4).cast("int") + 1).cast("int")
 
 
-def seasons_between(start_year: int, end_year: int):
-    """Labels of the seasons ending in ``start_year`` .. ``end_year`` inclusive, as a column
-    expression generating one row each (``explode(sequence(...))``)."""
+def seasons_between(start_year: int, end_year: int) -> Column:
+    """Labels of the seasons ending in ``start_year`` .. ``end_year`` inclusive, one row each."""
     if end_year < start_year:
         raise ValueError(f"season range is reversed: {start_year} > {end_year}")
-    return season_label(F.explode(F.sequence(F.lit(start_year), F.lit(end_year))))
+    return F.explode(F.transform(F.sequence(F.lit(start_year), F.lit(end_year)), season_label))

@@ -121,16 +121,17 @@ def backtest_accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame
 def _game_model_rows(spark, data_dir, fit_before=None):
     """Labelled clean rows with the complete numeric statistics scaled to [0, 1].
 
-    Complete columns and their ranges come from one profile pass, over the
-    seasons before ``fit_before`` when it is given.
+    Columns must be complete in every season, which says nothing about outcomes;
+    with ``fit_before`` their ranges come from the seasons before it only.
     """
     clean = clean_game_log(spark, data_dir)
     labelled = T.with_next_target(clean)
     numeric = [f.name for f in labelled.schema.fields
                if isinstance(f.dataType, NumericType) and f.name not in GAME_MODEL_EXCLUDED]
-    fitted_on = labelled if fit_before is None else labelled.where(F.col("season") < fit_before)
-    profile = G.column_profile(fitted_on, numeric)
+    profile = G.column_profile(labelled, numeric)
     features = [c for c in numeric if profile["missing"][c] == 0]
+    if fit_before is not None:
+        profile = G.column_profile(labelled.where(F.col("season") < fit_before), features)
     scaled = labelled.select("team", "team_opp", "date", "season", "won", "target", *features) \
         .withColumns(G.minmax_exprs({c: profile["range"][c] for c in features}))
     return scaled, features

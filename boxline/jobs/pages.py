@@ -19,6 +19,7 @@ STORE_ENTRY = StructType([
     StructField("kind", StringType()), StructField("file_name", StringType()),
     StructField("url", StringType()), StructField("page_id", LongType()),
     StructField("n_bytes", LongType())])
+STORED_PAGE = StructType([*STORE_ENTRY.fields, StructField("html", StringType())])
 
 
 def _pages(spark, data_dir):
@@ -99,11 +100,16 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, page_store: DataFrame,
     """
     added = read_or_empty(spark, store_path, STORE_ENTRY)
     seen = page_store.select("kind", "file_name").unionByName(added.select("kind", "file_name"))
-    new = W.new_store_entries(pages, seen).select(*STORE_ENTRY.fieldNames())
+    new = W.with_html(W.new_store_entries(pages, seen), pages).select(*STORED_PAGE.fieldNames())
     new.write.mode("append").partitionBy("kind").parquet(store_path)
     return spark.read.schema(STORE_ENTRY).parquet(store_path).select(*STORE_ENTRY.fieldNames())
 
 
+def stored_pages(spark: SparkSession, store_path: str) -> DataFrame:
+    """Entries of a store table with their pages' HTML."""
+    return read_or_empty(spark, store_path, STORED_PAGE)
+
+
 def ingest_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store newly landed schedule and box score pages in the shared page store table."""
     path = workspace_dir(spark, "page_store", dataset_tag(data_dir))

@@ -210,7 +210,7 @@ def date_seasons(raw: DataFrame) -> DataFrame:
 
 def arrival_lag(raw: DataFrame) -> DataFrame:
     """Per league and season: rows, rows loaded over seven days late, share and worst lag."""
-    lag = F.floor((F.unix_micros("loaded_at") - F.unix_micros(F.to_timestamp("date")))
+    lag = F.floor((F.unix_micros("loaded_at") - F.unix_date("date").cast("long") * 86_400_000_000)
                   / F.lit(86_400_000_000)).cast("int")
     return raw.withColumn("lag_days", lag).groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -107,6 +107,12 @@ def new_store_entries(pages: DataFrame, stored: DataFrame) -> DataFrame:
         stored.select("kind", "file_name"), ["kind", "file_name"], "left_anti")
 
 
+def with_html(entries: DataFrame, pages: DataFrame) -> DataFrame:
+    """Store entries with the HTML of the page that was chosen for each."""
+    html = landed_pages(pages).select("page_id", "url", "html", F.octet_length("html").cast("long").alias("n_bytes"))
+    return entries.join(html, ["page_id", "url", "n_bytes"]).dropDuplicates(["kind", "file_name"])
+
+
 def failure_report(pages: DataFrame) -> DataFrame:
     """Per kind: attempts, failed attempts, distinct URLs and URLs that never landed."""
     per_url = pages.groupBy("kind", "url").agg(

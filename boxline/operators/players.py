@@ -177,7 +177,7 @@ def career_summary(basic: DataFrame) -> DataFrame:
         F.max("SEASON").alias("last_season"),
         F.count(F.lit(1)).alias("n_seasons"),
         F.sum("GP").alias("total_gp"),
-        (F.sum(F.col("PTS") * F.col("GP")) / F.sum("GP")).alias("career_pts"))
+        F.try_divide(F.sum(F.col("PTS") * F.col("GP")), F.sum("GP")).alias("career_pts"))
 
 
 def team_moves(basic: DataFrame) -> DataFrame:

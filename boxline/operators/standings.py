@@ -85,8 +85,8 @@ RATING_SCHEMA = ("league string, season int, team string, games long, mov double
                  "rating double")
 
 
-def _solve_ratings(pdf, iterations):
-    """Fixed-point ratings of one league-season from its (team, opponent) pair table."""
+def _solve_ratings(pdf):
+    """Ratings of one league-season from its (team, opponent) pair table."""
     import numpy as np
     import pandas as pd
 
@@ -102,20 +102,19 @@ def _solve_ratings(pdf, iterations):
         if o in idx:
             weights[idx[t], idx[o]] += n
     weights /= games[:, None]
-    rating = mov - mov.mean()
-    for _ in range(iterations):
-        raw = mov + weights @ rating
-        rating = raw - raw.mean()
+    # rating = mov + weights @ rating - shift, and ratings sum to zero.
+    system = np.block([[np.eye(k) - weights, np.ones((k, 1))], [np.ones((1, k)), np.zeros((1, 1))]])
+    rating = np.linalg.lstsq(system, np.append(mov, 0.0), rcond=None)[0][:k]
     return pd.DataFrame({"league": pdf["league"].iloc[0], "season": pdf["season"].iloc[0],
                          "team": teams, "games": games.astype("int64"), "mov": mov,
                          "sos": weights @ rating, "rating": rating})
 
 
-def adjusted_ratings(clean: DataFrame, iterations: int = 30) -> DataFrame:
+def adjusted_ratings(clean: DataFrame) -> DataFrame:
     """Margin rating adjusted for schedule strength, per team and season.
 
-    rating = mean margin + mean rating of the opponents faced, solved by
-    fixed-point iteration and centred on zero within each league-season;
+    rating = mean margin + mean rating of the opponents faced, solved as
+    one linear system and centred on zero within each league-season;
     ``sos`` is the mean opponent rating.  Games are first collapsed, with a
     partial aggregate, to one row per (team, opponent, season) pair, so a
     league-season's group holds at most teams squared rows however many
@@ -124,4 +123,4 @@ def adjusted_ratings(clean: DataFrame, iterations: int = 30) -> DataFrame:
     pairs = clean.groupBy("league", "season", "team", "team_opp").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("pts") - F.col("pts_opp")).alias("margin"))
     return pairs.groupBy("league", "season").applyInPandas(
-        lambda pdf: _solve_ratings(pdf, iterations), RATING_SCHEMA)
+        _solve_ratings, RATING_SCHEMA)

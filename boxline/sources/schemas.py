@@ -69,17 +69,12 @@ PAGE_STORE = _struct(("kind", StringType()), ("file_name", StringType()),
 
 # Roster document body: only the fields the jobs use.  personId is read as
 # text, so a JSON number arrives as its decimal digits.
+ROSTER_PLAYER = StructType([
+    StructField("personId", StringType()), StructField("firstName", StringType()),
+    StructField("lastName", StringType()), StructField("isActive", BooleanType())])
+
 ROSTER_BODY = StructType([
-    StructField("league", StructType([
-        StructField("standard", ArrayType(
-            StructType([
-                StructField("personId", StringType(), True),
-                StructField("firstName", StringType(), True),
-                StructField("lastName", StringType(), True),
-                StructField("isActive", BooleanType(), True),
-            ])), True),
-    ]), True),
-])
+    StructField("league", StructType([StructField("standard", ArrayType(ROSTER_PLAYER))]))])
 
 SCHEMAS = {
     "team_game_log": TEAM_GAME_LOG,

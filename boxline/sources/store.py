@@ -12,6 +12,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -45,15 +46,20 @@ def load_or_build(spark: SparkSession, base: str, fingerprint: str, build, save,
 
 
 def input_fingerprint(*frames: DataFrame, params: str = "") -> str:
-    """Fingerprint of the files behind some frames, plus job parameters."""
+    """Fingerprint of some frames' input, plus job parameters.
+
+    For a frame read straight from files, their paths, sizes and modification times are
+    summed up by Spark, which works on any storage and notices a file that was replaced in
+    place; for any other frame its rows are.
+    """
     h = hashlib.sha1(params.encode())
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            h.update(f.encode())
-            local = f[len("file:"):] if f.startswith("file:") else f
-            if os.path.exists(local):
-                st = os.stat(local)
-                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+        try:
+            parts = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size",
+                                         "_metadata.file_modification_time").alias("part")).distinct()
+        except AnalysisException:
+            parts = df.select(F.xxhash64(*df.columns).alias("part"))
+        h.update(str(parts.agg(F.count("*"), F.sum(F.col("part").cast("decimal(38,0)"))).first()).encode())
     return h.hexdigest()[:16]
 
 

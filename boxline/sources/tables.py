@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from .schemas import SCHEMAS
 
@@ -29,6 +29,8 @@ CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null"]
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export of a feed with a header into the feed's declared schema.
 
+    Columns are found by name, in any order; others are ignored and a missing one raises.
+
     Every field is read as text and cast with ``try_cast``: missing-value
     tokens and values that do not parse become null and NaN becomes null, so
     one stray token never turns a numeric column into text or fails the read.
@@ -36,8 +38,9 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     from ..functions.cleaning import nan_to_null
 
     schema = SCHEMAS[name]
-    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text).option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"{path} lacks columns of {name}: {', '.join(missing)}")
     tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
     typed = raw.select(*[
         F.when(F.array_contains(tokens, F.trim(F.col(f.name))), F.lit(None))

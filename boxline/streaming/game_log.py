@@ -214,7 +214,7 @@ def load_volume_hourly(spark: SparkSession, source: str, workspace: str,
     """
     state = StructType([StructField("n_rows", LongType()), StructField("max_lag", IntegerType()),
                         StructField("game_ids", ArrayType(LongType()))])
-    lag = F.floor((F.unix_micros("loaded_at") - F.unix_micros(F.to_timestamp("date")))
+    lag = F.floor((F.unix_micros("loaded_at") - F.unix_date("date").cast("long") * DAY_MICROS)
                   / F.lit(DAY_MICROS)).cast("int")
     stream = read_stream(spark, source, TEAM_GAME_LOG, max_files_per_trigger).select(
         "league", F.window("loaded_at", "1 hour").start.alias("window_start"), "game_id",

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.pages import new_store_entries
+from ..operators.pages import new_store_entries, with_html
 from ..sources.schemas import FETCHED_PAGES
 from .common import commit_batch, read_committed, read_stream, run_available
 
 STORED = StructType([StructField("kind", StringType()), StructField("file_name", StringType()),
                      StructField("url", StringType()), StructField("n_bytes", LongType())])
+STORED_PAGE = StructType([*STORED.fields, StructField("html", StringType())])
 
 
 def ingest_page_stream(spark: SparkSession, source: str, page_store: DataFrame, workspace: str,
@@ -27,7 +28,7 @@ def ingest_page_stream(spark: SparkSession, source: str, page_store: DataFrame,
         def write(folder):
             earlier = read_committed(spark, sink, STORED).select("kind", "file_name")
             new = new_store_entries(batch, log.unionByName(earlier))
-            new.select(*STORED.fieldNames()).write.parquet(folder)
+            with_html(new, batch).select(*STORED_PAGE.fieldNames()).write.parquet(folder)
         commit_batch(spark, sink, batch_id, write)
 
     stream = read_stream(spark, source, FETCHED_PAGES, max_files_per_trigger)
