@@ -59,7 +59,7 @@ def _located(docs: DataFrame, text: str, source: str, block_words: int, weights:
     ahead = rows.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     ahead = ahead.withColumn("ahead", F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words"))
     ahead = ahead.join(sources, ahead.source.eqNullSafe(sources.source)).select(
-        ahead.source.alias("of"), F.col("stretch").alias("at"), "ahead", "number", "source_size", "target")
+        ahead.source.alias("of"), F.col("stretch").alias("at"), "ahead", "number", "source_size", "target").hint("merge")  # grows with the number of sources
     placed = rows.withColumn("within", F.sum("size").over(in_stretch) - F.col("size"))
     return placed.join(ahead, placed.source.eqNullSafe(ahead.of) & (placed.stretch == ahead["at"])) \
         .withColumn("start", F.col("ahead") + F.col("within")).drop("of", "at", "ahead", "within", "stretch", "place"), sources
