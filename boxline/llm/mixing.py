@@ -118,9 +118,9 @@ def mixed_words(docs: DataFrame, text: str = "text", source: str = "source", kee
                                 identity or [text, source, *keep])
     located = stored(located, "located")
     times = draw_slots(sources, shards, most).groupBy("number", "block").agg(F.count("*").alias("times"))
-    taken = _pieces(located.select("row", "number", "start", "size"), block_words).join(times, ["number", "block"]) \
+    taken = _pieces(located.select("row", "number", "start", "size"), block_words).join(times.hint("merge"), ["number", "block"]) \
         .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
-    return located.join(taken, "row", "left").select(
+    return located.join(taken.hint("merge"), "row", "left").select(
         *[F.col(f"kept_{n}").alias(c) for n, c in enumerate(keep)], "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).alias("taken"))
 
