@@ -218,6 +218,16 @@ def fingerprint_components(fps: DataFrame, max_bits: int = 4, blocks: int | None
     return connected_components(links)
 
 
+def _keepers(rows: DataFrame, max_bits: int, key: str, row: str) -> DataFrame:
+    """Per distinct fingerprint of ``rows`` its group's ``keeper``: the first (key, row), null keys last."""
+    first = F.min(F.struct(F.col(key).isNull().alias("absent"), F.col(key).alias("key"), F.col(row).alias("row")))
+    by_fp = stored(rows.groupBy(F.col("fingerprint").alias("fp")).agg(first.alias("first")), "distinct-fingerprints")
+    groups = fingerprint_components(by_fp.select("fp"), max_bits)
+    member = by_fp.join(groups, by_fp.fp == groups.node, "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    return member.join(member.groupBy("component").agg(F.min("first").alias("keeper")), "component").select("fp", "keeper")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, text: str = "text",
                           key: str = "doc_id", keep_text: bool = True) -> DataFrame:
     """Each document with its ``fingerprint`` (long), ``component_id`` and ``is_keeper``.
@@ -236,14 +246,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
             and (keep_text or c != text)]
     rows = stored(docs.withColumn("fingerprint", fingerprint(F.col(text), shingle_words)).select(
         *rest, "fingerprint", F.monotonically_increasing_id().alias(row)), "fingerprints")
-    # Per fingerprint, the first row by (null keys last, key, row).
-    first = F.min(F.struct(F.col(key).isNull().alias("absent"), F.col(key).alias("key"), F.col(row).alias("row")))
-    by_fp = stored(rows.groupBy(F.col("fingerprint").alias("fp")).agg(first.alias("first")), "distinct-fingerprints")
-    groups = fingerprint_components(by_fp.select("fp"), max_bits)
-    member = by_fp.join(groups, by_fp.fp == groups.node, "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
-    keeper = member.groupBy("component").agg(F.min("first").alias("keeper"))
-    of_fp = member.join(keeper, "component").select("fp", "keeper")
+    of_fp = _keepers(rows, max_bits, key, row)
     return rows.join(of_fp, rows.fingerprint == of_fp.fp).select(
         *rest, "fingerprint", F.col("keeper.key").alias("component_id"),
         (F.col("keeper.row") == F.col(row)).alias("is_keeper"))
@@ -251,8 +254,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, text: str = "text",
                          key: str = "doc_id") -> DataFrame:
-    """One document of each near-duplicate group, with the input's columns."""
+    """One document of each near-duplicate group, with the input's columns.
+
+    Whole rows meet the keepers by row number, which is unique, so a text that
+    fills a third of the table gathers nowhere.
+    """
     # Plain names, so that no column of the input meets one of the new ones.
     plain = {c: f"column_{n}" for n, c in enumerate(docs.columns)}
-    groups = near_duplicate_groups(docs.toDF(*plain.values()), shingle_words, max_bits, plain[text], plain[key])
-    return groups.where("is_keeper").select(*plain.values()).toDF(*docs.columns)
+    rows = stored(docs.toDF(*plain.values()).withColumn("fingerprint", fingerprint(F.col(plain[text]), shingle_words))
+                  .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    kept = _keepers(rows, max_bits, plain[key], "row").select(F.col("keeper.row").alias("row")).distinct()
+    # One row per group: the plan is a merge join at every size, never a broadcast.
+    return rows.join(kept.hint("merge"), "row", "left_semi").select(*plain.values()).toDF(*docs.columns)
