@@ -208,11 +208,15 @@ def date_seasons(raw: DataFrame) -> DataFrame:
              "matches_log")
 
 
+def load_lag_days():
+    """Whole days from midnight UTC of a game's date to its load."""
+    day = 86_400_000_000
+    return F.floor((F.unix_micros("loaded_at") - F.unix_date("date").cast("long") * day) / F.lit(day)).cast("int")
+
+
 def arrival_lag(raw: DataFrame) -> DataFrame:
     """Per league and season: rows, rows loaded over seven days late, share and worst lag."""
-    lag = F.floor((F.unix_micros("loaded_at") - F.unix_date("date").cast("long") * 86_400_000_000)
-                  / F.lit(86_400_000_000)).cast("int")
-    return raw.withColumn("lag_days", lag).groupBy("league", "season").agg(
+    return raw.withColumn("lag_days", load_lag_days()).groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("lag_days") > 7).alias("n_late"),
         F.max("lag_days").alias("max_lag_days"),

@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is at its path (and not for its schema, say)."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame with ``schema`` if none exists yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -91,8 +98,9 @@ def write_once(spark: SparkSession, base: str, fingerprint: str, write) -> str:
     marker = f"{base}/{fingerprint}.committed"
     try:
         return spark.read.text(marker).first()[0]
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
     folder = f"{base}/{fingerprint}-{uuid.uuid4().hex[:12]}"
     write(folder)
     try:

@@ -1,33 +1,34 @@
 """Streaming jobs over the game log: upsert, live standings, rolling form, load volume.
 
-The stateful jobs keep per-key state with ``applyInPandasWithState``; each
-key (a team-season, or a league and load hour) holds at most a season's
-games, so state per key stays small however long the stream runs.  A
-(game_id, team) counts once, with its latest-loaded row: a version that
-arrives after a newer one is ignored, and an exact repeat changes nothing.
+Every micro-batch is merged into a keyed log under the job's workspace, in which
+a (game_id, team) counts once, with its latest-loaded row: a version that arrives
+after a newer one is ignored, and an exact repeat changes nothing.  Standings and
+rolling form are then derived again, by the same functions as in the batch jobs,
+for just those groups whose games changed.  All work runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampType)
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.cleaning import latest_per_key, nan_to_null
-from ..operators.games import GAME_KEY, split_valid
+from ..operators.games import GAME_KEY, load_lag_days, split_valid
+from ..operators.standings import standings
+from ..operators.timeseries import rolling_mean_exprs
 from ..sources.schemas import TEAM_GAME_LOG
-from .common import commit_batch, read_committed, read_stream, run_available
+from .common import commit_batch, compact, read_committed, read_stream, run_available
 
 UPSERT_COLUMNS = ["game_id", "team", "date", "season", "won", "pts", "ast", "tov", "loaded_at"]
-DAY_MICROS = 86_400_000_000
+QUARANTINE = StructType([*TEAM_GAME_LOG.fields, StructField("reject_reason", StringType())])
 
 
-def _valid_rows(batch: DataFrame) -> DataFrame:
-    return split_valid(batch)[0]
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, GAME_KEY, "loaded_at")
 
 
 # ------------------------------------------------------------------ upsert
@@ -45,9 +46,11 @@ def upsert_game_log(spark: SparkSession, source: str, workspace: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         def write(folder):
             valid, rejected = split_valid(batch)
-            nan_to_null(latest_per_key(valid, GAME_KEY, "loaded_at")).write.parquet(f"{folder}/rows")
+            nan_to_null(_latest(valid)).write.parquet(f"{folder}/rows")
             rejected.write.parquet(f"{folder}/quarantine")
         commit_batch(spark, sink, batch_id, write)
+        compact(spark, sink, batch_id, {"rows": (TEAM_GAME_LOG, _latest),
+                                        "quarantine": (QUARANTINE, lambda rows: rows)})
 
     stream = read_stream(spark, source, TEAM_GAME_LOG, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), f"{workspace}/checkpoint")
@@ -56,170 +59,108 @@ def upsert_game_log(spark: SparkSession, source: str, workspace: str,
 
 def upserted_game_log(spark: SparkSession, workspace: str) -> DataFrame:
     """Current state of the upserted table."""
-    rows = read_committed(spark, f"{workspace}/sink", TEAM_GAME_LOG, "rows")
-    return latest_per_key(rows, GAME_KEY, "loaded_at")
+    return _latest(read_committed(spark, f"{workspace}/sink", TEAM_GAME_LOG, "rows"))
 
 
-def with_batch_id(schema: StructType) -> StructType:
-    """A copy of ``schema`` with the committing batch's id appended."""
-    return StructType([*schema.fields, StructField("batch_id", LongType())])
+# ------------------------------------------------------------------ derived tables
 
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` whose keys occur in ``others``; null keys match each other."""
+    others = others.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(others[f"_{k}"]) for k in keys])
+    return rows.join(others, same, "left_semi")
 
-def _latest_output(spark, workspace, schema, keys):
-    rows = read_committed(spark, f"{workspace}/sink", with_batch_id(schema))
-    return latest_per_key(rows, keys, "batch_id").drop("batch_id")
 
+def _keep_derived(spark: SparkSession, source: str, workspace: str, max_files_per_trigger: int | None,
+                  columns: Sequence[str], group: Sequence[str], derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``derive(clean log)`` current, where each ``group`` of games gives its own result rows.
 
-def _run_stateful(spark, stream, workspace, key_cols, fn, out_schema, state_schema):
-    sink = f"{workspace}/sink"
-    grouped = stream.groupBy(*key_cols).applyInPandasWithState(
-        fn, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+    A micro-batch commits its rows, the groups it touched (including those that a
+    corrected row belonged to before) and these groups' new results.  A group's
+    current result is the one of the last batch that touched it.
+    """
+    sink, columns = f"{workspace}/sink", list(dict.fromkeys([*GAME_KEY, "loaded_at", *group, *columns]))
+    log_schema = StructType([TEAM_GAME_LOG[c] for c in columns])
+    batch_field = StructField("batch_id", LongType())
+    touched_schema = StructType([*[TEAM_GAME_LOG[c] for c in group], batch_field])
+    derived = derive(spark.createDataFrame([], log_schema)).schema
+    result_schema = StructType([*derived.fields, batch_field])
+
+    def newest(touched: DataFrame) -> DataFrame:
+        return touched.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
+
+    def current(results: DataFrame) -> DataFrame:
+        return _matching(results, newest(read_committed(spark, sink, touched_schema, "touched")), [*group, "batch_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(spark, sink, batch_id,
-                     lambda folder: batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                     .write.parquet(folder))
-
-    run_available(grouped.writeStream.outputMode("update").foreachBatch(process),
-                  f"{workspace}/checkpoint")
-
-
-def _merge_versions(state, pdfs, fields):
-    """Fold new rows into a game_id -> latest-version dict kept in the state."""
-    games = {}
-    if state.exists:
-        stored = state.get
-        for values in zip(*stored):
-            games[values[0]] = values[1:]
-    for pdf in pdfs:
-        cols = [pdf[f].tolist() for f in ["game_id", "loaded_us", *fields]]
-        for gid, loaded, *rest in zip(*cols):
-            old = games.get(gid)
-            if old is None or loaded > old[0]:
-                games[gid] = (loaded, *rest)
-    ids = list(games)
-    columns = [ids] + [[games[g][i] for g in ids] for i in range(1 + len(fields))]
-    state.update(tuple(columns))
-    return games
-
-
-# ------------------------------------------------------------------ standings
-
-STANDINGS_OUT = StructType([
-    StructField("league", StringType()), StructField("season", IntegerType()),
-    StructField("team", StringType()), StructField("games", LongType()),
-    StructField("wins", LongType()), StructField("win_pct", DoubleType()),
-    StructField("point_diff", DoubleType())])
-
-
-def _standings_update(key, pdfs, state):
-    games = _merge_versions(state, pdfs, ["won", "margin"])
-    won = np.array([v[1] for v in games.values()], dtype=bool)
-    margin = np.array([v[2] for v in games.values()], dtype=float)
-    n = len(games)
-    yield pd.DataFrame({"league": [key[0]], "season": [key[1]], "team": [key[2]],
-                        "games": [n], "wins": [int(won.sum())],
-                        "win_pct": [float(won.sum()) / n if n else None],
-                        "point_diff": [float(margin.mean()) if n else None]})
+        def write(folder):
+            number = F.lit(batch_id).cast("long").alias("batch_id")
+            nan_to_null(_latest(batch.select(*columns))).write.parquet(f"{folder}/log")
+            new = spark.read.schema(log_schema).parquet(f"{folder}/log")
+            log = read_committed(spark, sink, log_schema, "log").unionByName(new)
+            _matching(log, new, GAME_KEY).select(*group, number).distinct().write.parquet(f"{folder}/touched")
+            touched = spark.read.schema(touched_schema).parquet(f"{folder}/touched")
+            derive(_matching(_latest(log), touched, group)).select("*", number).write.parquet(f"{folder}/result")
+        commit_batch(spark, sink, batch_id, write)
+        compact(spark, sink, batch_id, {"log": (log_schema, _latest), "touched": (touched_schema, newest),
+                                        "result": (result_schema, current)})
+
+    stream = read_stream(spark, source, TEAM_GAME_LOG, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(process), f"{workspace}/checkpoint")
+    return current(read_committed(spark, sink, result_schema, "result")).drop("batch_id")
 
 
 def live_standings(spark: SparkSession, source: str, workspace: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep standings per (league, season, team) current as game rows stream in."""
-    state = StructType([StructField("game_id", ArrayType(LongType())),
-                        StructField("loaded_us", ArrayType(LongType())),
-                        StructField("won", ArrayType(BooleanType())),
-                        StructField("margin", ArrayType(DoubleType()))])
-    stream = _valid_rows(read_stream(spark, source, TEAM_GAME_LOG, max_files_per_trigger)).select(
-        "league", "season", "team", "game_id", F.unix_micros("loaded_at").alias("loaded_us"), "won",
-        (F.col("pts") - F.col("pts_opp")).alias("margin"))
-    _run_stateful(spark, stream, workspace, ["league", "season", "team"], _standings_update,
-                  STANDINGS_OUT, state)
-    return _latest_output(spark, workspace, STANDINGS_OUT,
-                          ["league", "season", "team"])
-
-
-# ------------------------------------------------------------------ rolling form
-
-ROLLING_OUT = StructType([
-    StructField("game_id", LongType()), StructField("team", StringType()),
-    StructField("date", DateType()), StructField("season", IntegerType()),
-    StructField("win_rate_10", DoubleType())])
-
-
-def _rolling_update(key, pdfs, state):
-    games = _merge_versions(state, pdfs, ["day", "won"])
-    ids = np.array(list(games), dtype=np.int64)
-    days = np.array([v[1] for v in games.values()], dtype=np.int64)
-    won = np.array([v[2] for v in games.values()], dtype=float)
-    order = np.argsort(days, kind="stable")
-    ids, days, won = ids[order], days[order], won[order]
-    csum = np.concatenate([[0.0], np.cumsum(won)])
-    idx = np.arange(len(ids))
-    rate = np.where(idx >= 9, (csum[idx + 1] - csum[np.maximum(idx - 9, 0)]) / 10.0, np.nan)
-    yield pd.DataFrame({"game_id": ids, "team": key[0],
-                        "date": pd.to_datetime(days, unit="D").date, "season": key[1],
-                        "win_rate_10": rate})
+    return _keep_derived(
+        spark, source, workspace, max_files_per_trigger, ["won", "pts", "pts_opp"], ["league", "season", "team"],
+        lambda log: standings(log).select("league", "season", "team", "games", "wins", "win_pct", "point_diff"))
 
 
 def rolling_form(spark: SparkSession, source: str, workspace: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each team's ten-game win rate current, including late and out-of-order rows.
 
-    State per team-season holds its games; when any row of a team-season
-    arrives, every game of it is re-emitted, so a late game updates all
-    later ones.
+    When any row of a team-season arrives, all its games are rated again, so a late
+    game updates all later ones.
     """
-    state = StructType([StructField("game_id", ArrayType(LongType())),
-                        StructField("loaded_us", ArrayType(LongType())),
-                        StructField("day", ArrayType(LongType())),
-                        StructField("won", ArrayType(BooleanType()))])
-    stream = _valid_rows(read_stream(spark, source, TEAM_GAME_LOG, max_files_per_trigger)).select(
-        "team", "season", "game_id", F.unix_micros("loaded_at").alias("loaded_us"),
-        F.unix_date("date").cast("long").alias("day"), "won")
-    _run_stateful(spark, stream, workspace, ["team", "season"], _rolling_update, ROLLING_OUT, state)
-    out = _latest_output(spark, workspace, ROLLING_OUT, ["game_id", "team"])
-    return out.withColumn("win_rate_10", F.nanvl("win_rate_10", F.lit(None).cast("double")))
+    return _keep_derived(
+        spark, source, workspace, max_files_per_trigger, ["date", "won"], ["team", "season"],
+        lambda log: log.select("game_id", "team", "date", "season",
+                               rolling_mean_exprs(["won"])["won_rolling10"].alias("win_rate_10")))
 
 
 # ------------------------------------------------------------------ load volume
 
-VOLUME_OUT = StructType([
+LOADS = StructType([
     StructField("league", StringType()), StructField("window_start", TimestampType()),
-    StructField("n_rows", LongType()), StructField("n_games", LongType()),
-    StructField("max_lag_days", IntegerType())])
-
-
-def _volume_update(key, pdfs, state):
-    if state.exists:
-        n_rows, max_lag, ids = state.get
-        ids = set(ids)
-    else:
-        n_rows, max_lag, ids = 0, None, set()
-    for pdf in pdfs:
-        n_rows += len(pdf)
-        ids.update(pdf["game_id"].tolist())
-        m = int(pdf["lag_days"].max())
-        max_lag = m if max_lag is None else max(max_lag, m)
-    state.update((n_rows, max_lag, sorted(ids)))
-    yield pd.DataFrame({"league": [key[0]], "window_start": [key[1]], "n_rows": [n_rows],
-                        "n_games": [len(ids)], "max_lag_days": [max_lag]})
+    StructField("game_id", LongType()), StructField("n_rows", LongType()), StructField("max_lag_days", IntegerType())])
+
+
+def _loads_per_game(loads: DataFrame) -> DataFrame:
+    return loads.groupBy("league", "window_start", "game_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("max_lag_days").alias("max_lag_days"))
 
 
 def load_volume_hourly(spark: SparkSession, source: str, workspace: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows and distinct games loaded per league in tumbling one-hour load-time windows.
 
-    No watermark: a row loaded into an old hour still updates that hour.
+    No watermark: a row loaded into an old hour still updates that hour.  A
+    micro-batch commits one count per league, hour and game, so an hour that takes in
+    a whole history stays spread over many rows.
     """
-    state = StructType([StructField("n_rows", LongType()), StructField("max_lag", IntegerType()),
-                        StructField("game_ids", ArrayType(LongType()))])
-    lag = F.floor((F.unix_micros("loaded_at") - F.unix_date("date").cast("long") * DAY_MICROS)
-                  / F.lit(DAY_MICROS)).cast("int")
+    sink = f"{workspace}/sink"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(spark, sink, batch_id, lambda folder: _loads_per_game(batch).write.parquet(f"{folder}/loads"))
+        compact(spark, sink, batch_id, {"loads": (LOADS, _loads_per_game)})
+
     stream = read_stream(spark, source, TEAM_GAME_LOG, max_files_per_trigger).select(
         "league", F.window("loaded_at", "1 hour").start.alias("window_start"), "game_id",
-        lag.alias("lag_days"))
-    _run_stateful(spark, stream, workspace, ["league", "window_start"], _volume_update,
-                  VOLUME_OUT, state)
-    return _latest_output(spark, workspace, VOLUME_OUT,
-                          ["league", "window_start"])
+        F.lit(1).cast("long").alias("n_rows"), load_lag_days().alias("max_lag_days"))
+    run_available(stream.writeStream.foreachBatch(process), f"{workspace}/checkpoint")
+    per_game = _loads_per_game(read_committed(spark, sink, LOADS, "loads"))
+    return per_game.groupBy("league", "window_start").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("game_id").alias("n_games"), F.max("max_lag_days").alias("max_lag_days"))

@@ -1,6 +1,7 @@
 """Streaming jobs: files arrive in any order and batch split, with a restart midway;
 the final result must equal the batch computation."""
 
+import datetime
 import os
 
 import numpy as np
@@ -14,7 +15,7 @@ from boxline.jobs import pages as batch_pages
 from boxline.jobs import roster as batch_roster
 from boxline.operators import games as G
 from boxline.sources.schemas import FETCHED_PAGES, TEAM_GAME_LOG
-from boxline.streaming import game_log, pages, roster
+from boxline.streaming import common, game_log, pages, roster
 
 
 def _split(src_file, out_dir, n_files, seed=1):
@@ -129,3 +130,34 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch, log_file):
     second = _rows(game_log.live_standings(spark, f"{scratch}/landing", f"{scratch}/job"),
                    ["league", "season", "team", "games"])
     assert first == second
+
+
+def test_snapshots_do_not_change_results(spark, scratch, tiny, log_file, monkeypatch):
+    """With a snapshot after every second batch, results equal the batch jobs'."""
+    monkeypatch.setattr(game_log, "compact", lambda *args: common.compact(*args, every=2))
+    paths = _split(log_file, f"{scratch}/incoming", 5)
+    _stage(paths, f"{scratch}/landing", 5)
+    out = game_log.live_standings(spark, f"{scratch}/landing", f"{scratch}/job", 1)
+    kinds = [os.path.basename(f).split("-")[0] for f in common.committed_folders(spark, f"{scratch}/job/sink")]
+    assert kinds == ["batch", "snapshot"]
+    exp = batch_games.team_season_standings(spark, tiny)
+    cols = ["league", "season", "team", "games", "wins"]
+    assert _rows(out, cols) == _rows(exp, cols)
+
+
+def test_a_corrected_season_moves_the_game(spark, scratch):
+    """A row loaded later with another season leaves its old team-season; incomplete rows count as in the batch job."""
+    def land(n, *rows):
+        day = datetime.date(2020, 1, 1)
+        made_up = [dict(zip(("game_id", "team", "season", "won", "loaded_at"), r), league="L", date=day, pts=9.0, pts_opp=7.0)
+                   for r in rows]
+        spark.createDataFrame([tuple(r.get(f) for f in TEAM_GAME_LOG.names) for r in made_up], TEAM_GAME_LOG) \
+            .coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        return _rows(game_log.live_standings(spark, f"{scratch}/landing", f"{scratch}/job"),
+                     ["season", "team", "games", "wins", "point_diff"])
+
+    early, late = datetime.datetime(2020, 1, 2), datetime.datetime(2020, 1, 3)
+    assert land(1, (1, "A", 2019, True, early), (2, None, 2019, False, early)) == \
+        [(2019, "A", 1, 1, 2.0), (2019, None, 1, 0, 2.0)]
+    assert land(2, (1, "A", 2020, True, late)) == [(2019, None, 1, 0, 2.0), (2020, "A", 1, 1, 2.0)]
+    assert land(3, (1, "A", 2019, False, early)) == [(2019, None, 1, 0, 2.0), (2020, "A", 1, 1, 2.0)]
