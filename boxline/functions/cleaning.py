@@ -45,8 +45,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
     return df.withColumn("_version_rank", F.row_number().over(w)).where(
         F.col("_version_rank") == 1).drop("_version_rank")
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows equal on ``keys`` are copies."""
-    return df.dropDuplicates(list(keys))

@@ -28,6 +28,11 @@ def clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.clean_game_log(raw_game_log(spark, data_dir))
 
 
+def clean_log_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean game log laid out by team: cleaning and later windows per team share one shuffle."""
+    return G.clean_game_log(raw_game_log(spark, data_dir).repartition("team"))
+
+
 def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings per league, season and team."""
     return S.standings(clean_game_log(spark, data_dir))
@@ -55,17 +60,17 @@ def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_to_date_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record within the season before every game (leak-free pre-game features)."""
-    return T.season_to_date(clean_game_log(spark, data_dir))
+    return T.season_to_date(clean_log_by_team(spark, data_dir))
 
 
 def longest_win_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest win and loss runs and the final run per team and season."""
-    return T.streaks(clean_game_log(spark, data_dir))
+    return T.streaks(clean_log_by_team(spark, data_dir))
 
 
 def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of rest before each game, back-to-backs, and the opponent's rest."""
-    return T.rest_days(clean_game_log(spark, data_dir))
+    return T.rest_days(clean_log_by_team(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +130,13 @@ def season_label_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_game_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of each team's next game: 0 loss, 1 win, 2 unknown."""
-    clean = clean_game_log(spark, data_dir).select("game_id", "team", "date", "season", "won")
+    clean = clean_log_by_team(spark, data_dir).select("game_id", "team", "date", "season", "won")
     return T.with_next_target(clean)
 
 
 def rolling_form_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-game rolling means within the season, current game included."""
-    clean = clean_game_log(spark, data_dir).select(
+    clean = clean_log_by_team(spark, data_dir).select(
         "game_id", "team", "date", "season", *ROLLING_FORM_COLUMNS)
     exprs = T.rolling_mean_exprs(ROLLING_FORM_COLUMNS)
     return clean.select("game_id", "team", "date", "season",
@@ -140,14 +145,14 @@ def rolling_form_10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_game_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next game date, opponent and venue for every game row."""
-    clean = clean_game_log(spark, data_dir).select("game_id", "team", "date", "team_opp", "home")
+    clean = clean_log_by_team(spark, data_dir).select("game_id", "team", "date", "team_opp", "home")
     return T.with_next_context(clean).select(
         "game_id", "team", "date", "date_next", "team_opp_next", "home_next")
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-game win rate of a team and of its next opponent going into the next game."""
-    clean = clean_game_log(spark, data_dir).select(
+    clean = clean_log_by_team(spark, data_dir).select(
         "game_id", "team", "team_opp", "date", "season", "home", "won")
     rows = T.matchup_rows(clean.withColumn("win_rate", F.col("won")), ["win_rate"], "_10")
     return rows.select("team", "date", "team_opp_next", "date_next", "home_next",
@@ -156,7 +161,7 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_game_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table: team and next-opponent rolling means, next venue and target."""
-    clean = clean_game_log(spark, data_dir).select(
+    clean = clean_log_by_team(spark, data_dir).select(
         "game_id", "team", "team_opp", "date", "season", "home", *FEATURE_TABLE_COLUMNS)
     rows = T.matchup_rows(clean, FEATURE_TABLE_COLUMNS, "_r10")
     own = [f"{c}_r10" for c in FEATURE_TABLE_COLUMNS]

@@ -14,7 +14,7 @@ from ..functions.cleaning import latest_per_key, nan_to_null
 from ..operators import games as G
 from ..operators.players import PLAYER_KEY
 from ..session import workspace_dir
-from ..sources.schemas import PLAYER_SEASON_ADVANCED, PLAYER_SEASON_BASIC, TEAM_GAME_LOG
+from ..sources.schemas import PLAYER_SEASON_BASIC, TEAM_GAME_LOG
 from ..sources.store import dataset_tag, input_fingerprint, write_once
 from ..sources.tables import read_table
 
@@ -86,15 +86,6 @@ def ingest_player_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "FETCHED_AT")
 
 
-def clean_advanced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advanced player table written by ``ingest_player_feeds``."""
-    basic = read_table(spark, data_dir, "player_season_basic")
-    advanced = read_table(spark, data_dir, "player_season_advanced")
-    folder = ingest_feeds(spark, basic, advanced,
-                          workspace_dir(spark, "tables", "player_feeds", dataset_tag(data_dir)))
-    return spark.read.schema(PLAYER_SEASON_ADVANCED).parquet(f"{folder}/advanced")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the ingest jobs return.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -11,11 +11,11 @@ from ..operators import games as G
 from ..operators import players as P
 from ..operators import timeseries as T
 from ..plans import forest
-from ..plans.selection import forward_select, segment_of, walk_forward
+from ..plans.selection import forward_select, segment_of, walk_forward, walk_forward_models
 from ..session import workspace_dir
 from ..sources.store import dataset_tag, input_fingerprint, load_or_build, materialize
 from ..sources.tables import read_table
-from .games import clean_game_log
+from .games import clean_log_by_team
 from .players import candidates as award_candidate_rows
 from .players import training_rows
 
@@ -38,8 +38,6 @@ AWARD_REPORT_FEATURES = ["PTS", "REB", "AST", "COUNTING_STATS", "W_PCT", "MIN",
 # Season whose award race is still open.
 CURRENT_SEASON = "2024-25"
 AWARD_KEY = ["LEAGUE_ID", "SEASON", "PLAYER_ID"]
-# Walk-forward folds of the award backtest fitted at the same time.
-CONCURRENT_FOLDS = 4
 
 
 # ---------------------------------------------------------------- game models
@@ -51,7 +49,7 @@ def _positioned(rows: DataFrame):
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten game statistics chosen greedily for a ridge classifier on three time-ordered folds."""
-    clean = clean_game_log(spark, data_dir)
+    clean = clean_log_by_team(spark, data_dir)
     rows = T.with_next_target(clean).where(F.col("target") != 2) \
         .select("team", "date", "target", *SELECTION_CANDIDATES).dropna(subset=SELECTION_CANDIDATES)
     rows = G.minmax_scale(rows, SELECTION_CANDIDATES)
@@ -64,7 +62,7 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matchup rows with season: ten-game win rates of both teams, next venue and target."""
-    clean = clean_game_log(spark, data_dir).select(
+    clean = clean_log_by_team(spark, data_dir).select(
         "game_id", "team", "team_opp", "date", "season", "home", "won")
     rows = T.matchup_rows(clean.withColumn("win_rate", F.col("won")), ["win_rate"], "_10")
     return rows.select("team", "date", "season", "home_next", "win_rate_10", "opp_win_rate_10",
@@ -72,7 +70,8 @@ def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matchup_backtest(spark, data_dir, score_col=None):
-    rows = matchup_table(spark, data_dir)
+    # Read by the fit and by the predictions.
+    rows = materialize(spark, matchup_table(spark, data_dir), workspace_dir(spark, "tables", "matchups"))
     return walk_forward(rows, MATCHUP_FEATURES, "target", "season",
                         keep=["team", "date", "season", "target", "home_next"], alpha=RIDGE_ALPHA,
                         score_col=score_col)
@@ -124,7 +123,7 @@ def _game_model_rows(spark, data_dir, fit_before=None):
     Columns must be complete in every season, which says nothing about outcomes;
     with ``fit_before`` their ranges come from the seasons before it only.
     """
-    clean = clean_game_log(spark, data_dir)
+    clean = clean_log_by_team(spark, data_dir)
     labelled = T.with_next_target(clean)
     numeric = [f.name for f in labelled.schema.fields
                if isinstance(f.dataType, NumericType) and f.name not in GAME_MODEL_EXCLUDED]
@@ -294,33 +293,35 @@ def award_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     pick and whether it was right.  Seasons are tested once the earlier
     ones hold at least one labelled winner.
     """
-    train = training_rows(spark, data_dir).persist()
-    seasons = [r[0] for r in train.groupBy("SEASON").agg(F.max("MVP").alias("m"))
-               .orderBy("SEASON").collect()]
-    positives = {r[0] for r in train.where(F.col("MVP") == 1).select("SEASON").distinct().collect()}
-    features = award_features(train)
-    tested = [(i, s) for i, s in enumerate(seasons) if any(p in positives for p in seasons[:i])]
-
-    def evaluate(season):
-        model = forest.fit_forest(train.where(F.col("SEASON") < season), features, "MVP", AWARD_KEY)
-        scored = forest.score(model, train.where(F.col("SEASON") == season))
-        order = Window.partitionBy("LEAGUE_ID", "SEASON").orderBy(F.col("score").desc(), "PLAYER_ID")
-        ranked = scored.withColumn("rank", F.row_number().over(order))
-        return ranked.groupBy("LEAGUE_ID", "SEASON").agg(
-            F.count(F.lit(1)).alias("n_candidates"),
-            F.min(F.when(F.col("MVP") == 1, F.col("rank"))).alias("winner_rank"),
-            F.max(F.when(F.col("rank") == 1, F.col("PLAYER_NAME"))).alias("predicted_winner"))
-
-    # Each fold's forest is a handful of small jobs; submitting several folds
-    # at once keeps the cluster busy instead of running them one by one.
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=CONCURRENT_FOLDS) as pool:
-        results = list(pool.map(lambda item: evaluate(item[1]), tested))
-    if not results:
+    train = materialize(spark, training_rows(spark, data_dir), workspace_dir(spark, "tables", "award_training"))
+    return rank_winners(backtest_scores(train))
+
+
+def backtest_scores(train: DataFrame) -> DataFrame:
+    """Candidates of every season with an earlier winner, scored by a model of the earlier seasons."""
+    winners = {r["SEASON"]: r["n"] for r in train.groupBy("SEASON").agg(F.count_if(F.col("MVP") == 1).alias("n")).collect()}
+    first = min((s for s, n in winners.items() if n), default=None)
+    tested = sorted(s for s in winners if first is not None and s > first)
+    if not tested:
         raise ValueError("no season has an earlier labelled winner to train on")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    scored = walk_forward_models(train, fit_award_model, "SEASON", tested)
+    return materialize(train.sparkSession, scored.select(*AWARD_KEY, "PLAYER_NAME", "MVP", "score"),
+                       workspace_dir(train.sparkSession, "tables", "award_backtest"))
+
+
+def rank_winners(scored: DataFrame) -> DataFrame:
+    """Per league-season, the winner's rank by score (ties by PLAYER_ID) and the top pick.
+
+    The rank is one more than the number of candidates placed before the winner,
+    so no league-season is gathered and sorted.
+    """
+    season, place = ["LEAGUE_ID", "SEASON"], F.struct((-F.col("score")).alias("s"), "PLAYER_ID")
+    placed = scored.withColumn("place", place)
+    winner = placed.where(F.col("MVP") == 1).groupBy(*season).agg(F.min("place").alias("winner"))
+    out = placed.join(winner, season, "left").groupBy(*season).agg(
+        F.count(F.lit(1)).alias("n_candidates"),
+        F.when(F.count("winner") > 0, F.count_if(F.col("place") < F.col("winner")) + 1).cast("int").alias("winner_rank"),
+        F.min_by("PLAYER_NAME", "place").alias("predicted_winner"))
     return out.withColumn("hit", F.coalesce(F.col("winner_rank") == 1, F.lit(False)))
 
 

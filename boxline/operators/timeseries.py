@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 
-
 def team_order():
     """Each team's rows by date, across seasons."""
     return Window.partitionBy("team").orderBy("date")
@@ -72,32 +71,26 @@ def pair_with_next_opponent(rows: DataFrame, value_cols: Sequence[str],
     row per pair, and rows without a next game never match.
 
     This is a self-join written as a single pass: every row is emitted
-    twice, once keyed by its own (date_next, team) and once, carrying only
-    ``value_cols``, keyed by (date_next, team_opp_next).  One shuffle on
+    twice, once whole and keyed by its own (date_next, team), and once with
+    only its ``value_cols``, keyed by (date_next, team_opp_next).  One shuffle on
     that key brings each row together with its partners, and a window over
     the key (a team plays once per date, so a key holds a handful of rows)
     gathers them.  The windowed input is computed once instead of once per
     join side.
     """
     ahead = rows.where(F.col("date_next").isNotNull())
+    whole = F.struct(*rows.columns)
     values = F.struct(*[F.col(c).alias(prefix + c) for c in value_cols])
+    never = F.lit(False)
     roles = F.array(
-        F.struct(F.lit(True).alias("left"), F.col("team").alias("key"),
-                 F.lit(None).cast(values_type(rows, value_cols, prefix)).alias("values")),
-        F.struct(F.lit(False).alias("left"), F.col("team_opp_next").alias("key"),
-                 values.alias("values")))
-    tagged = ahead.select("*", F.inline(roles).alias("_left", "_key", "_values"))
-    partners = F.collect_list(F.when(~F.col("_left"), F.col("_values"))).over(
-        Window.partitionBy("date_next", "_key"))
-    paired = tagged.withColumn("_partners", partners).where(F.col("_left"))
-    return paired.select(*rows.columns, F.explode("_partners").alias("_p")).select(
-        *rows.columns, *[F.col(f"_p.{prefix}{c}") for c in value_cols])
-
-
-def values_type(rows: DataFrame, value_cols: Sequence[str], prefix: str):
-    """Struct type of the partner values (``<prefix><col>`` fields)."""
-    from pyspark.sql.types import StructField, StructType
-    return StructType([StructField(prefix + c, rows.schema[c].dataType, True) for c in value_cols])
+        F.struct(F.when(~never, whole).alias("row"), F.col("team").alias("key"), F.when(never, values).alias("values")),
+        F.struct(F.when(never, whole).alias("row"), F.col("team_opp_next").alias("key"),
+                 F.when(~never, values).alias("values")))
+    tagged = ahead.select(F.col("date_next").alias("_date"), F.inline(roles).alias("_row", "_key", "_values"))
+    partners = F.collect_list("_values").over(Window.partitionBy("_date", "_key"))
+    paired = tagged.withColumn("_partners", partners).where(F.col("_row").isNotNull())
+    return paired.select("_row", F.explode("_partners").alias("_p")).select(
+        *[F.col(f"_row.{c}") for c in rows.columns], *[F.col(f"_p.{prefix}{c}") for c in value_cols])
 
 
 def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str,
@@ -179,25 +172,19 @@ def with_positions(df: DataFrame, order: Sequence[str] = ("date", "team")) -> tu
     The rows are range-partitioned and sorted on ``order`` (Spark samples the
     partition bounds, so no single value of the leading column lands in one
     task however many rows it has), then checkpointed so both passes below
-    see the same layout.  Rows per partition are counted (one small row per
-    partition reaches the driver) and each row's position is its partition's
-    running offset plus its index within the partition.  Returns the frame
-    and the total row count.
+    see the same layout.  Rows per partition are counted, and each row's position is its
+    partition's running offset (joined from a table with one row per partition) plus its
+    index within the partition.  Returns the frame and the total row count.
     """
     ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
-    counts = sorted((r["_pid"], r["n"], r["first"]) for r in tagged.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect())
-    offset, start = 0, None
-    for pid, n, first in counts:
-        cond = F.col("_pid") == pid
-        value = F.lit(offset - first) + F.col("_mid")
-        start = F.when(cond, value) if start is None else start.when(cond, value)
-        offset += n
-    position = (start if start is not None else F.lit(None)).cast("long")
-    return tagged.withColumn("position", position).drop("_pid", "_mid"), offset
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")
+    offsets = counts.select("_pid", (before - F.col("_first")).alias("_offset"))
+    positioned = tagged.join(F.broadcast(offsets), "_pid").withColumn("position", F.col("_offset") + F.col("_mid"))
+    return positioned.drop("_pid", "_mid", "_offset"), tagged.count()
 
 
 def fold_columns(n: int, n_splits: int = 3):

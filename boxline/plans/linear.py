@@ -16,10 +16,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 # Column names of the model table built by ``model_table``.
 GROUP, FEATURES, LABEL = "_group", "_x", "_y"
@@ -61,76 +60,34 @@ def model_table(df: DataFrame, features: Sequence[str], label: str, group) -> Da
         F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias(LABEL))
 
 
-def _batch_matrix(pdf: pd.DataFrame) -> np.ndarray:
-    if len(pdf) == 0:
-        return np.zeros((0, 0))
-    return np.stack(pdf[FEATURES].to_numpy())
-
-
-_ENTRY = StructType([StructField("g", LongType()), StructField("i", IntegerType()),
-                     StructField("j", IntegerType()), StructField("v", DoubleType())])
-
-
-# Up to this many features the moments are plain Spark sums (one aggregate per
-# product) and final predictions are column expressions; wider tables go
-# through NumPy on Arrow batches.
-JVM_MAX_FEATURES = 16
-
-
-def _jvm_moments(table: DataFrame, p: int) -> dict[int, Moments]:
-    x = [F.col(FEATURES)[i] for i in range(p)]
-    y = F.col(LABEL)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * y).alias(f"xy{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
-    out = {}
-    for r in table.groupBy(GROUP).agg(*aggs).collect():
-        xx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                xx[i, j] = xx[j, i] = r[f"xx{i}_{j}"]
-        out[r[GROUP]] = Moments(float(r["n"]), np.array([r[f"sx{i}"] for i in range(p)], dtype=float),
-                                float(r["sy"]), xx,
-                                np.array([r[f"xy{i}"] for i in range(p)], dtype=float))
-    return out
-
-
-def _score_expr(model: RidgeModel, columns) -> "F.Column":
-    score = F.lit(float(model.b))
-    for i, w in zip(model.idx, model.w):
-        score = score + F.lit(float(w)) * columns[i]
-    return score
+def _matrix(batch: pa.RecordBatch, p: int) -> np.ndarray:
+    """Features of a batch of ``model_table`` rows, one row each."""
+    return batch.column(FEATURES).flatten().to_numpy(zero_copy_only=False).reshape(-1, p)
 
 
 def moments_by_group(table: DataFrame, p: int) -> dict[int, Moments]:
     """Sufficient statistics of each group of a ``model_table`` frame."""
-    if p <= JVM_MAX_FEATURES:
-        return _jvm_moments(table, p)
     size = p + 2  # augmented row [1, x, y]
     iu, ju = np.triu_indices(size)
 
     def partial(batches):
         acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _batch_matrix(pdf)
-            z = np.column_stack([np.ones(len(pdf)), x, pdf[LABEL].to_numpy()])
-            for g, rows in pd.Series(np.arange(len(pdf))).groupby(pdf[GROUP].to_numpy()):
-                zg = z[rows.to_numpy()]
-                m = zg.T @ zg
-                acc[g] = acc.get(g, 0) + m
+        for batch in batches:
+            groups, y = batch.column(GROUP).to_numpy(), batch.column(LABEL).to_numpy()
+            z = np.column_stack([np.ones(len(y)), _matrix(batch, p), y])
+            for g in np.unique(groups).tolist():
+                zg = z[groups == g]
+                acc[g] = acc.get(g, 0) + zg.T @ zg
         for g, m in acc.items():
-            yield pd.DataFrame({"g": np.int64(g), "i": iu.astype(np.int32), "j": ju.astype(np.int32),
-                                "v": m[iu, ju]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(iu), g, np.int64)), pa.array(iu.astype(np.int32)), pa.array(ju.astype(np.int32)),
+                 pa.array(m[iu, ju])], ["g", "i", "j", "v"])
 
-    sums = table.mapInPandas(partial, _ENTRY).groupBy("g", "i", "j").agg(F.sum("v").alias("v"))
+    sums = table.mapInArrow(partial, "g long, i int, j int, v double").groupBy("g", "i", "j").agg(F.sum("v").alias("v"))
     out: dict[int, np.ndarray] = {}
     for row in sums.collect():
         m = out.setdefault(row["g"], np.zeros((size, size)))
-        m[row["i"], row["j"]] = row["v"]
-        m[row["j"], row["i"]] = row["v"]
+        m[row["i"], row["j"]] = m[row["j"], row["i"]] = row["v"]
     return {g: Moments(m[0, 0], m[0, 1:p + 1].copy(), m[0, p + 1], m[1:p + 1, 1:p + 1].copy(),
                        m[1:p + 1, p + 1].copy()) for g, m in out.items()}
 
@@ -162,10 +119,6 @@ def dense_weights(models: Sequence[RidgeModel], p: int) -> tuple[np.ndarray, np.
     return w, b
 
 
-_COUNT = StructType([StructField("g", LongType()), StructField("k", IntegerType()),
-                     StructField("correct", LongType())])
-
-
 def correct_counts(table: DataFrame, models: dict[int, Sequence[RidgeModel]], p: int) -> dict[int, np.ndarray]:
     """For each group with models, how many of its rows each model classifies correctly."""
     # Scored in Arrow batches: the coefficients change every selection round,
@@ -175,24 +128,20 @@ def correct_counts(table: DataFrame, models: dict[int, Sequence[RidgeModel]], p:
 
     def score(batches):
         acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            pdf = pdf[pdf[GROUP].isin(list(stacked))]
-            if len(pdf) == 0:
-                continue
-            x = _batch_matrix(pdf)
-            y = pdf[LABEL].to_numpy() > 0
-            groups = pdf[GROUP].to_numpy()
-            for g in np.unique(groups):
+        for batch in batches:
+            x, groups = _matrix(batch, p), batch.column(GROUP).to_numpy()
+            won = batch.column(LABEL).to_numpy() > 0
+            for g in np.unique(groups).tolist():
                 sel = groups == g
-                w, b = stacked[int(g)]
-                pred = (x[sel] @ w + b) > 0
-                acc[int(g)] = acc.get(int(g), 0) + (pred == y[sel][:, None]).sum(axis=0)
+                w, b = stacked[g]
+                acc[g] = acc.get(g, 0) + ((x[sel] @ w + b > 0) == won[sel][:, None]).sum(axis=0)
         for g, counts in acc.items():
-            yield pd.DataFrame({"g": np.int64(g), "k": np.arange(len(counts), dtype=np.int32),
-                                "correct": counts.astype(np.int64)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counts), g, np.int64)), pa.array(np.arange(len(counts), dtype=np.int32)),
+                 pa.array(counts.astype(np.int64))], ["g", "k", "correct"])
 
     scored_rows = table.where(F.col(GROUP).isin(list(stacked)))
-    sums = scored_rows.mapInPandas(score, _COUNT).groupBy("g", "k").agg(F.sum("correct").alias("c"))
+    sums = scored_rows.mapInArrow(score, "g long, k int, correct long").groupBy("g", "k").agg(F.sum("correct").alias("c"))
     out = {g: np.zeros(len(ms), dtype=np.int64) for g, ms in models.items()}
     for row in sums.collect():
         out[row["g"]][row["k"]] = row["c"]
@@ -204,38 +153,17 @@ def predict_by_group(df: DataFrame, features: Sequence[str], group_col: str,
                      out: str = "prediction", score_col: str | None = None) -> DataFrame:
     """Apply each group's model to its rows; rows of groups without a model are dropped.
 
-    With ``score_col``, the linear score ``w.x + b`` is returned as well.
+    The coefficients, one row per group, are joined to the rows.  With
+    ``score_col``, the linear score ``w.x + b`` is returned as well.
     """
-    p = len(features)
-    if p <= JVM_MAX_FEATURES or score_col:
-        columns = [F.col(c).cast("double") for c in features]
-        score = None
-        for g, m in models.items():
-            cond = F.col(group_col) == g
-            expr = _score_expr(m, columns)
-            score = F.when(cond, expr) if score is None else score.when(cond, expr)
-        tested = df.where(F.col(group_col).isin(list(models)))
-        extra = [score.alias(score_col)] if score_col else []
-        return tested.select(*keep, (score > 0).cast("int").alias(out), *extra)
-    coef = {g: dense_weights([m], p) for g, m in models.items()}
-    schema = StructType([*[df.schema[c] for c in keep], StructField(out, IntegerType())])
-    cols = list(keep)
-
-    def apply(batches):
-        for pdf in batches:
-            pdf = pdf[pdf[group_col].isin(list(coef))]
-            if len(pdf) == 0:
-                continue
-            x = pdf[list(features)].to_numpy(dtype=float)
-            pred = np.zeros(len(pdf), dtype=np.int32)
-            groups = pdf[group_col].to_numpy()
-            for g in np.unique(groups):
-                sel = groups == g
-                w, b = coef[int(g)]
-                pred[sel] = ((x[sel] @ w[:, 0] + b[0]) > 0).astype(np.int32)
-            res = pdf[cols].copy()
-            res[out] = pred
-            yield res
-
-    tested = df.where(F.col(group_col).isin(list(coef)))
-    return tested.select(*dict.fromkeys([*keep, group_col, *features])).mapInPandas(apply, schema)
+    coefficients = []
+    for g, model in models.items():
+        w, b = dense_weights([model], len(features))
+        coefficients.append((g, w[:, 0].tolist(), float(b[0])))
+    table = df.sparkSession.createDataFrame(coefficients, "_of long, _w array<double>, _b double")
+    score = F.col("_b")
+    for i, c in enumerate(features):
+        score = score + F.col("_w")[i] * F.col(c).cast("double")
+    extra = [F.col("_score").alias(score_col)] if score_col else []
+    return df.join(F.broadcast(table), df[group_col] == table["_of"]).withColumn("_score", score) \
+        .select(*keep, (F.col("_score") > 0).cast("int").alias(out), *extra)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +74,29 @@ def forward_select(rows: DataFrame, candidates: Sequence[str], label: str, segme
     return steps
 
 
+def seasons_to_test(seasons: Sequence, start: int = 2, step: int = 1) -> list:
+    """Every ``step``-th of the ascending seasons from index ``start`` on; an error if there is none."""
+    tested = list(seasons[start::step])
+    if not tested:
+        raise ValueError(f"no season to test: {len(seasons)} seasons, start={start}")
+    return tested
+
+
+def walk_forward_models(rows: DataFrame, fit: Callable[[DataFrame], Model], season: str, tested: Sequence,
+                        concurrent: int = 4) -> DataFrame:
+    """Rows of each tested season, transformed by a model fitted on all earlier seasons.
+
+    ``fit`` is the ``fit`` method of any ``pyspark.ml`` estimator, or a function like it.
+    ``rows`` is read once per fold, so it should be a written table.  A fit is many
+    small jobs; a few folds are fitted side by side to keep the cluster busy.
+    """
+    def fold(at):
+        return fit(rows.where(F.col(season) < at)).transform(rows.where(F.col(season) == at))
+
+    with ThreadPoolExecutor(max_workers=concurrent) as pool:
+        return reduce(DataFrame.unionByName, pool.map(fold, tested))
+
+
 def walk_forward(rows: DataFrame, features: Sequence[str], label: str, season: str,
                  keep: Sequence[str], start: int = 2, step: int = 1,
                  alpha: float = 1.0, score_col: str | None = None) -> DataFrame:
@@ -85,13 +111,11 @@ def walk_forward(rows: DataFrame, features: Sequence[str], label: str, season: s
     table = model_table(rows, features, label, F.col(season))
     moments = moments_by_group(table, p)
     seasons = sorted(moments)
-    tested = list(range(start, len(seasons), step))
-    if not tested:
-        raise ValueError(f"no season to test: {len(seasons)} seasons, start={start}")
+    tested = seasons_to_test(seasons, start, step)
     models = {}
     cum = Moments.zero(p)
-    for i, s in enumerate(seasons):
-        if i in tested:
+    for s in seasons:
+        if s in tested:
             models[s] = fit_ridge(cum, list(range(p)), alpha)
         cum = cum + moments[s]
     return predict_by_group(rows, features, season, models, keep, score_col=score_col)

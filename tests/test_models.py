@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxline.plans import forest
 from boxline.plans.linear import fit_ridge, model_table, moments_by_group
-from boxline.plans.selection import forward_select, segment_of, walk_forward
+from boxline.plans.selection import forward_select, segment_of, seasons_to_test, walk_forward, walk_forward_models
 
 
 def ridge_numpy(x, y, alpha=1.0):
@@ -228,23 +228,36 @@ def test_align_next_option(spark, tiny):
     assert default > 0 and aligned > 0
 
 
-@pytest.fixture()
-def numpy_path(monkeypatch):
-    """Force the Arrow/NumPy path used for wide feature tables."""
-    from boxline.plans import linear
-    monkeypatch.setattr(linear, "JVM_MAX_FEATURES", 0)
+def test_walk_forward_with_an_estimator_matches_ridge(spark):
+    """MLlib's linear regression, with the penalty rescaled to its loss, predicts like the ridge fits."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
 
+    df, _ = _frame(spark, n=400, p=3, seed=8, groups=4)
+    df = df.withColumn("y", F.when(F.col("target") == 1, 1.0).otherwise(-1.0)).persist()
 
-def test_numpy_path_ridge(spark, numpy_path):
-    test_ridge_from_moments_matches_closed_form(spark)
+    def fit(train):
+        return Pipeline(stages=[VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="x"), LinearRegression(
+            featuresCol="x", labelCol="y", regParam=1.0 / train.count(), standardization=False, solver="normal")]).fit(train)
 
+    seasons = seasons_to_test([0, 1, 2, 3])
+    got = walk_forward_models(df, fit, "g", seasons).select("pos", F.col("prediction").alias("score")).toPandas()
+    want = walk_forward(df, ["f0", "f1", "f2"], "target", "g", keep=["pos"], score_col="score").toPandas()
+    both = got.merge(want, on="pos")
+    assert seasons == [2, 3] and len(both) == len(got) == len(want) == 200
+    # MLlib scales the penalty by the label's deviation, which is near 1 here.
+    assert np.allclose(both.score_x, both.score_y, atol=1e-3)
 
-def test_numpy_path_selection(spark, numpy_path):
-    test_forward_selection_matches_brute_force(spark)
 
+def test_winner_ranks(spark):
+    from boxline.jobs.models import rank_winners
 
-def test_numpy_path_walk_forward(spark, numpy_path):
-    test_walk_forward_matches_numpy(spark)
+    rows = [("L", "2001-02", 3, "C", 0, 0.9), ("L", "2001-02", 1, "A", 1, 0.5), ("L", "2001-02", 2, "B", 0, 0.5),
+            ("L", "2002-03", 2, "B", 1, 0.7), ("L", "2002-03", 1, "A", 0, 0.7), ("M", "2002-03", 5, "E", 0, 0.1)]
+    scored = spark.createDataFrame(rows, "LEAGUE_ID string, SEASON string, PLAYER_ID long, PLAYER_NAME string, MVP int, score double")
+    assert sorted(map(tuple, rank_winners(scored).collect())) == [
+        ("L", "2001-02", 3, 2, "C", False), ("L", "2002-03", 2, 2, "A", False), ("M", "2002-03", 1, None, "E", False)]
 
 
 def test_calibration_buckets_cover_the_backtest(spark, tiny):
