@@ -9,6 +9,7 @@ tokens look like, and those above its threshold are reported as well.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,17 +39,19 @@ def find_candidates(text: str) -> list[tuple[int, int, int, int, int]]:
 
     Pattern matches are leftmost and don't overlap others of their kind.  Places count code points.
     """
-    found = []
+    assigned = []
     if ":" in text or "=" in text:
-        found += [(0, *m.span(), *m.span(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    others = []
+        assigned = [(0, *m.span(), *m.span(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    found, others, starts = [], [], [a[1] for a in assigned]
     for token in _TOKEN.finditer(text):
         inside = [(kind, *m.span(), *m.span()) for kind, pattern in ((1, _ACCESS), (2, _HEX))
                   for m in pattern.finditer(text, *token.span())]
         found += inside
         if not inside and _MIXED.match(token.group()):
-            others.append((3, *token.span(), *token.span()))
-    return found + [o for o in others if not any(o[1] < f[2] and f[1] < o[2] for f in found if f[0] == 0)]
+            before = bisect_left(starts, token.end())  # assignments that start before the token ends
+            if not before or assigned[before - 1][2] <= token.start():
+                others.append((3, *token.span(), *token.span()))
+    return assigned + found + others
 
 
 def candidates(text):
