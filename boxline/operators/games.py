@@ -48,13 +48,17 @@ def row_versions(raw: DataFrame) -> DataFrame:
     """Team game rows that arrived in two or more distinct versions.
 
     Rows equal in (game_id, team, loaded_at) are copies, so a version is a
-    distinct loaded_at.  The first and last versions are picked by
-    ``min_by``/``max_by`` inside one partially-aggregated group-by, and the
+    distinct loaded_at.  A first pass over those three columns finds the few
+    keys with several versions; only their whole rows are then gathered.  The
     changed columns are compared null-safely (NaN equals NaN in Spark).
     """
     cols = [c for c in raw.columns if c not in ("game_id", "team", "loaded_at")]
     row = F.struct(*[F.col(c) for c in cols])
-    agg = raw.groupBy(*GAME_KEY).agg(
+    several = raw.groupBy(F.col("game_id").alias("_game"), F.col("team").alias("_team")).agg(
+        F.min("loaded_at").alias("_from"), F.max("loaded_at").alias("_to")).where("_from < _to")
+    reissued = raw.join(several, F.col("game_id").eqNullSafe(F.col("_game")) & F.col("team").eqNullSafe(F.col("_team")),
+                        "left_semi")
+    agg = reissued.groupBy(*GAME_KEY).agg(
         F.count_distinct("loaded_at").alias("n_versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),

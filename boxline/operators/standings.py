@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-
 def standings(clean: DataFrame) -> DataFrame:
     """Games, wins, losses, win rate and scoring per (league, season, team)."""
     g = clean.groupBy("league", "season", "team").agg(
@@ -55,15 +53,23 @@ def head_to_head(clean: DataFrame) -> DataFrame:
 def strength_of_schedule(clean: DataFrame) -> DataFrame:
     """Mean season win rate of the opponents faced, once per game.
 
-    The per-team-season record is a small aggregate; joining it back on
-    (opponent, season) lets adaptive execution broadcast it when it fits.
+    Games first collapse to one row per pair of teams and season.  Each pair goes to its
+    team, whose record it is part of, and to its opponent, whose record it asks for; a
+    window over the few pairs of a team and season answers, so the log is read once.
     """
-    record = clean.groupBy("team", "season").agg(
-        (F.count_if(F.col("won")) / F.count(F.lit(1))).alias("opp_record")) \
-        .withColumnRenamed("team", "team_opp")
-    joined = clean.select("team", "season", "team_opp").join(record, ["team_opp", "season"], "left")
-    return joined.groupBy("team", "season").agg(
-        F.count(F.lit(1)).alias("games"), F.avg("opp_record").alias("sos"))
+    pairs = clean.groupBy("season", "team", "team_opp").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("won")).alias("wins"))
+    none = F.lit(None).cast("long")
+    roles = F.array(
+        F.struct(F.col("team").alias("of"), F.lit(False).alias("asks"), "team", "games", "wins"),
+        F.struct(F.col("team_opp").alias("of"), F.lit(True).alias("asks"), "team", "games", none.alias("wins")))
+    tagged = pairs.select("season", F.inline(roles))
+    own = F.when(~F.col("asks") & F.col("of").isNotNull(), F.col("games"))
+    season = Window.partitionBy("of", "season")
+    asked = tagged.withColumn("record", F.sum("wins").over(season) / F.sum(own).over(season)).where("asks")
+    known = F.when(F.col("record").isNotNull(), F.col("games"))
+    return asked.groupBy("team", "season").agg(
+        F.sum("games").alias("games"), F.try_divide(F.sum(F.col("games") * F.col("record")), F.sum(known)).alias("sos"))
 
 
 def league_season_summary(clean: DataFrame) -> DataFrame:

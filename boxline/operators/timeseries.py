@@ -131,18 +131,17 @@ def season_to_date(clean: DataFrame) -> DataFrame:
 def rest_days(clean: DataFrame) -> DataFrame:
     """Days of rest before each game, back-to-back flag and the opponent's rest.
 
-    The opponent's value comes from its own row of the same game through an
-    equi-join on (game_id, team).
+    The opponent's value comes from its own row of the same game, found among
+    the game's few rows, so the log is read once.
     """
     rest = (F.datediff("date", F.lag("date").over(team_season_order())) - 1).cast("int")
     own = clean.select("game_id", "team", "team_opp", "date", rest.alias("rest_days"))
-    opp = own.select(F.col("game_id").alias("_g"), F.col("team").alias("_t"),
-                     F.col("rest_days").alias("opp_rest_days"))
-    joined = own.join(opp, (own["game_id"] == opp["_g"]) & (own["team_opp"] == opp["_t"]), "left")
-    return joined.select(
+    sides = F.collect_list(F.struct("team", "rest_days")).over(Window.partitionBy("game_id"))
+    opponent = F.get(F.filter("_sides", lambda s: s.team == F.col("team_opp")), F.lit(0))
+    return own.withColumn("_sides", sides).select(
         "game_id", "team", "date", "rest_days",
         F.when(F.col("rest_days").isNotNull(), F.col("rest_days") == 0).alias("back_to_back"),
-        "opp_rest_days")
+        F.when(F.col("game_id").isNotNull(), opponent.rest_days).alias("opp_rest_days"))
 
 
 def streaks(clean: DataFrame) -> DataFrame:
@@ -187,6 +186,17 @@ def with_positions(df: DataFrame, order: Sequence[str] = ("date", "team")) -> tu
     return positioned.drop("_pid", "_mid", "_offset"), tagged.count()
 
 
+def with_ranks(df: DataFrame, group: str, order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add each row's 1-based place within its ``group`` by ``order`` (unique there, nulls first).
+
+    Places are differences of global positions, so no task sorts a whole group.
+    """
+    positioned, _ = with_positions(df, [group, *order])
+    first = positioned.groupBy(F.col(group).alias("_group")).agg(F.min("position").alias("_first"))
+    return positioned.join(first, F.col(group).eqNullSafe(F.col("_group"))).withColumn(
+        name, (F.col("position") - F.col("_first") + 1).cast("int")).drop("_group", "_first", "position")
+
+
 def fold_columns(n: int, n_splits: int = 3):
     """Expressions for expanding time-series folds over ``position``.
 
