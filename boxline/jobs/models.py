@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Callable
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ..functions.seasons import seasons_between
 from ..operators import games as G
 from ..operators import players as P
 from ..operators import timeseries as T
 from ..plans import forest
-from ..plans.selection import forward_select, segment_of, walk_forward, walk_forward_models
+from ..plans.selection import forward_select, seasons_to_test, segment_of, walk_forward, walk_forward_models
 from ..session import workspace_dir
 from ..sources.store import dataset_tag, input_fingerprint, load_or_build, materialize
 from ..sources.tables import read_table
@@ -69,9 +74,16 @@ def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:
                        "target")
 
 
+def _stored_matchups(spark, data_dir):
+    """The matchup table, written once: every fit and prediction reads it."""
+    return materialize(spark, matchup_table(spark, data_dir), workspace_dir(spark, "tables", "matchups"))
+
+
 def _matchup_backtest(spark, data_dir, score_col=None):
-    # Read by the fit and by the predictions.
-    rows = materialize(spark, matchup_table(spark, data_dir), workspace_dir(spark, "tables", "matchups"))
+    return _ridge_predictions(_stored_matchups(spark, data_dir), score_col)
+
+
+def _ridge_predictions(rows, score_col=None):
     return walk_forward(rows, MATCHUP_FEATURES, "target", "season",
                         keep=["team", "date", "season", "target", "home_next"], alpha=RIDGE_ALPHA,
                         score_col=score_col)
@@ -117,6 +129,40 @@ def backtest_accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame
                     (F.col("n_correct") / F.col("n_rows")).alias("accuracy"), "home_accuracy")
 
 
+def matchup_estimators() -> dict[str, Estimator]:
+    """Tree models compared with the ridge classifier: each gives a 0/1 outcome's expected value as ``score``."""
+    common = dict(featuresCol="_features", labelCol="target", predictionCol="score", seed=42)
+    return {"forest": RandomForestRegressor(numTrees=100, maxDepth=5, **common),
+            "boosted": GBTRegressor(maxIter=20, maxDepth=3, **common)}
+
+
+def compare_models(rows: DataFrame, models: dict[str, Estimator]) -> DataFrame:
+    """Accuracy of several models in one walk-forward backtest, per tested season and pooled (season null).
+
+    ``rows`` are stored matchup rows.  Each season from the third on is predicted by models
+    of all earlier seasons: those given, the ridge classifier (``ridge``), and always picking
+    the home team (``home``).  A model fitted on one class only predicts that class.
+    """
+    ridge = _ridge_predictions(rows)
+    tested = seasons_to_test(sorted(r.season for r in rows.select("season").distinct().collect()))
+    judged = lambda name, df, guess: df.select(F.lit(name).alias("model"), "season", (guess == F.col("target")).alias("right"))
+    results = judged("ridge", ridge, F.col("prediction")).unionByName(judged("home", ridge, F.col("home_next")))
+    assembler = VectorAssembler(inputCols=MATCHUP_FEATURES, outputCol="_features", handleInvalid="keep")
+    for name, model in models.items():
+        scored = walk_forward_models(rows, Pipeline(stages=[assembler, model]).fit, "season", tested)
+        results = results.unionByName(judged(name, scored, (F.col("score") > 0.5).cast("int")))
+    counts = results.groupBy("model", "season").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("right").alias("n_correct"))
+    # The pooled rows add up the counts of a few seasons, so every model is applied once.
+    total = counts.rollup("model", "season").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_correct").alias("n_correct"))
+    return total.where(F.col("model").isNotNull()).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+
+
+def compare_game_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge, random forest, boosted trees and the home pick, compared on next-game outcomes."""
+    return compare_models(_stored_matchups(spark, data_dir), matchup_estimators())
+
+
 def _game_model_rows(spark, data_dir, fit_before=None):
     """Labelled clean rows with the complete numeric statistics scaled to [0, 1].
 
@@ -243,13 +289,29 @@ def fit_award_model_for_years(spark: SparkSession, data_dir: str, start_year: in
 
     Raises ``ValueError`` for a reversed range or when the range holds no winner.
     """
-    from ..functions.seasons import seasons_between
-
     wanted = spark.range(1).select(seasons_between(start_year, end_year).alias("SEASON"))
     train = training_rows(spark, data_dir).join(F.broadcast(wanted), "SEASON", "left_semi")
     return fit_award_model(train)
 
 
+def award_forecast_for_years(spark: SparkSession, data_dir: str, start_year: int = 2022, end_year: int = 2022,
+                             forecast_year: int = 2023) -> DataFrame:
+    """Another season's award forecast by a model of chosen seasons, with the true winner marked.
+
+    Years are those in which seasons end.  Every candidate of every league is ranked by
+    share of the league's total score.
+    """
+    model = fit_award_model_for_years(spark, data_dir, start_year, end_year)
+    season = spark.range(1).select(seasons_between(forecast_year, forecast_year)).first()[0]
+    scored = forest.score(model, award_candidate_rows(spark, data_dir).where(F.col("SEASON") == season))
+    shares = P.share_of_total(scored, ["LEAGUE_ID"], "score").withColumn("_down", F.coalesce(-F.col("PROB"), F.lit(1.0)))
+    ranked = T.with_ranks(shares, "LEAGUE_ID", ["_down", "PLAYER_ID"], "RANK")
+    winners = P.decided_winners(read_table(spark, data_dir, "award_winners"))
+    return ranked.join(winners, ["LEAGUE_ID", "SEASON"], "left").select(
+        "LEAGUE_ID", "SEASON", "RANK", "PLAYER_ID", "PLAYER_NAME", "TEAM_ABBREVIATION", "PROB",
+        F.coalesce(P.name_matches("PLAYER_NAME", "WINNER").cast("int"), F.lit(0)).alias("MVP"))
+
+
 def _scored_season(spark, data_dir, season):
     model = award_model(spark, data_dir)
     cands = award_candidate_rows(spark, data_dir).where(F.col("SEASON") == season)
@@ -309,6 +371,44 @@ def backtest_scores(train: DataFrame) -> DataFrame:
                        workspace_dir(train.sparkSession, "tables", "award_backtest"))
 
 
+def award_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How decided each award race was: shares of the winner and the runner-up, by models of earlier seasons."""
+    train = materialize(spark, training_rows(spark, data_dir), workspace_dir(spark, "tables", "award_training"))
+    return race_shares(share_history_scores(train, fit_award_model))
+
+
+def share_history_scores(train: DataFrame, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
+    """Labelled candidates from the third season on, scored by a model of the earlier ones.
+
+    Where those have no winner to learn from, every score is 0.
+    """
+    won = {r.SEASON: r.n for r in train.groupBy("SEASON").agg(F.count_if(F.col("MVP") == 1).alias("n")).collect()}
+    tested = seasons_to_test(sorted(won))
+    first = min((s for s, n in won.items() if n), default=None)
+    learned = [s for s in tested if first is not None and s > first]
+    columns = [*AWARD_KEY, "PLAYER_NAME", "MVP", "score"]
+    scored = train.where(F.col("SEASON").isin([s for s in tested if s not in learned])).withColumn("score", F.lit(0.0)).select(*columns)
+    if learned:
+        scored = scored.unionByName(walk_forward_models(train, fit, "SEASON", learned).select(*columns))
+    return materialize(train.sparkSession, scored, workspace_dir(train.sparkSession, "tables", "award_shares"))
+
+
+def race_shares(scored: DataFrame) -> DataFrame:
+    """Per league-season: the winner (of several, the smallest id), the best other candidate, and their shares."""
+    who = F.struct("PLAYER_ID", "PLAYER_NAME", "score")
+    won, lost = F.col("MVP") == 1, F.col("MVP") == 0
+    races = scored.groupBy("LEAGUE_ID", "SEASON").agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.sum("score").alias("total"),
+        F.min_by(who, F.when(won, F.col("PLAYER_ID"))).alias("w"),
+        F.min_by(who, F.when(lost, F.struct(-F.col("score"), "PLAYER_ID"))).alias("r"))
+    share = lambda c: F.when(F.col("total") != 0, F.col(f"{c}.score") * 100.0 / F.col("total"))
+    return races.select(
+        "LEAGUE_ID", "SEASON", "n_candidates", F.col("w.PLAYER_ID").alias("winner_id"), F.col("w.PLAYER_NAME").alias("winner"),
+        share("w").alias("winner_share"), F.col("r.PLAYER_ID").alias("runner_up_id"),
+        F.col("r.PLAYER_NAME").alias("runner_up"), share("r").alias("runner_up_share")) \
+        .withColumn("margin", F.col("winner_share") - F.col("runner_up_share"))
+
+
 def rank_winners(scored: DataFrame) -> DataFrame:
     """Per league-season, the winner's rank by score (ties by PLAYER_ID) and the top pick.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.selectors import select_inner_html
 from ..operators import pages as W
@@ -20,6 +20,9 @@ STORE_ENTRY = StructType([
     StructField("url", StringType()), StructField("page_id", LongType()),
     StructField("n_bytes", LongType())])
 STORED_PAGE = StructType([*STORE_ENTRY.fields, StructField("html", StringType())])
+ARCHIVED_PAGE = StructType([
+    StructField("url", StringType()), StructField("kind", StringType()), StructField("page_id", LongType()),
+    StructField("fetched_at", TimestampType()), StructField("n_bytes", LongType()), StructField("html", StringType())])
 
 
 def _pages(spark, data_dir):
@@ -116,6 +119,23 @@ def ingest_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_pages(spark, _pages(spark, data_dir), read_table(spark, data_dir, "page_store"), path)
 
 
+def archive_pages(spark: SparkSession, pages: DataFrame, store_path: str) -> DataFrame:
+    """Append pages whose URL the table at ``store_path`` lacks; returns all it holds, with HTML.
+
+    The key is the whole URL, so pages that share a file name are all kept, and a page
+    that is fetched again never replaces the stored one.
+    """
+    stored = read_or_empty(spark, store_path, ARCHIVED_PAGE)
+    new = W.first_landed_by_url(pages).join(stored.select("url"), "url", "left_anti")
+    W.with_html(new, pages, ["url"]).select(*ARCHIVED_PAGE.fieldNames()).write.mode("append").parquet(store_path)
+    return spark.read.schema(ARCHIVED_PAGE).parquet(store_path)
+
+
+def archive_pages_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full HTML of every landed schedule and box score page, stored once per URL."""
+    return archive_pages(spark, _pages(spark, data_dir), workspace_dir(spark, "page_archive", dataset_tag(data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what some of the jobs above return.
 
@@ -136,3 +156,10 @@ SELECT page_id, url,
             THEN regexp_extract(html, '(?is)<title(?:\\s[^>]*)?>(.*?)</title>', 1) END AS title
 FROM fetched_pages WHERE {LANDED_CONDITION}
 """
+
+ARCHIVE_PAGES_BY_URL_SQL = f"""
+SELECT url, CASE kind WHEN 'schedule' THEN 'standings' ELSE 'scores' END AS kind, page_id, fetched_at,
+       CAST(strlen(html) AS BIGINT) AS n_bytes, html
+FROM fetched_pages WHERE {LANDED_CONDITION} AND kind IN ('schedule', 'boxscore')
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, page_id) = 1
+"""

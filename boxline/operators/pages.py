@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,20 @@ def link_counts(links: DataFrame) -> DataFrame:
         .select("url", "key", "n_pages")
 
 
+def store_kind():
+    """The store's kind of a page, null for pages that are not stored."""
+    return F.create_map(*[F.lit(x) for kv in STORE_KIND.items() for x in kv])[F.col("kind")]
+
+
+def first_landed_by_url(pages: DataFrame) -> DataFrame:
+    """Earliest landed copy (then the smallest page id) of every schedule and box score URL, without HTML."""
+    rows = landed_pages(pages).select("url", store_kind().alias("kind"), "page_id", "fetched_at",
+                                      F.octet_length("html").cast("long").alias("n_bytes")).where(F.col("kind").isNotNull())
+    first = rows.groupBy("url").agg(F.min_by(
+        F.struct("kind", "page_id", "fetched_at", "n_bytes"), F.struct("fetched_at", "page_id")).alias("b"))
+    return first.select("url", "b.*")
+
+
 def store_candidates(pages: DataFrame) -> DataFrame:
     """Landed schedule and box score pages as page-store entries, one per (kind, file_name).
 
@@ -90,9 +104,8 @@ def store_candidates(pages: DataFrame) -> DataFrame:
     fetch, then the smallest page id.  Only the byte length of the HTML
     travels through the shuffle.
     """
-    mapping = F.create_map(*[F.lit(x) for kv in STORE_KIND.items() for x in kv])
     rows = landed_pages(pages).select(
-        mapping[F.col("kind")].alias("kind"), last_segment(F.col("url")).alias("file_name"),
+        store_kind().alias("kind"), last_segment(F.col("url")).alias("file_name"),
         "url", "page_id", "fetched_at", F.octet_length("html").cast("long").alias("n_bytes")) \
         .where(F.col("kind").isNotNull())
     best = rows.groupBy("kind", "file_name").agg(F.min_by(
@@ -107,10 +120,10 @@ def new_store_entries(pages: DataFrame, stored: DataFrame) -> DataFrame:
         stored.select("kind", "file_name"), ["kind", "file_name"], "left_anti")
 
 
-def with_html(entries: DataFrame, pages: DataFrame) -> DataFrame:
-    """Store entries with the HTML of the page that was chosen for each."""
+def with_html(entries: DataFrame, pages: DataFrame, key: Sequence[str] = ("kind", "file_name")) -> DataFrame:
+    """Store entries, one per ``key``, with the HTML of the page that was chosen for each."""
     html = landed_pages(pages).select("page_id", "url", "html", F.octet_length("html").cast("long").alias("n_bytes"))
-    return entries.join(html, ["page_id", "url", "n_bytes"]).dropDuplicates(["kind", "file_name"])
+    return entries.join(html, ["page_id", "url", "n_bytes"]).dropDuplicates(list(key))
 
 
 def failure_report(pages: DataFrame) -> DataFrame:
