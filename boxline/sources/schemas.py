@@ -64,6 +64,11 @@ FETCHED_PAGES = _struct(
     ("fetched_at", TimestampType()), ("status", IntegerType()), ("html", StringType()),
 )
 
+BOX_SCORE_PAGES = _struct(
+    ("page_id", LongType()), ("url", StringType()), ("fetched_at", TimestampType()),
+    ("status", IntegerType()), ("html", StringType()),
+)
+
 PAGE_STORE = _struct(("kind", StringType()), ("file_name", StringType()),
                      ("n_bytes", LongType()), ("stored_at", TimestampType()))
 
@@ -84,4 +89,5 @@ SCHEMAS = {
     "roster_feed": ROSTER_FEED,
     "fetched_pages": FETCHED_PAGES,
     "page_store": PAGE_STORE,
+    "box_score_pages": BOX_SCORE_PAGES,
 }

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from boxline.jobs import models
 from boxline.plans import forest
 from boxline.plans.linear import fit_ridge, model_table, moments_by_group
 from boxline.plans.selection import forward_select, segment_of, seasons_to_test, walk_forward, walk_forward_models
@@ -270,3 +271,34 @@ def test_calibration_buckets_cover_the_backtest(spark, tiny):
         p = preds[preds.season == season]
         assert abs((g.observed_win_rate * g.n_rows).sum() / g.n_rows.sum() - p.actual.mean()) < 1e-9
     assert ((cal.mean_score >= cal.bucket_low - 1e-9) & (cal.mean_score < cal.bucket_high + 1e-9)).all()
+
+
+def test_race_shares_of_winner_and_runner_up(spark):
+    rows = [("L", "2020-21", 3, "C", 0, 0.2), ("L", "2020-21", 2, "B", 0, 0.2), ("L", "2020-21", 5, "W", 1, 0.5),
+            ("L", "2020-21", 4, "W", 1, 0.1), ("M", "2020-21", 9, "X", 0, 0.0)]
+    scored = spark.createDataFrame(rows, "LEAGUE_ID string, SEASON string, PLAYER_ID long, PLAYER_NAME string, MVP int, score double")
+    first, second = models.race_shares(scored).orderBy("LEAGUE_ID").collect()
+    assert (first.n_candidates, first.winner_id, first.runner_up_id) == (4, 4, 2)
+    assert (round(first.winner_share, 6), round(first.runner_up_share, 6), round(first.margin, 6)) == (10.0, 20.0, -10.0)
+    assert tuple(second)[2:] == (1, None, None, None, 9, "X", None, None)
+
+
+def test_compared_models_share_rows_and_agree_with_the_ridge_backtest(spark, tiny):
+    got = models.compare_game_models(spark, tiny).toPandas()
+    expected = models.backtest_accuracy_by_season(spark, tiny).toPandas().set_index("season")
+    by_model = {m: g.set_index("season") for m, g in got.groupby("model")}
+    assert set(by_model) == {"ridge", "home", "forest", "boosted"}
+    for name, rows in by_model.items():
+        assert rows.n_rows.sort_index().tolist() == expected.n_rows.sort_index().tolist(), name
+    for name, column in (("ridge", "accuracy"), ("home", "home_accuracy")):
+        assert np.allclose(by_model[name].accuracy.sort_index(), expected[column].sort_index())
+
+
+def test_award_forecast_ranks_every_candidate(spark, tiny):
+    got = models.award_forecast_for_years(spark, tiny, 2008, 2016, 2015).toPandas()
+    for _, league in got.groupby("LEAGUE_ID"):
+        league = league.sort_values("RANK")
+        assert league.RANK.tolist() == list(range(1, len(league) + 1))
+        assert (league.PROB.diff().dropna() <= 0).all()
+    with pytest.raises(ValueError):
+        models.award_forecast_for_years(spark, tiny, 2016, 2015, 2015)

@@ -1,5 +1,6 @@
 """Link extraction, frontier and page-store ingest (HTML below is made up for the tests)."""
 
+import datetime
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -118,3 +119,16 @@ def test_selector_inner_html():
     assert first_inner_html(html, "#content .filter") == '<a href=1>A</a><p>open'
     assert first_inner_html(html, "#all_schedule") == "<table></table>"
     assert first_inner_html(html, "#missing") is None
+
+
+def test_archive_keeps_pages_by_whole_url_and_never_replaces_them(spark, scratch):
+    day = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    later = day + datetime.timedelta(days=1)
+    rows = [(1, "/x/a.html", "boxscore", later, 200, "<p>late</p>"), (2, "/x/a.html", "boxscore", day, 200, "<p>é</p>\r\n "),
+            (3, "/y/a.html", "schedule", day, 200, "other"), (4, "/y/a.html?x=1", "schedule", day, 404, "gone"),
+            (5, "/z", "season_index", day, 200, "index")]  # made-up pages
+    pages = spark.createDataFrame(rows, "page_id long, url string, kind string, fetched_at timestamp, status int, html string")
+    expected = [("/x/a.html", "scores", 2, 11, "<p>é</p>\r\n "), ("/y/a.html", "standings", 3, 5, "other")]
+    for batch in (pages, pages, pages.withColumn("html", F.lit("new"))):
+        got = jobs.archive_pages(spark, batch, f"{scratch}/archive").orderBy("url").collect()
+        assert [(r.url, r.kind, r.page_id, r.n_bytes, r.html) for r in got] == expected
