@@ -9,6 +9,7 @@ a linear hinge-loss model is fitted to the scaled vectors by dual coordinate des
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -45,23 +46,20 @@ _shapes = _Shapes()
 
 def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text: (text number, feature), ordered by text."""
-    between = b" \x01 "  # no text has it as a word
-    joined = between.join([*texts, b""])
-    shapes = joined.translate(_SHAPE).split()
-    words = np.fromiter(map(crc32, joined.translate(LOWER_CASE).split()), np.uint64, len(shapes))
-    shape = np.fromiter(map(_shapes.__getitem__, shapes), np.uint64, len(shapes))
-    ends = words == crc32(b"\x01")
-    text = ends.cumsum() - ends
-    shape[1:][words[1:] == words[:-1]] = 1  # the same word again
+    split = [t.translate(LOWER_CASE).split() for t in texts]
+    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, split), np.int64, len(texts)))
+    words = np.fromiter(map(crc32, chain.from_iterable(split)), np.uint64, len(text))
+    shape = np.fromiter(map(_shapes.__getitem__, b" ".join(texts).translate(_SHAPE).split()), np.uint64, len(text))
+    shape[1:][(words[1:] == words[:-1]) & (text[1:] == text[:-1])] = 1  # the same word again
     mix = np.uint64(0x9E3779B97F4A7C15)
     found, code = [(text, words * mix)], np.zeros(len(shape), np.uint64)
     for n in range(3):
         code = (code[:len(shape) - n] if n == 0 else code[:-1]) * mix + shape[n:] + np.uint64(n + 1)
         found.append((text[:len(code)], code * mix))
     keys = []
-    for n, (at, code) in enumerate(found):
-        inside = ~ends[:len(code)] & (at == text[len(text) - len(code):]) & ~ends[len(text) - len(code):]
-        keys.append((at[inside].astype(np.int64) << BITS) | (code[inside] >> np.uint64(64 - BITS)).astype(np.int64))
+    for at, code in found:
+        inside = at == text[len(text) - len(code):]
+        keys.append((at[inside] << BITS) | (code[inside] >> np.uint64(64 - BITS)).astype(np.int64))
     keys = np.unique(np.concatenate(keys))
     return keys >> BITS, keys & ((1 << BITS) - 1)
 

@@ -59,3 +59,13 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     number, feature = quality.text_features(texts)
     for n, text in enumerate(texts):
         assert sorted(feature[number == n]) == sorted(quality.text_features([text])[1])
+
+
+def test_control_characters_do_not_split_a_text():
+    texts = [b"one two", b"a \x01 b", b"three four"]  # the control character is made up for the test
+    number, feature = quality.text_features(texts)
+    assert set(number) == {0, 1, 2}
+    for n, text in enumerate(texts):
+        assert sorted(feature[number == n]) == sorted(quality.text_features([text])[1])
+    model = quality.train(texts * 4, np.array([1.0, 0.0, 1.0] * 4))
+    assert np.allclose(model.scores(texts), [model.scores([t])[0] for t in texts])
