@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_per_class: int, text: str = "text",
                     key: str = "doc_id") -> tuple[list[bytes], np.ndarray]:
-    """At most ``most_per_class`` documents labelled 0 and as many labelled 1: (texts, labels).
+    """At most ``most_per_class`` distinct texts labelled 0 and as many labelled 1: (texts, labels).
 
     Chosen by a hash of the text, so equal input gives the same sample; texts are whole.
+    Copies of a text count once for each label, so that none fills the sample.
     Rows without a label, and labels without a document, take no part.
     """
     known = labels.select(F.col(key).alias("labelled"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
@@ -20,10 +21,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_per_cla
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     # The choice is made on ids and hashes; only the chosen texts are gathered.
     joined = texts.select("id", "text_hash").join(known, F.col("id") == F.col("labelled")).select("id", "text_hash", "label")
-    chosen = [joined.where(F.col("label") == value).distinct().orderBy("text_hash", "id").limit(most_per_class)
-              for value in (0, 1)]
-    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), ["id", "text_hash"]).collect()
-    rows = sorted({(r.label, r.text_hash, r.id, r.text) for r in rows})
+    chosen = [joined.where(F.col("label") == value).groupBy("text_hash", "label").agg(F.min("id").alias("id"))
+              .orderBy("text_hash").limit(most_per_class) for value in (0, 1)]
+    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), ["id", "text_hash"]) \
+        .select("label", "text_hash", "id", "text").distinct().collect()
+    rows = sorted(map(tuple, rows))
     rows = [(content, value) for value, _, _, content in rows]
     order = np.random.default_rng(0).permutation(len(rows))
     return [rows[i][0].encode() for i in order], np.array([rows[i][1] for i in order], np.float64)

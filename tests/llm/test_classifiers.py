@@ -69,3 +69,14 @@ def test_control_characters_do_not_split_a_text():
         assert sorted(feature[number == n]) == sorted(quality.text_features([text])[1])
     model = quality.train(texts * 4, np.array([1.0, 0.0, 1.0] * 4))
     assert np.allclose(model.scores(texts), [model.scores([t])[0] for t in texts])
+
+
+def test_copies_of_a_text_take_one_place_in_the_sample(spark):
+    """Ten copies each of twelve texts, one row of them repeated: six distinct texts are learned per class."""
+    rows = [(10 * n + copy, f"text {n}", n % 2) for n in range(12) for copy in range(10)]
+    docs = spark.createDataFrame([r[:2] for r in rows + rows[:1] * 5], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows], "doc_id long, toxic int")
+    for most, distinct in ((4, 4), (100, 6)):
+        texts, values = labelled.training_sample(docs, labels, "toxic", most)
+        assert len(texts) == len(set(texts)) == 2 * distinct and values.sum() == distinct
+        assert all(int(t.split()[1]) % 2 == v for t, v in zip(texts, values))
