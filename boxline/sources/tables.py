@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,33 +25,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-# Text tokens read as missing in CSV exports.
+# Tokens read as missing in the columns of CSV exports that hold no text.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null"]
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of a feed with a header into the feed's declared schema.
+    """Read CSV exports of a feed (a file or a folder) into the feed's declared schema.
 
-    Columns are found by name, in any order; others are ignored and a missing one raises.
+    Every file has a header of its own.  Columns are found by name, in any order; others are
+    ignored and a file that lacks one raises.  Quotes within quoted fields are doubled, and
+    quoted fields may span lines.  Files without a byte are skipped.
 
-    Every field is read as text and cast with ``try_cast``: missing-value
-    tokens and values that do not parse become null and NaN becomes null, so
-    one stray token never turns a numeric column into text or fails the read.
+    Text passes unchanged: a bare empty field is null, a quoted one is empty text.  Other
+    fields are cast with ``try_cast``: missing-value tokens, values that do not parse and
+    NaN become null, so one stray token never fails the read.
     """
     from ..functions.cleaning import nan_to_null
 
     schema = SCHEMAS[name]
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
-    if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
-        raise ValueError(f"{path} lacks columns of {name}: {', '.join(missing)}")
+    # Bare empty fields are marked by a value made up here, which no file can hold.
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=uuid4().hex)
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path").collect()
+    by_header = defaultdict(list)
+    for file in sorted(f.path for f in files):
+        by_header[tuple(reader.csv(file).columns)].append(file)  # reads the header only
+    for header, same in (by_header or {(): [path]}).items():
+        if missing := [f.name for f in schema.fields if f.name not in header]:
+            raise ValueError(f"{same[0]} lacks columns of {name}: {', '.join(missing)}")
     tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
-    typed = raw.select(*[
-        F.when(F.array_contains(tokens, F.trim(F.col(f.name))), F.lit(None))
-        .otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)
-        if f.dataType != StringType() else
-        F.when(F.array_contains(tokens, F.col(f.name)), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-        for f in schema.fields])
-    return nan_to_null(typed)
+    typed = [reader.csv(same).select(*[
+        F.col(f.name) if f.dataType == StringType() else
+        F.when(~F.array_contains(tokens, F.trim(F.col(f.name))), F.col(f.name)).try_cast(f.dataType).alias(f.name)
+        for f in schema.fields]) for same in by_header.values()]
+    return nan_to_null(reduce(DataFrame.unionByName, typed))
 
 
 def read_page_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:

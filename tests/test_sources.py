@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxline.operators.games import clean_game_log
@@ -30,6 +31,21 @@ def test_csv_round_trip_with_missing_tokens(spark, odd, scratch):
     assert same.count() == clean_game_log(log).count()
 
 
+def test_csv_files_have_their_own_headers_and_keep_text(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    # Made-up exports with columns in different orders, an unknown column and difficult texts.
+    with open(f"{scratch}/csv/a.csv", "w", newline="") as f:
+        f.write('SEASON,LEAGUE_ID,WINNER\n2019-20,NA,"two\r\nlines, ""quoted"""\n2020-21,"", b\\ \n')
+    with open(f"{scratch}/csv/b.csv", "w") as f:
+        f.write("WINNER,other,SEASON,LEAGUE_ID\nnull,x,2021-22,\n")
+    rows = {tuple(r) for r in tables.read_csv_table(spark, f"{scratch}/csv", "award_winners").collect()}
+    assert rows == {("2019-20", "NA", 'two\r\nlines, "quoted"'), ("2020-21", "", " b\\ "), ("2021-22", None, "null")}
+    with open(f"{scratch}/csv/c.csv", "w") as f:
+        f.write("WINNER,SEASON\nx,2022-23\n")
+    with pytest.raises(ValueError, match="c.csv lacks columns of award_winners: LEAGUE_ID"):
+        tables.read_csv_table(spark, f"{scratch}/csv", "award_winners")
+
+
 def test_page_files_read_whole(spark, scratch):
     os.makedirs(f"{scratch}/pages")
     html = "<p>line one\n<a href='/b/1.html'>x</a>\n</p>"  # made-up page
