@@ -32,11 +32,14 @@ def _triples(text: bytes) -> np.ndarray:
 
 
 def fit_triples(docs: DataFrame, most_per_language: int = 300, text: str = "text", language: str = "lang"):
-    """(languages, log likelihood of each triple by language) from at most so many documents of each language."""
-    nth = F.row_number().over(Window.partitionBy(language).orderBy(F.xxhash64(text), text))
-    sample = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
-        F.lower(language).alias("language"), F.col(text).alias("text"), nth.alias("nth")) \
-        .where(F.col("nth") <= most_per_language).collect()
+    """(languages, log likelihood of each triple by language) from at most so many distinct texts of each language."""
+    known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
+        F.lower(language).alias("language"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    # Copies of a text count once, so that none becomes the whole model of its language.
+    nth = F.row_number().over(Window.partitionBy("language").orderBy("text_hash"))
+    chosen = known.select("language", "text_hash").distinct().withColumn("nth", nth) \
+        .where(F.col("nth") <= most_per_language).drop("nth")
+    sample = sorted(known.join(F.broadcast(chosen), ["language", "text_hash"]).distinct().collect())
     languages = sorted({r.language for r in sample})
     counts = np.full((len(languages), 1 << BITS), 0.1)
     for r in sample:

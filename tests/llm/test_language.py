@@ -27,6 +27,14 @@ def test_evidence_is_fused(spark):
     assert language.identify(pages(spark, rows).limit(0), documents(spark)).collect() == []
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    """Twenty copies of each text leave room for the others among the first six."""
+    texts = [f"word{n} " * 3 for n in range(6)]
+    docs = spark.createDataFrame([(t, lang) for t in texts for lang in ("en", "EN") * 10], "text string, lang string")
+    names, copied = language.fit_triples(docs, most_per_language=6)
+    assert names == ["en"] and (copied == language.fit_triples(docs.where("lang = 'en'").distinct())[1]).all()
+
+
 def test_scripts_and_markup_are_no_text(spark):
     hidden = f"<html><!-- {TEXTS['en']} --><script>{TEXTS['en']}</script><style>{TEXTS['en']}</style><p title='the the'>{TEXTS['de']}</p>"
     found = language.identify(pages(spark, [(1, None, hidden, None)]), documents(spark)).first()
