@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, mixing, neardup, quality, secrets, shards, topk, toxicity
+from . import decontaminate, language, mixing, neardup, packing, quality, secrets, shards, topk, toxicity
 from .common import fold_of, read
 
 
@@ -85,3 +87,14 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every page, from its text, markup, address and host."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     return language.identify(pages, read(spark, data_dir, "documents")).drop("url")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of sequences of at most 2048 tokens, with a checksum of each piece's ids.
+
+    ``tokenizer_dir`` holds the tokenizer files; by default the environment's ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
