@@ -19,23 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from .common import LOWER_CASE
-
 #: Text tokenised at a time, in bytes (a longer document is taken whole).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 #: Words whose ids a task remembers before it starts anew.
 CACHED_WORDS = 1_000_000
 #: Partly filled windows a task keeps; beyond that they are poured together.
 OPEN_WINDOWS = 4096
+#: New words tokenised in one string.
+JOINED_WORDS = 20_000
 _ID = np.dtype("<u4")
-_ASCII_LOWER = {i: c for i, c in enumerate(LOWER_CASE[:128]) if i != c}
+#: A letter, ASCII punctuation and the end of the word.
+_PUNCTUATED = r"(\pL)([!-/:-@\[-`{-~]+)( |$)"
+#: Words of Latin letters only: one run of letters however they are normalised.
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 class WordTokenizer:
     """Token ids of many texts, with every distinct word tokenised once.
 
-    For tokenizers that lower-case, drop white space and never join characters across it, so the ids of a
-    text are those of its words.
+    For tokenizers that lower-case, drop white space, never join characters across it and mark the last token of a
+    run of letters with ``</w>``, so the ids of a text are those of its words.
     """
 
     def __init__(self, definition: str):
@@ -43,29 +46,37 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already share the cores
         self._tokenizer, self._ids = Tokenizer.from_str(definition), {}
-
-    def _learn(self, words: set[str]) -> None:
-        # Punctuation that ends a word is a token of its own, so 'word' and 'Word.' share their ids.
-        parts = {}
-        for word in words:
-            lower = word if "<" in word else word.translate(_ASCII_LOWER)  # '<' may start a special token
-            stem = lower.rstrip(".,;:!?")
-            parts[word] = (stem, lower[len(stem):]) if stem and stem[-1].isalnum() and stem[-1] < "\u0250" else (lower, "")
-        new = list({p for pair in parts.values() for p in pair} - self._ids.keys())
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, letters: list[str], others: list[str]) -> None:
+        for start in range(0, len(letters), JOINED_WORDS):
+            words = letters[start:start + JOINED_WORDS]
+            found, = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(found.ids, _ID)
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * _ID.itemsize).tolist()
+            data = ids.tobytes()
+            self._ids.update(zip(words, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._ids[word] = np.array(found.ids, _ID).tobytes()
-        self._ids.update({word: self._ids[stem] + self._ids[end] for word, (stem, end) in parts.items()})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids end; null texts have none."""
         texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # Lower case, and punctuation that ends a word as a word of its own, make fewer distinct words.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), _PUNCTUATED, r"\1 \2\3")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, plain)  # '<|' may start a special token
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
         distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
         if len(self._ids) > CACHED_WORDS:
             self._ids = {}
-        if new := set(distinct) - self._ids.keys():
-            self._learn(new)
+        new = [], []
+        for word, other in zip(distinct, pc.invert(pc.match_substring_regex(words.dictionary, _LETTERS)).to_pylist()):
+            if word not in self._ids:
+                new[other].append(word)
+        self._learn(*new)
         known = [self._ids[word] for word in distinct]
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // _ID.itemsize
         first, n = (sizes.cumsum() - sizes)[which], sizes[which]

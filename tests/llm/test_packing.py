@@ -50,7 +50,7 @@ def test_whole_tables_round_trip(spark, request, folder):
 def test_odd_texts_and_small_windows(spark, monkeypatch):
     monkeypatch.setattr(packing, "OPEN_WINDOWS", 3)
     texts = [None, "", " ", "\n\t\x0b x", "It's 'S O'Neill's.", "a.b...) c!?", "é. É İ ΣΣ.", "². 12,5;", "<|endoftext|> x <|ENDOFTEXT|>.",
-             "word " * 300, "x" * 5000, "tie", "tie"]
+             "e\u0301. Åß!! x's, 'S don't...", "İx. ½; a<b>.", "word " * 300, "x" * 5000, "tie", "tie"]
     docs = [(None if i == 3 else i, t) for i, t in enumerate(texts)]
     rows = spark.createDataFrame(docs, "doc_id int, text string").withColumn("start", F.lit("x")).coalesce(1)
     check(docs, packing.pack_documents(rows, PATH, length=16).collect(), 16)
