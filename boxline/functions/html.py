@@ -64,7 +64,11 @@ def anchor_hrefs(html: Column) -> Column:
     Anchors without an href are left out; an empty href is kept as ''.
     """
     visible = F.regexp_replace(html, F.lit(HIDDEN_RE), F.lit(" "))
-    tags = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 0)
+    return hrefs_of_tags(F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 0))
+
+
+def hrefs_of_tags(tags: Column) -> Column:
+    """The decoded href values of an array of anchor start tags; those without one are left out."""
     return F.filter(F.transform(tags, _href_of_tag), lambda h: h.isNotNull())
 
 

@@ -1,4 +1,4 @@
-"""Inner HTML of the first element matching a simple CSS selector.
+"""Parts of pages chosen by a simple CSS selector: an element's inner HTML, or the anchors inside elements.
 
 Supports descendant chains of compound selectors made of an optional tag
 name, an optional ``#id`` and any number of ``.class`` parts, such as
@@ -15,7 +15,9 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
+
+from .html import hrefs_of_tags
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
@@ -50,6 +52,15 @@ def _matches(step, tag, attrs) -> bool:
     return not want_classes or want_classes <= set((attrs.get("class") or "").split())
 
 
+def _lies_within(stack, steps) -> bool:
+    """Whether the open elements, outermost first, hold elements that match all steps in this order."""
+    left = len(steps)
+    for tag, attrs in reversed(stack):
+        if left and _matches(steps[left - 1], tag, attrs):
+            left -= 1
+    return not left
+
+
 class _FirstMatch(HTMLParser):
     def __init__(self, html: str, steps):
         super().__init__(convert_charrefs=False)
@@ -64,18 +75,9 @@ class _FirstMatch(HTMLParser):
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
 
-    def _ancestors_match(self) -> bool:
-        i = len(self.steps) - 2
-        for tag, attrs in reversed(self.stack):
-            if i < 0:
-                break
-            if _matches(self.steps[i], tag, attrs):
-                i -= 1
-        return i < 0
-
     def handle_starttag(self, tag, attrs):
         attrs = {k: (v or "") for k, v in attrs}
-        if self.start is None and _matches(self.steps[-1], tag, attrs) and self._ancestors_match():
+        if self.start is None and _matches(self.steps[-1], tag, attrs) and _lies_within(self.stack, self.steps[:-1]):
             self.start = self._offset() + len(self.get_starttag_text() or "")
             self.depth = len(self.stack)
             if tag in VOID:
@@ -112,3 +114,44 @@ def _inner_html(html: pd.Series, selector: pd.Series) -> pd.Series:
 def select_inner_html(html: Column, selector: Column) -> Column:
     """Column expression: inner HTML of the first element matching the row's selector."""
     return _inner_html(html, selector)
+
+
+class _AnchorsWithin(HTMLParser):
+    """Start tags of the anchors inside any element that matches."""
+
+    def __init__(self, steps):
+        super().__init__(convert_charrefs=False)
+        self.steps, self.stack, self.found = steps, [], []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a" and _lies_within(self.stack, self.steps):
+            self.found.append(self.get_starttag_text())
+        if tag not in VOID:
+            self.stack.append((tag, {k: v or "" for k, v in reversed(attrs)}))  # the first of equal names counts
+
+    # A slash at the end closes nothing in HTML.
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == tag:
+                del self.stack[i:]
+                return
+
+
+def anchor_tags_within(html: str | None, selector: str) -> list[str]:
+    """Start tags of all anchors inside elements matching ``selector``, in document order."""
+    parser = _AnchorsWithin(parse_selector(selector))
+    parser.feed(html or "")
+    parser.close()
+    return parser.found
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _anchors(html: pd.Series, selector: pd.Series) -> pd.Series:
+    return pd.Series([anchor_tags_within(h, s) for h, s in zip(html, selector)], dtype=object)
+
+
+def anchor_hrefs_within(html: Column, selector: str) -> Column:
+    """Like ``anchor_hrefs``, for the anchors inside any element matching ``selector`` only."""
+    return hrefs_of_tags(_anchors(html, F.lit(selector)))

@@ -16,11 +16,12 @@ from ..operators import games as G
 from ..operators import players as P
 from ..operators import timeseries as T
 from ..plans import forest
+from ..plans.ridge import RidgeClassifier, RidgeClassifierModel
 from ..plans.selection import forward_select, seasons_to_test, segment_of, walk_forward, walk_forward_models
 from ..session import workspace_dir
-from ..sources.store import dataset_tag, input_fingerprint, load_or_build, materialize
+from ..sources.store import dataset_tag, input_fingerprint, load_or_build, materialize, write_once
 from ..sources.tables import read_table
-from .games import clean_log_by_team
+from .games import FEATURE_TABLE_COLUMNS, clean_log_by_team, next_game_feature_table
 from .players import candidates as award_candidate_rows
 from .players import training_rows
 
@@ -238,6 +239,42 @@ def baseline_game_backtest(spark: SparkSession, data_dir: str,
     return _selected_backtest(scaled.where(F.col("target") != 2), features, fit_before)
 
 
+# Features of the saved next-game model: both teams' ten-game means and the venue.
+NEXT_GAME_FEATURES = [*[f"{side}{c}_r10" for side in ("", "opp_") for c in FEATURE_TABLE_COLUMNS], "home_next"]
+
+
+def game_model(rows: DataFrame, seasons: list[int], base: str) -> RidgeClassifierModel:
+    """The next-game model of ``seasons`` (ascending), saved under ``base`` and loaded from there.
+
+    A season that has ended is added to the saved model of the seasons before it, which aren't
+    read again.  Keep ``base`` as long as earlier seasons stay as they are.
+    """
+    if not seasons:
+        raise ValueError("no season to train on")
+    spark, season = rows.sparkSession, F.col("season")
+
+    def saved(until: int, build: Callable[[], RidgeClassifierModel]) -> RidgeClassifierModel:
+        folder = write_once(spark, base, f"until-{until}", lambda folder: build().save(f"{folder}/model"))
+        return RidgeClassifierModel.load(f"{folder}/model")
+
+    fit = RidgeClassifier(inputCols=NEXT_GAME_FEATURES, labelCol="target", alpha=RIDGE_ALPHA).fit
+    *earlier, newest = seasons
+    if not earlier:
+        return saved(newest, lambda: fit(rows.where(season == newest)))
+    return saved(newest, lambda: saved(earlier[-1], lambda: fit(rows.where(season.isin(earlier)))).extended(rows.where(season == newest)))
+
+
+def train_game_model(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Games of one season (the latest by default) scored by the saved model of all earlier seasons."""
+    log = read_table(spark, data_dir, "team_game_log")
+    rows = materialize(spark, next_game_feature_table(spark, data_dir), workspace_dir(spark, "tables", "next_game"))
+    seasons = sorted(r.season for r in rows.select("season").distinct().collect())
+    season = season or max(seasons, default=None)
+    base = workspace_dir(spark, "models", "next_game", dataset_tag(data_dir), input_fingerprint(log))
+    model = game_model(rows, [s for s in seasons if s < season] if seasons else [], base)
+    return model.transform(rows.where(F.col("season") == season)).select("team", "date", "season", "target", "score", "prediction")
+
+
 # ---------------------------------------------------------------- award model
 
 def award_features(df: DataFrame) -> list[str]:

@@ -57,6 +57,22 @@ def crawl_frontier_for_seasons(spark: SparkSession, data_dir: str,
     return _frontier(spark, data_dir, list(seasons))
 
 
+def schedule_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly schedule pages still to fetch: listed on season index pages, neither stored nor landed."""
+    pages = _pages(spark, data_dir)
+    return W.frontier(W.index_links(pages), W.stored_keys(read_table(spark, data_dir, "page_store"), pages, "schedule"))
+
+
+def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the crawler fetches next, on both levels: (kind, key, url).
+
+    Schedule pages come from season index pages, box scores from the schedule pages that landed;
+    box scores of a schedule page that is listed here appear once it has landed.
+    """
+    of_kind = lambda kind, rows: rows.select(F.lit(kind).alias("kind"), "key", "url")
+    return of_kind("schedule", schedule_frontier(spark, data_dir)).unionByName(of_kind("boxscore", crawl_frontier(spark, data_dir)))
+
+
 def page_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage keys shared by different box score URLs."""
     return W.key_collisions(W.schedule_links(_pages(spark, data_dir)))
@@ -79,7 +95,7 @@ def crawl_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Selector whose content the crawler keeps from each kind of page.
-CONTENT_SELECTORS = {"season_index": "#content .filter", "schedule": "#all_schedule",
+CONTENT_SELECTORS = {"season_index": W.MONTHS_SELECTOR, "schedule": "#all_schedule",
                      "boxscore": "#content"}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.html import anchor_hrefs, landed, last_segment, page_title
+from ..functions.selectors import anchor_hrefs_within
 
 # Host that site-relative links are resolved against.
 SITE = "https://archive.hoopstats.test"
@@ -15,6 +16,9 @@ SITE = "https://archive.hoopstats.test"
 # Page kinds the crawler stores, and the store folder each goes to.
 STORE_KIND = {"schedule": "standings", "boxscore": "scores"}
 
+# Where season index pages list their monthly schedule pages.
+MONTHS_SELECTOR = "#content .filter"
+
 
 def landed_pages(pages: DataFrame) -> DataFrame:
     """Fetches that returned a page: status 200 and non-empty HTML."""
@@ -50,11 +54,21 @@ def schedule_links(pages: DataFrame, seasons: Iterable[int] | None = None) -> Da
     return links.select(F.col("url").alias("page_url"), url.alias("url"), last_segment(url).alias("key"))
 
 
-def stored_keys(store: DataFrame, pages: DataFrame) -> DataFrame:
-    """Box score keys already fetched: in the page store as 'scores', or landed as a box score page."""
-    in_store = store.where(F.col("kind") == "scores").select(F.col("file_name").alias("key"))
-    fetched = landed_pages(pages).where(F.col("kind") == "boxscore").select(
-        last_segment(F.col("url")).alias("key"))
+def index_links(pages: DataFrame) -> DataFrame:
+    """Schedule pages listed on landed season index pages: (page_url, url, key).
+
+    Only links inside the elements that list the months count, not menus or footers.
+    """
+    index = landed_pages(pages).where(F.col("kind") == "season_index")
+    links = index.select(F.col("url").alias("page_url"), F.explode(anchor_hrefs_within(F.col("html"), MONTHS_SELECTOR)).alias("href"))
+    url = F.concat(F.lit(SITE), F.col("href"))
+    return links.select("page_url", url.alias("url"), last_segment(url).alias("key"))
+
+
+def stored_keys(store: DataFrame, pages: DataFrame, kind: str = "boxscore") -> DataFrame:
+    """Keys of one kind of page that need no fetch: in the page store, empty files included, or landed."""
+    in_store = store.where(F.col("kind") == STORE_KIND[kind]).select(F.col("file_name").alias("key"))
+    fetched = landed_pages(pages).where(F.col("kind") == kind).select(last_segment(F.col("url")).alias("key"))
     return in_store.unionByName(fetched)
 
 

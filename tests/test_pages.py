@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from boxline.functions.html import anchor_hrefs, page_title
-from boxline.functions.selectors import first_inner_html
+from boxline.functions.selectors import anchor_hrefs_within, first_inner_html
 from boxline.jobs import pages as jobs
 from boxline.operators import pages as W
 
@@ -128,7 +128,63 @@ def test_archive_keeps_pages_by_whole_url_and_never_replaces_them(spark, scratch
             (3, "/y/a.html", "schedule", day, 200, "other"), (4, "/y/a.html?x=1", "schedule", day, 404, "gone"),
             (5, "/z", "season_index", day, 200, "index")]  # made-up pages
     pages = spark.createDataFrame(rows, "page_id long, url string, kind string, fetched_at timestamp, status int, html string")
-    expected = [("/x/a.html", "scores", 2, 11, "<p>é</p>\r\n "), ("/y/a.html", "standings", 3, 5, "other")]
+    expected = [("/x/a.html", "scores", 2, 12, "<p>é</p>\r\n "), ("/y/a.html", "standings", 3, 5, "other")]
     for batch in (pages, pages, pages.withColumn("html", F.lit("new"))):
         got = jobs.archive_pages(spark, batch, f"{scratch}/archive").orderBy("url").collect()
         assert [(r.url, r.kind, r.page_id, r.n_bytes, r.html) for r in got] == expected
+
+
+class _MonthLinks(HTMLParser):
+    """Anchors inside class ``filter`` inside id ``content``, by counting open elements."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=False)
+        self.open, self.out = [], []
+
+    def handle_starttag(self, tag, attrs):
+        values = dict(reversed(attrs))
+        marks = [m for _, m in self.open]
+        if tag == "a" and "filter" in marks[marks.index("content"):] if "content" in marks else False:
+            self.out += [values["href"]] if values.get("href") is not None else []
+        if tag not in ("br", "img", "meta", "link"):
+            self.open.append((tag, "content" if values.get("id") == "content" else
+                              "filter" if "filter" in (values.get("class") or "").split() else None))
+
+    def handle_endtag(self, tag):
+        tags = [t for t, _ in self.open]
+        if tag in tags:
+            del self.open[len(tags) - 1 - tags[::-1].index(tag):]
+
+
+def test_links_inside_selected_elements(spark):
+    html = ("<a href=/menu>m</a><div class=filter><a href=/outside></a></div><DIV ID='content'><a href=/direct></a>"
+            "<div class=\"big filter\"><A HREF='/one?a=1&amp;b=2'>1</A><a name=x>no link</a><br/><!-- <a href=/hidden> --></div>"
+            "<p class='filter'/><a href=/two/>2</a></p><script>'<a href=/js>'</script><div class=filtered><a href=/other></a></div>"
+            "<ul class='filter'><li><a href=\"/three\">3</a><li><a href=/four>4</div><a href=/after></a>")
+    found = spark.createDataFrame([(html,), ("",), (None,)], "html string").select(anchor_hrefs_within(F.col("html"), "#content .filter"))
+    assert [r[0] for r in found.collect()] == [["/one?a=1&b=2", "/two/", "/three", "/four"], [], []]
+
+
+def test_schedule_frontier_matches_plain_python(spark, data_root):
+    some = 0
+    for folder in ("odd", "sf0.01"):
+        data = f"{data_root}/{folder}"
+        pages = spark.read.parquet(f"{data}/fetched_pages.parquet").toPandas()
+        store = spark.read.parquet(f"{data}/page_store.parquet").toPandas()
+        landed = pages[(pages.status == 200) & pages.html.notna() & (pages.html != "")]
+        done = set(store[store.kind == "standings"].file_name) | {u.split("/")[-1] for u in landed[landed.kind == "schedule"].url}
+        want = {}
+        for html in landed[landed.kind == "season_index"].html:
+            parser = _MonthLinks()
+            parser.feed(html)
+            parser.close()
+            for href in parser.out:
+                url = W.SITE + href.replace("&lt;", "<").replace("&gt;", ">").replace("&quot;", '"').replace("&#39;", "'").replace("&amp;", "&")
+                key = url.split("/")[-1]
+                if key not in done:
+                    want[key] = min(url, want.get(key, url))
+        assert dict(map(tuple, jobs.schedule_frontier(spark, data).collect())) == want
+        both = jobs.pages_to_fetch(spark, data).groupBy("kind").count().collect()
+        assert {r.kind: r["count"] for r in both}.get("schedule", 0) == len(want)
+        some += len(want)
+    assert some > 0

@@ -75,7 +75,8 @@ def test_game_forecast_ignores_the_log_from_the_first_game_on(spark, tiny):
 
     log = clean_game_log(spark, tiny)
     day = log.agg(F.max("date")).first()[0] - datetime.timedelta(days=60)
-    teams = [r.team for r in log.where(F.col("date") < day).select("team").distinct().orderBy("team").limit(2).collect()]
+    with_form = log.where(F.col("date") < day).groupBy("team", "season").count().where("count >= 10").select("team").distinct()
+    teams = [r.team for r in with_form.orderBy("team").limit(2).collect()]
     games = spark.createDataFrame([(day, teams[0], teams[1]), (day, teams[0], "NEW-1")], "date date, visitor string, home string")
     result = lambda df: sorted(map(tuple, playoffs.forecast_games(games, df).collect()), key=str)
     now = result(log)
