@@ -1,55 +1,69 @@
 """Ingest jobs: raw feeds into clean, partitioned tables with quarantined rejects.
 
-Each job writes its tables once per distinct input (see
-``sources.store.write_once``) into the shared workspace and returns the
-clean table read back from storage.
+Tables live in the shared workspace and are returned as read back from storage.  The game log takes in
+new files season by season (see ``sources.loads``); the player feeds are written once per
+distinct input (see ``sources.store.write_once``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.cleaning import latest_per_key, nan_to_null
 from ..operators import games as G
 from ..operators.players import PLAYER_KEY
 from ..session import workspace_dir
+from ..sources.loads import SeasonLoads
 from ..sources.schemas import PLAYER_SEASON_BASIC, TEAM_GAME_LOG
-from ..sources.store import dataset_tag, input_fingerprint, write_once
+from ..sources.store import dataset_tag, input_fingerprint, materialize, write_once
 from ..sources.tables import read_table
 
 
-def ingest_game_log(spark: SparkSession, raw: DataFrame, base: str) -> str:
-    """Write the clean game log (partitioned by season) and its quarantine; return the folder.
+QUARANTINED_GAME = StructType([*TEAM_GAME_LOG.fields, StructField("reject_reason", StringType())])
 
-    Invalid rows (a missing key, team, opponent, date, season, venue or
-    outcome; a venue other than 0/1; a team playing itself) go to
-    ``<folder>/quarantine`` with a reason.  Of the valid rows, the
-    latest-loaded version of each (game_id, team) is kept whole, NaN as null.
-    """
-    def write(folder):
-        valid, rejected = G.split_valid(raw)
-        clean = nan_to_null(latest_per_key(valid, G.GAME_KEY, "loaded_at"))
-        clean.hint("rebalance", "season").write.partitionBy("season").parquet(f"{folder}/clean")
-        rejected.write.parquet(f"{folder}/quarantine")
 
-    return write_once(spark, base, input_fingerprint(raw, params="game-log-v1"), write)
+def ingest_game_log(raw: DataFrame, base: str) -> SeasonLoads:
+    """Add the files of ``raw`` that are new to the clean game log at ``base``; returns that table.
+
+    Invalid rows (a missing key, team, opponent, date, season, venue or outcome; a venue other
+    than 0/1; a team playing itself) are set aside in ``quarantine`` with a reason.  Of the valid
+    rows, the latest-loaded version of each (game_id, team) is kept whole, NaN as null.
+
+    Only seasons with new rows are written again, and those from which a correction takes a game away.
+    If a file that was loaded before has changed or is gone, the whole table is.
+    ``raw`` must be read straight from files.
+    """
+    spark = raw.sparkSession
+    table = SeasonLoads(spark, base, TEAM_GAME_LOG)
+    paths, files = table.new_files(raw)
+    if paths == []:
+        return table
+    valid, rejected = G.split_valid(raw if paths is None else raw.where(F.col("_metadata.file_path").isin(paths)))
+    rows, seasons = nan_to_null(latest_per_key(valid, G.GAME_KEY, "loaded_at")), None
+    if paths is not None:
+        rows, stored = materialize(spark, rows, f"{base}/new"), table.rows()
+        moved = stored.select("season", *G.GAME_KEY).join(rows.select(*G.GAME_KEY), G.GAME_KEY, "left_semi")
+        seasons = sorted(r.season for r in rows.select("season").unionByName(moved.select("season")).distinct().collect())
+        rows = latest_per_key(stored.where(F.col("season").isin(seasons)).unionByName(rows), G.GAME_KEY, "loaded_at")
+        files = files.where(F.col("file_path").isin(paths))
+    table.load(rows, seasons, quarantine=rejected, files=files)
+    return table
+
+
+def _ingested_log(spark: SparkSession, data_dir: str) -> SeasonLoads:
+    return ingest_game_log(read_table(spark, data_dir, "team_game_log"), workspace_dir(spark, "tables", "team_game_log", dataset_tag(data_dir)))
 
 
 def ingest_team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, season-partitioned game log: one row per team per game, latest correction winning."""
-    raw = read_table(spark, data_dir, "team_game_log")
-    folder = ingest_game_log(spark, raw, workspace_dir(spark, "tables", "team_game_log",
-                                                        dataset_tag(data_dir)))
-    return spark.read.schema(TEAM_GAME_LOG).parquet(f"{folder}/clean").select(*TEAM_GAME_LOG.fieldNames())
+    return _ingested_log(spark, data_dir).rows()
 
 
 def game_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the game-log ingest rejected, with the reason."""
-    raw = read_table(spark, data_dir, "team_game_log")
-    folder = ingest_game_log(spark, raw, workspace_dir(spark, "tables", "team_game_log",
-                                                        dataset_tag(data_dir)))
-    return spark.read.parquet(f"{folder}/quarantine")
+    return _ingested_log(spark, data_dir).beside("quarantine", QUARANTINED_GAME)
 
 
 def clean_player_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
