@@ -17,8 +17,10 @@ from .common import stored, unused_name
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source are dealt to this many stretches of its stream, which are summed side by side.
 STRETCHES = 4096
-#: A permutation multiplies by the first of these primes that doesn't divide the number of blocks.
-MULTIPLIERS = (1_000_003, 1_000_033)
+#: Slots of one range, and of one task, when slots are made.
+RANGE_SLOTS, TASK_SLOTS = 1 << 14, 1 << 18
+#: Rounds of a permutation, and the odd number it multiplies by.
+PERMUTATION_ROUNDS, MULTIPLIER = 5, 741_457
 
 
 def source_targets(sizes: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0) -> DataFrame:
@@ -65,32 +67,51 @@ def _located(docs: DataFrame, text: str, source: str, block_words: int, weights:
         .withColumn("start", F.col("ahead") + F.col("within")).drop("of", "at", "ahead", "within", "stretch", "place"), sources
 
 
+def _slots(ranges: DataFrame, total: int) -> DataFrame:
+    """One row ``k`` for each number from ``first`` up to ``end``, made side by side in about equal tasks."""
+    parts = ranges.where("first < end").withColumn("first", F.explode(F.sequence("first", F.col("end") - 1, F.lit(RANGE_SLOTS).cast("long")))) \
+        .withColumn("end", F.least(F.col("first") + RANGE_SLOTS, "end"))
+    # A stated number of tasks, as these few rows look too small to be worth more than one.
+    spread = parts.repartition(1 + total // TASK_SLOTS, F.xxhash64("number", "first"))
+    return spread.withColumn("k", F.explode(F.sequence("first", F.col("end") - 1))).drop("first", "end")
+
+
+def permuted(place, size, *keys):
+    """Where a pseudorandom permutation of 0 to size - 1 puts ``place``; every set of keys gives another one.
+
+    Each round scrambles the bits of the numbers below the largest power of two in ``size``, and then
+    turns all numbers round by as far as brings the others there.
+    """
+    bits = F.length(F.bin(size)) - 1
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def scrambled(x, key):
+        mixed = (x.bitwiseXOR(key).bitwiseAND(mask) * MULTIPLIER).bitwiseAND(mask)
+        low = mixed.bitwiseXOR(F.call_function("shiftright", mixed, F.floor(bits / 2).cast("int") + 1))
+        return (F.when(x <= mask, low).otherwise(x) + size - mask - 1) % size
+
+    rounds = F.transform(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), lambda n: F.xxhash64(*keys, n))
+    return F.aggregate(rounds, place.cast("long"), scrambled)
+
+
 def draw_slots(sources: DataFrame, shards: int, most: int) -> DataFrame:
-    """The block that fills each slot of the mix: (number, block, shard).
+    """The block that fills each slot of the mix: (number, block, shard, k).
 
-    A shard's counts are a multinomial draw in systematic form: its slots are equally
-    spaced points with one random start, and each falls to the source whose share of
-    the unit interval holds it.  Counts have the multinomial's expectation and miss it by less than
-    one.  Starts follow the golden ratio, so that the misses of shards cancel out.
-    No block is taken more than ``most`` times.
+    A source has as many slots as its target needs blocks, at most ``most`` for each of its blocks.  Every slot
+    falls to a random shard: so a shard's counts by source are a multinomial draw, given each
+    source's total.  A source's slots, shard after shard, then run through its blocks in a random order, and
+    through all of them before any comes again.
     """
-    every, upwards = Window.partitionBy(), Window.orderBy("number")
-    draws = F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)
-    shares = sources.withColumn("draws", draws).withColumn("until", F.sum("draws").over(upwards)) \
-        .withColumn("all", F.sum("draws").over(every))
-    start = (F.col("shard") + 1) * F.lit(0.6180339887498949) % 1
-    points = lambda upto: F.floor(upto / shards + start)
-    counts = shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn(
-        "n", points(F.col("until")) - points(F.col("until") - F.col("draws")))
-    done = F.sum("n").over(Window.partitionBy("number").orderBy("shard"))
-    slots = counts.withColumn("done", done).where("n > 0").select(
-        "number", "blocks", "shard", F.explode(F.sequence(F.col("done") - F.col("n"), F.col("done") - 1)).alias("k")) \
-        .where(F.col("k") < F.col("blocks") * most)
-    first, second = (F.lit(m) for m in MULTIPLIERS)
-    multiplier = F.when(F.col("blocks") % first != 0, first).otherwise(second)
-    shift = F.pmod(F.xxhash64("number", F.floor(F.col("k") / F.col("blocks"))), "blocks")
-    return slots.select("number", ((F.col("k") % F.col("blocks") * multiplier + shift) % F.col("blocks")).alias("block"),
-                        "shard", "k")
+    draws = F.when(F.col("source_size") > 0, F.least(
+        F.round(F.col("target") * F.col("blocks") / F.col("source_size")), F.col("blocks") * most)).otherwise(0).cast("long")
+    drawn = sources.select("number", "blocks", F.lit(0).cast("long").alias("first"), draws.alias("end"))
+    total = drawn.agg(F.sum("end")).first()[0] or 0
+    shard = F.pmod(F.xxhash64("number", "k"), F.lit(shards)).cast("int").alias("shard")
+    counts = _slots(drawn, total).groupBy("number", "blocks", shard).agg(F.count("*").alias("n"))
+    end = F.sum("n").over(Window.partitionBy("number").orderBy("shard"))  # a row per shard
+    slots = _slots(counts.withColumn("end", end).withColumn("first", F.col("end") - F.col("n")).drop("n"), total)
+    block = permuted(F.col("k") % F.col("blocks"), F.col("blocks"), "number", F.floor(F.col("k") / F.col("blocks")))
+    return slots.select("number", block.alias("block"), "shard", "k")
 
 
 def _pieces(located: DataFrame, block_words: int) -> DataFrame:

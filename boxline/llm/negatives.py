@@ -153,7 +153,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
                 tree["ids"][row], tree["keys"][row], score)
 
     windows = found.groupBy("id").agg(F.collect_list(F.struct("place", "positive", "score")).alias("found"))
-    blocks = make_blocks(anchors.join(windows, "id"), block_rows, below_positives, "score-windows")
+    blocks = make_blocks(stored(anchors.join(windows, "id"), "positives"), block_rows, below_positives, "score-windows")
     below = search_all(shards, blocks, find_negatives, "id long, place int, anchor_id long, positive_id long, positive_score long, "
                        "negative_row long, negative_id long, negative_score long")
     rank = F.row_number().over(Window.partitionBy("id", "place").orderBy(F.desc("negative_score"), "negative_id", "negative_row"))

@@ -35,7 +35,7 @@ class _Shapes(dict):
 
     def __missing__(self, word: bytes) -> int:
         shape = bytes(c for n, c in enumerate(word) if not n or word[n - 1] != c)
-        code = crc32(shape[:12])
+        code = crc32(shape)
         if len(self) < 1 << 16:
             self[word] = code
         return code

@@ -9,19 +9,16 @@ bounds every shard's full search.
 
 from __future__ import annotations
 
-import pickle
-from itertools import islice
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
+from .vectors import checked_width, make_blocks, make_shards, matrix, scaled, search_all, usable
 
 SHARD_ROWS, LEAF_ROWS = 8192, 256
-#: Queries searched in one pass over the trees.
-QUERY_BLOCK = 4096
+#: Queries that travel together.
+QUERY_BLOCK = 1024
 _NO_KEY = np.iinfo(np.int64).max
 
 
@@ -93,84 +90,40 @@ def search_tree(tree: dict, queries: np.ndarray, query_ids: np.ndarray, k: int,
     return query, row_of[n - 1 - packed % n], packed // n
 
 
-def _vectors(rows: DataFrame, is_query, key: str, vector: str, scale: float) -> DataFrame:
-    """Usable rows as (id, key, is_query, v), ``v`` being floor(scale * x); ``id`` tells repeated keys apart."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) != float("inf")))
-    return rows.where(F.col(vector).isNotNull() & usable).select(
-        F.monotonically_increasing_id().alias("id"), F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"),
-        F.coalesce(is_query, F.lit(False)).alias("is_query"),
-        F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
-
-
-def _matrix(column, width: int) -> np.ndarray:
-    """Rows of a list column; shorter vectors continue with zeros."""
-    sizes = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width))
-    out[np.repeat(np.arange(len(column)), sizes), np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)] = \
-        column.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def top_k(rows: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: str = "embedding", scale: float = 64.0,
           query_block: int = QUERY_BLOCK, shard_rows: int = SHARD_ROWS, leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """The ``k`` best other rows for each row where ``is_query`` holds: (query_key, rank, key, score).
 
-    Components are turned into floor(scale * x); a score is the inner product, exact while
-    it stays below 2^53 / shard_rows.  Equal scores rank by the smaller key, null keys last.
-    Vectors that are null or hold a null or non-finite component take no part.  Rows with
-    equal keys are different rows: each is a query of its own and a candidate for the others.
+    Components are turned into floor(scale * x); a score is the inner product, and components so large that
+    it would be inexact raise an error.  Equal scores rank by the smaller key, null keys last.
+    Vectors that are null or hold a null or non-finite component take no part; shorter ones continue with
+    zeros.  Rows with equal keys are different rows: each is a query of its own and a candidate for the others.
+
+    Blocks of queries travel to every shard's tree, twice: for their best leaf, and with the kth score found.
     """
-    spark = rows.sparkSession
-    every = stored(_vectors(rows, is_query, key, vector, scale), "vectors")
-    width = max(1, every.agg(F.max(F.size("v"))).first()[0] or 1)
-
-    def trees(batches):
-        part, size = [], 0
-        for batch in batches:
-            while batch.num_rows:
-                part.append(batch.slice(0, shard_rows - size))
-                batch, size = batch.slice(shard_rows - size), size + part[-1].num_rows
-                if size == shard_rows:
-                    yield tree(part)
-                    part, size = [], 0
-        if part:
-            yield tree(part)
-
-    def tree(part):
-        table = pa.Table.from_batches(part).combine_chunks()
-        made = build_tree(table["key"].to_numpy(), table["id"].to_numpy(), _matrix(table["v"].chunk(0), width), leaf_rows)
-        return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(made)], pa.binary())], ["tree"])
-
-    shards = stored(every.select("id", "key", "v").mapInArrow(trees, "tree binary"), "trees")
-
-    def search(ids, keys, vectors, floor, leaves):
-        block = spark.sparkContext.broadcast((ids, keys, vectors, floor))
-
-        def task(batches):
-            ids, keys, vectors, floor = block.value
-            for batch in batches:
-                for content in batch["tree"]:
-                    made = pickle.loads(content.as_py())
-                    query, row, score = search_tree(made, vectors, ids, k, floor, leaves)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (ids[query], keys[query], made["ids"][row], made["keys"][row], score)],
-                        ["query", "query_key", "id", "key", "score"])
-
-        found = shards.mapInArrow(task, "query long, query_key long, id long, key long, score long")
+    every = stored(rows.where(usable(vector)).select(
+        F.monotonically_increasing_id().alias("id"), F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"),
+        F.coalesce(is_query, F.lit(False)).alias("is_query"), scaled(vector, scale).alias("v")), "vectors")
+    width = checked_width(every)
+
+    def columns(part):
+        return part["key"].to_numpy(), part["id"].to_numpy(), matrix(part["v"].chunk(0), width)
+
+    shards = make_shards(every.select("id", "key", "v"), shard_rows, lambda part: build_tree(*columns(part), leaf_rows), "trees")
+    queries = every.where("is_query").select("id", "key", "v")
+
+    def best(queries, leaves, name):
+        def task(tree, block):
+            keys, ids, vectors, least = block
+            query, row, score = search_tree(tree, vectors, ids, k, least, leaves)
+            return ids[query], keys[query], tree["ids"][row], tree["keys"][row], score
+
+        blocks = make_blocks(queries, query_block, lambda part: (*columns(part), part["least"].to_numpy()), name)
         place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key", "id"))
-        return found.withColumn("rank", place).where(F.col("rank") <= k)
-
-    def answers(block):
-        ids, keys = (np.array([q[c] for q in block], np.int64) for c in ("id", "key"))
-        vectors = np.zeros((len(block), width))
-        for n, q in enumerate(block):
-            vectors[n, :len(q.v)] = q.v
-        kth = {r.query: r.score for r in search(ids, keys, vectors, np.full(len(block), -np.inf), 1)
-               .where(F.col("rank") == k).select("query", "score").collect()}
-        return search(ids, keys, vectors, np.array([kth.get(i, -np.inf) for i in ids.tolist()]), None)
-
-    found, queries = None, every.where("is_query").select("id", "key", "v").toLocalIterator()
-    while (block := list(islice(queries, query_block))) or found is None:
-        more = answers(block)
-        found = more if found is None else found.unionByName(more)
-    return found.select("query_key", "rank", F.when(F.col("key") != _NO_KEY, F.col("key")).alias("key"), "score")
+        return search_all(shards, blocks, task, "query long, query_key long, id long, key long, score long") \
+            .withColumn("rank", place).where(F.col("rank") <= k)
+
+    none = F.lit(float("-inf"))
+    kth = best(queries.withColumn("least", none), 1, "queries").where(F.col("rank") == k).select("query", F.col("score").cast("double").alias("kth"))
+    bounded = stored(queries.join(kth, F.col("id") == F.col("query"), "left").select(*queries.columns, F.coalesce("kth", none).alias("least")), "bounds")
+    return best(bounded, None, "bounded-queries").select("query_key", "rank", F.when(F.col("key") != _NO_KEY, F.col("key")).alias("key"), "score")

@@ -95,11 +95,11 @@ def train(texts: list[bytes], labels: np.ndarray, dimensions: int = 8, filters:
 
     The first dimension starts as each bucket's smoothed log odds of the two classes,
     and one filter as a detector of it; everything else starts small and random.
-    Without texts of both classes every text scores as the class there is (0.5 if there are none).
+    Without texts of both classes there is nothing to tell toxic texts by, and every text scores as clean.
     """
     net = new_network(BUCKETS, WIDTHS, dimensions, filters)
     if len(set(labels.tolist())) < 2:
-        net.out[:], net.out_bias = 0, 0.0 if not len(labels) else 3.0 if labels[0] else -3.0
+        net.out[:], net.out_bias = 0, -3.0
         return ToxicityModel(net, {-1: 0.0})
     kept = max(1, int(len(texts) * (1 - held_back)))
     if len(set(labels[kept:].tolist())) < 2:
@@ -128,10 +128,17 @@ def fit(docs: DataFrame, labels: DataFrame, most_per_class: int = 1500, label: s
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text"):
-    """Column with each whole text's toxicity, 0 to 1; 0.5 is the threshold.  Null counts as empty."""
+    """Column with each whole text's toxicity, 0 to 1; 0.5 is the threshold.
+
+    Null counts as empty; equal texts score alike.
+    """
     return score_column(docs.sparkSession.sparkContext.broadcast(model), F.col(text), BYTES_AT_ONCE)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """The documents that score below the threshold, with their columns."""
+    """The documents that score below the threshold, with their columns.
+
+    Null and empty texts are clean, repeated rows share their fate, and a model that
+    learned from one class only, or from nothing, keeps all documents.
+    """
     return docs.where(score(docs, model, text) < 0.5)

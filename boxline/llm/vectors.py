@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-#: Scores below this stay exact as floating-point sums, with room for a place among a shard's rows.
-LARGEST_SCORE = 2 ** 50
+#: Scores below this stay exact as floating-point sums, and leave a 64-bit number room for a place among a shard's rows.
+LARGEST_SCORE = 2 ** 44
 
 
 def usable(vector: str) -> Column:
@@ -63,14 +63,28 @@ def make_shards(rows: DataFrame, shard_rows: int, build: Callable[[pa.Table], ob
 
 
 def make_blocks(rows: DataFrame, block_rows: int, build: Callable[[pa.Table], object], name: str) -> DataFrame:
-    """``build`` applied to blocks of at most ``block_rows`` rows: (content)."""
+    """``build`` applied to blocks of about ``block_rows`` rows, neighbours in ``v[0]`` together: (content).
+
+    ``rows`` are read more than once, so they should be stored.
+    """
     def block(batches):
+        parts, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, block_rows):
-                part = pa.Table.from_batches([batch.slice(start, block_rows)]).combine_chunks()
-                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(build(part), 5)], pa.binary())], ["content"])
-
-    return stored(rows.mapInArrow(block, "content binary"), name)
+                parts.append(batch.slice(start, block_rows))
+                size += parts[-1].num_rows
+                if size >= 2 * block_rows:
+                    yield made(parts)
+                    parts, size = [], 0
+        if size:
+            yield made(parts)
+
+    def made(parts):
+        content = pickle.dumps(build(pa.Table.from_batches(parts).combine_chunks()), 5)
+        return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
+
+    count = -(-rows.count() // block_rows) or 1
+    return stored(rows.repartitionByRange(count, F.get("v", F.lit(0)), "id").mapInArrow(block, "content binary"), name)
 
 
 def search_all(shards: DataFrame, blocks: DataFrame, search: Callable[[object, object], Iterable[np.ndarray]], schema: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import re
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from boxline.llm import mixing, queries
@@ -45,6 +47,65 @@ def test_targets_and_taken_words(spark, request, folder):
     assert sorted(map(str, rows)) == sorted(map(str, queries.source_mix(spark, data).collect()))
 
 
+def spark_hash(*values):
+    """Signed 64-bit hash of texts and integers, each seeded with that of the values before; nulls change nothing."""
+    h = 42
+    for v in values:
+        if v is not None:
+            content = v.encode() if isinstance(v, str) else struct.pack("<i" if isinstance(v, Small) else "<q", v)
+            h = xxhash.xxh64_intdigest(content, h)
+    return h - (h >> 63 << 64)
+
+
+class Small(int):
+    """A 32-bit integer."""
+
+
+def plain_permutation(place, size, *keys):
+    bits = size.bit_length() - 1
+    mask = (1 << bits) - 1
+    for n in range(1, mixing.PERMUTATION_ROUNDS + 1):
+        key = spark_hash(*keys, Small(n))
+        if place <= mask:
+            place = ((place ^ key) & mask) * mixing.MULTIPLIER & mask
+            place ^= place >> (bits // 2 + 1)
+        place = (place + size - mask - 1) % size
+    return place
+
+
+def plain_mix(docs, block_words=64):
+    """Words taken of each (doc_id, size), slot by slot."""
+    streams, out = defaultdict(list), []
+    for d in docs:
+        n = len(re.findall(r"[^\x20\x09-\x0D]+", d.text or ""))
+        streams[d.source].append((spark_hash(d.text, d.source, d.doc_id), n, d.doc_id))
+    targets = level_targets({s: sum(n for _, n, _ in rows) for s, rows in streams.items()})
+    for number, source in enumerate(sorted(streams, key=lambda s: (s is None, (s or "").encode()))):
+        rows = sorted(streams[source], key=lambda r: (r[0] % mixing.STRETCHES, r[0]))
+        words = sum(n for _, n, _ in rows)
+        blocks, times = -(-words // block_words), Counter()
+        for k in range(min(round(targets[source] * blocks / words), 3 * blocks) if words else 0):
+            times[plain_permutation(k % blocks, blocks, Small(number), k // blocks)] += 1
+        start = 0
+        for _, n, doc_id in rows:
+            out.append((doc_id, n, sum(times[w // block_words] for w in range(start, start + n))))
+            start += n
+    return Counter(out)
+
+
+def test_taken_words_equal_a_plain_mix(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").collect()
+    assert Counter((r.doc_id, r["size"], r.taken) for r in queries.source_mix(spark, odd).collect()) == plain_mix(docs)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 64, 1000, 4097])
+def test_permutations_reach_every_place(spark, size):
+    places = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(1), F.lit(2)).alias("p")).collect()
+    assert sorted(r.p for r in places) == list(range(size))
+    if size > 64:  # neighbours part, and few places keep their number
+        assert sum(abs(a.p - b.p) < size / 100 for a, b in zip(places, places[1:])) < size / 20
+
+
 def test_capped_sources_share_the_excess(spark):
     sizes = {"a": 10, "b": 1000, "c": 5, "d": 0, None: 3000, "é": 70}
     frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long")

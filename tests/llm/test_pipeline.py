@@ -1,5 +1,6 @@
 import brute
 import corpus_pipeline
+from boxline.llm import toxicity
 from boxline.llm.common import read
 
 
@@ -25,3 +26,10 @@ def test_empty_tables(spark, odd):
     docs = read(spark, odd, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_toxicity_stage_keeps_all_documents_it_cannot_judge(spark, odd):
+    """Without usable labels, or with those of one class, nothing tells toxic documents from others."""
+    docs, labels = read(spark, odd, "documents"), read(spark, odd, "labels")
+    for known in (labels.limit(0), labels.where("toxic = 1"), labels.where("toxic = 0"), labels.selectExpr("doc_id", "null toxic")):
+        assert toxicity.drop_toxic(docs, toxicity.fit(docs, known)).count() == docs.count()

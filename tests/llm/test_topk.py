@@ -34,3 +34,5 @@ def test_ties_small_trees_and_many_blocks(spark):
     assert sorted((tuple(r) for r in got.collect()), key=str) == plain_search(vectors, 7, 5)
     assert topk.top_k(rows.limit(0), F.col("vec_id") % 5 == 0).collect() == []
     assert topk.top_k(rows.limit(1), F.col("vec_id") % 5 == 0).collect() == []
+    with pytest.raises(ValueError, match="exact"):
+        topk.top_k(rows, F.col("vec_id") % 5 == 0, scale=1e9)
