@@ -1,9 +1,11 @@
 """Secrets in documents: fixed patterns, and a character network over every other candidate.
 
 Patterns find assignments to secret-like names, cloud access keys and long hexadecimal
-strings.  Other long tokens with letters and digits are candidates: a convolutional network reads each with
-its surroundings, having learned from the patterns' findings what secrets and other
-tokens look like, and those above its threshold are reported as well.
+strings.  Other long tokens, and shorter values that follow a colon or an equals sign, are candidates: a
+convolutional network reads each with its surroundings, and those above its threshold are reported as well.
+
+The patterns' findings are the labelled secrets it learns from.  The other candidates have no labels, as
+secrets may be among them; only those that look less like a secret than nearly all known ones count as harmless.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +27,42 @@ from .labelled import sigmoid
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(?=[apst])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.ASCII | re.IGNORECASE)
-#: Both other patterns, and every other candidate, lie within such a run.
+#: Both other patterns, and every other long candidate, lie within such a run.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _ACCESS, _HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
-_MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
+#: A value of six characters or more that something is set to, but no address.
+_SET = re.compile(r"""[:=](?!//)\x20*["']?([A-Za-z0-9+/_.=-]{6,})""")
 
 BEFORE, AFTER = 24, 8  # characters of context on either side
 WIDTHS = (3, 5)
+_EVERY = np.arange(1 + 3 * 129)[:, None]  # all symbols, each with an embedding of its own
 _SPAN = "struct<kind:int,start:int,end:int,before:string,value:string,after:string>"
 
 
 def find_candidates(text: str) -> list[tuple[int, int, int, int, int]]:
     """(kind, start, end, value start, value end) of all pattern matches and other candidates.
 
-    Pattern matches are leftmost and don't overlap others of their kind.  Places count code points.
+    Pattern matches are leftmost and don't overlap others of their kind; other candidates overlap
+    nothing.  Places count code points.
     """
-    assigned = []
+    found, others = [], []
     if ":" in text or "=" in text:
-        assigned = [(0, *m.span(), *m.span(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    found, others, starts = [], [], [a[1] for a in assigned]
+        found = [(0, *m.span(), *m.span(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+        others = [m.span(1) for m in _SET.finditer(text)]
     for token in _TOKEN.finditer(text):
         inside = [(kind, *m.span(), *m.span()) for kind, pattern in ((1, _ACCESS), (2, _HEX))
                   for m in pattern.finditer(text, *token.span())]
         found += inside
-        if not inside and _MIXED.match(token.group()):
-            before = bisect_left(starts, token.end())  # assignments that start before the token ends
-            if not before or assigned[before - 1][2] <= token.start():
-                others.append((3, *token.span(), *token.span()))
-    return assigned + found + others
+        if not inside:
+            others.append(token.span())
+    # The candidate that starts first counts, and of several the longest.
+    taken, free = sorted(f[1:3] for f in found), []
+    ends = list(accumulate((b for _, b in taken), max))
+    for a, b in sorted(others, key=lambda o: (o[0], -o[1])):
+        before = bisect_left(taken, (b,))  # findings that start before the candidate ends
+        if (not before or ends[before - 1] <= a) and (not free or free[-1][2] <= a):
+            free.append((3, a, b, a, b))
+    return found + free
 
 
 def candidates(text):
@@ -98,29 +109,50 @@ class SecretModel:
 
 def train(found: list[tuple[str, str, str]], labels: np.ndarray, recall: float = 0.99, epochs: int = 8,
           held_back: float = 0.3) -> SecretModel:
-    """Fit on labelled findings; the threshold is the highest that finds ``recall`` of those held back.
+    """Fit on labelled findings; the threshold is the highest that finds ``recall`` of the secrets held back.
 
-    It never lies below even odds.  Without findings of both classes nothing is ever above it.
+    Without findings of both classes nothing is ever above it.
     """
     model = SecretModel(new_network(1 + 3 * 129, WIDTHS, dimensions=8, filters=12))
     kept = int(len(found) * (1 - held_back))
     if min(len(set(labels[:kept].tolist())), len(set(labels[kept:].tolist()))) < 2:
         return model
-    every = np.arange(1 + 3 * 129)[:, None]
-    model.net.fit([(every, _symbols(*f)) for f in found[:kept]], labels[:kept], epochs)
+    model.net.fit([(_EVERY, _symbols(*f)) for f in found[:kept]], labels[:kept], epochs)
     secrets = model.margins([f for f, y in zip(found[kept:], labels[kept:]) if y])
-    model.threshold = max(0.0, float(np.quantile(secrets, 1 - recall)))
+    model.threshold = float(np.quantile(secrets, 1 - recall))
     return model
 
 
+def train_unlabelled(secrets: list[tuple[str, str, str]], others: list[tuple[str, str, str]], spies: float = 0.2,
+                     **options) -> SecretModel:
+    """Fit on known secrets and on candidates of which some may be secrets too.
+
+    A first network tells secrets from others by their values alone, with a share of the secrets hidden among
+    the others as spies.  What it puts below nearly all of the spies is harmless; the second network
+    learns from that only, and reads every value with its surroundings and without.
+    """
+    if not secrets or not others:
+        return train([], np.empty(0))
+    bare = lambda found: [("", value, "") for _, value, _ in found]
+    hidden = max(1, int(len(secrets) * spies))
+    first = SecretModel(new_network(1 + 3 * 129, WIDTHS, dimensions=8, filters=12))
+    first.net.fit([(_EVERY, _symbols(*f)) for f in bare([*secrets, *others])],
+                  np.repeat([0.0, 1.0, 0.0], [hidden, len(secrets) - hidden, len(others)]), 8)
+    cut = np.quantile(first.margins(bare(secrets[:hidden])), 0.05)
+    harmless = [f for f, m in zip(others, first.margins(bare(others))) if m < cut]
+    rows = [*secrets, *bare(secrets), *harmless, *bare(harmless)]
+    labels = np.repeat([1.0, 0.0], [2 * len(secrets), 2 * len(harmless)])
+    order = np.random.default_rng(0).permutation(len(rows))
+    return train([rows[i] for i in order], labels[order], **options)
+
+
 def fit(found: DataFrame, column: str, most_per_class: int = 1000, **options) -> SecretModel:
     """Train on distinct candidates, at most ``most_per_class`` that patterns found and as many others."""
     spans = found.select(F.explode(column).alias("c")).select(
-        "c.before", "c.value", "c.after", (F.col("c.kind") < 3).cast("int").alias("label")).distinct()
-    rows = [r for value in (0, 1) for r in spans.where(F.col("label") == value)
-            .orderBy(F.xxhash64("before", "value", "after"), "value").limit(most_per_class).collect()]
-    order = np.random.default_rng(0).permutation(len(rows))
-    return train([tuple(rows[i])[:3] for i in order], np.array([rows[i].label for i in order], np.float64), **options)
+        "c.before", "c.value", "c.after", (F.col("c.kind") < 3).alias("known")).distinct()
+    sample = lambda known: [tuple(r) for r in spans.where(F.col("known") == known).drop("known")
+                            .orderBy(F.xxhash64("before", "value", "after"), "value").limit(most_per_class).collect()]
+    return train_unlabelled(sample(True), sample(False), **options)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", **options) -> DataFrame:
