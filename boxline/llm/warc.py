@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 from base64 import b32decode, b32encode
 from hashlib import sha1
+from io import BufferedReader, BytesIO
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
@@ -26,9 +27,28 @@ ARC_FIELDS = {
 }
 
 
-def _plain(content: bytes) -> bytes:
-    """An archive's bytes, unpacked if it is compressed as a whole or by record."""
-    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+#: What ends a WARC record.
+_END = b"\r\n\r\n"
+#: Bytes of records that a task holds at a time, and that go into one WARC file; a larger record is alone.
+BATCH_BYTES = 8 << 20
+
+
+def _opened(content: bytes) -> BufferedReader:
+    """An archive's bytes as a stream, unpacked on the way if it is compressed as a whole or by record."""
+    return BufferedReader(gzip.GzipFile(fileobj=BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content))
+
+
+def _by_bytes(items, size, most: int):
+    """Lists of consecutive items of at most ``most`` bytes; a larger item is alone."""
+    held, total = [], 0
+    for item in items:
+        if held and total + size(item) > most:
+            yield held
+            held, total = [], 0
+        held.append(item)
+        total += size(item)
+    if held:
+        yield held
 
 
 def parse_arc(content: bytes):
@@ -37,27 +57,27 @@ def parse_arc(content: bytes):
     The record that describes the file is left out.  A header line that doesn't fit
     the file's version, or a block that ends too soon, raises ValueError.
     """
-    content, at, fields = _plain(content), 0, None
-    while at < len(content):
-        if content[at] in b"\r\n":
-            at += 1
+    source, at, fields = _opened(content), 0, None
+    while full := source.readline():
+        line = full.lstrip(b"\r\n")
+        start, at = at + len(full) - len(line), at + len(full)
+        if not line:
             continue
-        end = content.find(b"\n", at)
-        line = content[at:end if end >= 0 else len(content)].rstrip(b"\r")
-        length, start = line.rpartition(b" ")[2], at + len(line) + 1 + (content[end - 1:end] == b"\r")
-        if not length.isdigit() or start + int(length) > len(content):
-            raise ValueError(f"no whole ARC record at byte {at}")
-        block = content[start:start + int(length)]
+        line = line.rstrip(b"\r\n")
+        length = line.rpartition(b" ")[2]
+        block = source.read(int(length)) if length.isdigit() else b""
+        if not length.isdigit() or len(block) < int(length):
+            raise ValueError(f"no whole ARC record at byte {start}")
+        at += len(block)
         if fields is None:
             fields = ARC_FIELDS.get(block[:1])
             if not line.startswith(b"filedesc:") or fields is None:
                 raise ValueError("not an ARC file of version 1 or 2")
-        else:
-            values = line.rsplit(b" ", len(fields) - 1)
-            if len(values) != len(fields):
-                raise ValueError(f"ARC header with {len(values)} fields instead of {len(fields)} at byte {at}")
-            yield dict(zip(fields, values), at=at), block
-        at = start + int(length)
+            continue
+        values = line.rsplit(b" ", len(fields) - 1)
+        if len(values) != len(fields):
+            raise ValueError(f"ARC header with {len(values)} fields instead of {len(fields)} at byte {start}")
+        yield dict(zip(fields, values), at=start), block
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -78,20 +98,21 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     An identifier is a UUID of the file's name and the record's place in it.
     """
+    def record(name, head, block):
+        text = {k: v.decode("utf-8", "replace") for k, v in head.items() if k != "at"}
+        http, payload = _split_http(block)
+        d = text["date"] + "00000101000000"[len(text["date"]):]
+        return {"record_id": f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name}#{head["at"]}')}>",
+                "url": text["url"], "ip": text["ip"], "content_type": text["content_type"],
+                "date": f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
+                "http_head": http.decode("latin-1"), "payload": payload, "payload_sha1": sha1(payload).hexdigest()}
+
     def task(batches):
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                rows = []
-                for head, block in parse_arc(content.as_py()):
-                    text = {k: v.decode("utf-8", "replace") for k, v in head.items() if k != "at"}
-                    http, payload = _split_http(block)
-                    d = text["date"] + "00000101000000"[len(text["date"]):]
-                    rows.append({
-                        "record_id": f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name.as_py()}#{head["at"]}')}>",
-                        "url": text["url"], "ip": text["ip"], "content_type": text["content_type"],
-                        "date": f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
-                        "http_head": http.decode("latin-1"), "payload": payload, "payload_sha1": sha1(payload).hexdigest()})
-                yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                rows = (record(name, *found) for found in parse_arc(content.as_py()))
+                for part in _by_bytes(rows, lambda r: len(r["payload"]), BATCH_BYTES):
+                    yield pa.RecordBatch.from_pylist(part, schema=_RECORD)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content").mapInArrow(task, _RECORD_DDL)
@@ -131,37 +152,37 @@ def warc_record(row: dict) -> bytes:
     return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 2000) -> None:
-    """Write records with ``refers_to`` as compressed WARC files.
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write records with ``refers_to`` as compressed WARC files of about BATCH_BYTES before compression.
 
     Files are short because a task reads a file whole.
     """
     def task(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array([warc_record(row)], pa.binary())], ["record"])
+        made = (warc_record(row) for batch in batches for n in range(batch.num_rows) for row in batch.slice(n, 1).to_pylist())
+        for part in _by_bytes(made, len, BATCH_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array([_END.join(part)], pa.binary())], ["records"])
 
-    records.select(*_RECORD.names, "refers_to").mapInArrow(task, "record binary") \
-        .select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n") \
-        .option("maxRecordsPerFile", records_per_file) \
+    records.select(*_RECORD.names, "refers_to").mapInArrow(task, "records binary") \
+        .select(F.col("records").cast("string")).write.option("lineSep", _END.decode()) \
+        .option("maxRecordsPerFile", 1) \
         .option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
 
 
 def parse_warc(content: bytes):
     """Header fields (lower-case names) and block of each record of a WARC file."""
-    content, at = _plain(content), 0
-    while at < len(content):
-        end = content.find(b"\r\n\r\n", at)
-        if end < 0 or not content.startswith(b"WARC/", at):
-            raise ValueError(f"no WARC record at byte {at}")
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(head["content-length"])
-        if at > len(content):
+    source = _opened(content)
+    while line := source.readline():
+        if not line.startswith(b"WARC/"):
+            raise ValueError("no WARC record where one should start")
+        head = {}
+        while (line := source.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            head[name.strip().lower()] = value.strip()
+        block = source.read(int(head["content-length"]))
+        if len(block) < int(head["content-length"]):
             raise ValueError("a WARC record ends too soon")
-        yield head, content[start:at]
-        at += 4
+        yield head, block
+        source.read(len(_END))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -173,19 +194,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     schema = pa.schema([(c, pa.string()) for c in ("record_id", "record_type", "url", "date", "refers_to",
                                                    "payload_sha1", "http_head")] + [("payload", pa.binary())])
 
+    def record(head, block):
+        http, payload = _split_http(block)
+        digest = head.get("warc-payload-digest", "").partition(":")[2]
+        return {"record_id": head["warc-record-id"], "record_type": head["warc-type"],
+                "url": head.get("warc-target-uri"), "date": head.get("warc-date"),
+                "refers_to": head.get("warc-refers-to"), "payload_sha1": b32decode(digest).hex() if digest else None,
+                "http_head": http.decode("latin-1"), "payload": None if head["warc-type"] == "revisit" else payload}
+
     def task(batches):
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for head, block in parse_warc(content.as_py()):
-                    http, payload = _split_http(block)
-                    digest = head.get("warc-payload-digest", "").partition(":")[2]
-                    rows.append({
-                        "record_id": head["warc-record-id"], "record_type": head["warc-type"],
-                        "url": head.get("warc-target-uri"), "date": head.get("warc-date"),
-                        "refers_to": head.get("warc-refers-to"), "payload_sha1": b32decode(digest).hex() if digest else None,
-                        "http_head": http.decode("latin-1"), "payload": None if head["warc-type"] == "revisit" else payload})
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                rows = (record(*found) for found in parse_warc(content.as_py()))
+                for part in _by_bytes(rows, lambda r: len(r["payload"] or b""), BATCH_BYTES):
+                    yield pa.RecordBatch.from_pylist(part, schema=schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("content")
     return files.mapInArrow(task, "record_id string, record_type string, url string, date string, refers_to string, "
@@ -198,6 +220,13 @@ def http_field(name: str):
     return F.when(found != "", found)
 
 
+def with_kept(records: DataFrame, column, name: str) -> DataFrame:
+    """Records with ``name``: what ``column`` is in the record that a revisit refers to; null for other records."""
+    kept = records.where("record_type <> 'revisit'").select(F.col("record_id").alias("_kept"), column.alias(name))
+    revisits = records.where("refers_to is not null").join(kept, F.col("refers_to") == F.col("_kept"), "left").drop("_kept")
+    return records.where("refers_to is null").withColumn(name, F.lit(None).cast(kept.schema[name].dataType)).unionByName(revisits)
+
+
 def convert_archives(spark: SparkSession, arc_path: str, newest: list | None = None, least_bytes: int = 1000) -> str:
     """Convert all ARC files below a folder to WARC files in the shared folder; returns their folder.
 

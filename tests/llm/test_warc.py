@@ -53,3 +53,25 @@ def test_broken_archives_raise(content):
 def test_windows_line_ends_and_empty_files():
     assert [b for _, b in warc.parse_arc(arc_file(1, [(b"u", b"2001", b"a\nb")]).replace(b" 3\na", b" 3\r\na"))] == [b"a\nb"]
     assert list(warc.parse_arc(b"")) == []
+
+
+def test_large_pages_pass_through_files_of_bounded_size(spark, scratch, monkeypatch):
+    """Made-up pages of up to three megabytes; batches and files hold one megabyte or a single page."""
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1 << 20)
+    sizes = [3 << 20, 10, 700_000, 700_000, 0, 200_000, 2 << 20]
+    records = [(b"http://a.example/%d" % n, b"20200101000000", PAGE % n + b"%d" % n * size) for n, size in enumerate(sizes)]
+    with open(f"{scratch}/x.arc", "wb") as f:
+        f.write(arc_file(1, records))
+    path = warc.convert_archives(spark, scratch)
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    held = [[len(block) for _, block in warc.parse_warc(bytes(r.content))] for r in files]
+    assert sorted(map(len, held)) == [1, 1, 2, 3] and all(len(h) == 1 or sum(h) <= 1 << 20 for h in held)
+    assert sorted(len(r.payload) for r in warc.read_warc(spark, path).collect()) == sorted(sizes)
+
+
+def test_no_archives_and_no_pages(spark, scratch):
+    with open(f"{scratch}/x.arc", "wb") as f:
+        f.write(arc_file(2, []))
+    assert warc.read_arc(spark, scratch).count() == 0
+    records = warc.with_kept(warc.read_warc(spark, warc.convert_archives(spark, scratch)), F.col("url"), "kept_url")
+    assert records.collect() == []
