@@ -17,7 +17,7 @@ from ..operators import players as P
 from ..operators import timeseries as T
 from ..plans import forest
 from ..plans.ridge import RidgeClassifier, RidgeClassifierModel
-from ..plans.selection import forward_select, seasons_to_test, segment_of, walk_forward, walk_forward_models
+from ..plans.selection import forward_select_by_time, seasons_to_test, walk_forward, walk_forward_models
 from ..session import workspace_dir
 from ..sources.store import dataset_tag, input_fingerprint, load_or_build, materialize, write_once
 from ..sources.tables import read_table
@@ -48,20 +48,13 @@ AWARD_KEY = ["LEAGUE_ID", "SEASON", "PLAYER_ID"]
 
 # ---------------------------------------------------------------- game models
 
-def _positioned(rows: DataFrame):
-    positioned, n = T.with_positions(rows)
-    return positioned, segment_of(F.col("position"), n)
-
-
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten game statistics chosen greedily for a ridge classifier on three time-ordered folds."""
     clean = clean_log_by_team(spark, data_dir)
     rows = T.with_next_target(clean).where(F.col("target") != 2) \
         .select("team", "date", "target", *SELECTION_CANDIDATES).dropna(subset=SELECTION_CANDIDATES)
     rows = G.minmax_scale(rows, SELECTION_CANDIDATES)
-    positioned, segment = _positioned(rows)
-    steps = forward_select(positioned, SELECTION_CANDIDATES, "target", segment, SELECTION_ROUNDS,
-                           RIDGE_ALPHA)
+    steps = forward_select_by_time(rows, SELECTION_CANDIDATES, "target", "date", "team", SELECTION_ROUNDS, RIDGE_ALPHA)
     return spark.createDataFrame([(s.feature, s.round, s.n_correct) for s in steps],
                                  "feature string, round int, n_correct bigint")
 
@@ -206,9 +199,8 @@ def next_game_model_table(spark: SparkSession, data_dir: str, align_next: bool =
 
 def _selected_backtest(rows: DataFrame, candidates: list[str], fit_before=None) -> DataFrame:
     chosen_on = rows if fit_before is None else rows.where(F.col("season") < fit_before)
-    positioned, segment = _positioned(chosen_on.select("team", "date", "target", *candidates))
-    steps = forward_select(positioned, candidates, "target", segment,
-                           min(GAME_MODEL_FEATURES, len(candidates)), RIDGE_ALPHA)
+    steps = forward_select_by_time(chosen_on, candidates, "target", "date", "team",
+                                   min(GAME_MODEL_FEATURES, len(candidates)), RIDGE_ALPHA)
     chosen = [s.feature for s in steps]
     preds = walk_forward(rows, chosen, "target", "season", keep=["team", "date", "season", "target"],
                          alpha=RIDGE_ALPHA)

@@ -52,9 +52,10 @@ class RidgeModel:
     b: float
 
 
-def model_table(df: DataFrame, features: Sequence[str], label: str, group) -> DataFrame:
-    """Rows as (group, feature array, +/-1 label) for the passes below."""
+def model_table(df: DataFrame, features: Sequence[str], label: str, group, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows as (group, feature array, +/-1 label) for the passes below, after the columns ``keep``."""
     return df.select(
+        *keep,
         group.cast("long").alias(GROUP),
         F.array(*[F.col(c).cast("double") for c in features]).alias(FEATURES),
         F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias(LABEL))

@@ -12,8 +12,9 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-from .linear import Moments, correct_counts, fit_ridge, model_table, moments_by_group, predict_by_group
+from ..session import ensure_checkpoint_dir, workspace_dir
+from ..sources.store import materialize
+from .linear import FEATURES, GROUP, LABEL, Moments, correct_counts, fit_ridge, model_table, moments_by_group, predict_by_group
 
 
 def segment_of(position: Column, n: int, n_splits: int = 3) -> Column:
@@ -30,6 +31,31 @@ def segment_of(position: Column, n: int, n_splits: int = 3) -> Column:
     return expr.otherwise(F.lit(n_splits))
 
 
+def first_tested(rows: DataFrame, date: str, key: str, n_splits: int = 3) -> list[tuple]:
+    """(date, key) of the first row of each test fold of ``segment_of``, with rows ordered by date and key.
+
+    Found by counting, not by sorting the rows: their number on every date tells the fold's
+    first date, and only that date's rows are then ordered by key.
+    """
+    counts = sorted(map(tuple, rows.groupBy(date).count().collect()))  # one per date
+    n = sum(count for _, count in counts)
+    size, found, before = n // (n_splits + 1), [], 0
+    starts = [n - (n_splits - k) * size for k in range(n_splits)] if size else []
+    for day, count in counts:
+        for start in (s for s in starts if before <= s < before + count):
+            found.append((day, rows.where(F.col(date) == day).select(key).orderBy(key).offset(start - before).first()[0]))
+        before += count
+    return found
+
+
+def segment_by_time(rows: DataFrame, date: str, key: str, n_splits: int = 3) -> Column:
+    """The segment of ``segment_of`` for rows ordered by date and key."""
+    segment = F.lit(0)
+    for day, first in first_tested(rows, date, key, n_splits):
+        segment = segment + ((F.col(date) > day) | ((F.col(date) == day) & (F.col(key) >= first))).cast("int")
+    return segment
+
+
 @dataclass
 class SelectionStep:
     feature: str
@@ -39,20 +65,34 @@ class SelectionStep:
 
 def forward_select(rows: DataFrame, candidates: Sequence[str], label: str, segment: Column,
                    n_select: int, alpha: float = 1.0, n_splits: int = 3) -> list[SelectionStep]:
+    """``select_features`` from rows whose time segment (see ``segment_of``) is given."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return select_features(model_table(rows, candidates, label, segment).checkpoint(eager=True), candidates, n_select, alpha, n_splits)
+
+
+def forward_select_by_time(rows: DataFrame, candidates: Sequence[str], label: str, date: str, key: str,
+                           n_select: int, alpha: float = 1.0, n_splits: int = 3) -> list[SelectionStep]:
+    """``select_features`` from rows in the order of ``date`` and ``key``, which are written once."""
+    spark = rows.sparkSession
+    table = materialize(spark, model_table(rows, candidates, label, F.lit(0), [date, key]), workspace_dir(spark, "tables", "selection"))
+    return select_features(table.select(segment_by_time(table, date, key, n_splits).cast("long").alias(GROUP), FEATURES, LABEL),
+                           candidates, n_select, alpha, n_splits)
+
+
+def select_features(table: DataFrame, candidates: Sequence[str], n_select: int, alpha: float = 1.0,
+                    n_splits: int = 3) -> list[SelectionStep]:
     """Greedy forward selection scored by correct predictions over expanding folds.
 
-    ``segment`` numbers each row's time segment (see ``segment_of``).  Each
+    ``table`` is a stored ``model_table`` of the candidates, grouped by time segment.  Each
     round refits, for every remaining candidate and fold, a ridge model on
     the chosen features plus that candidate, and adds the candidate with the
     most correct test predictions summed over folds; ties go to the earlier
     candidate.  One pass computes the per-segment moments, then each round
-    is one scoring pass over the cached model table.
+    is one scoring pass over the table.
     """
     p = len(candidates)
     if n_select > p:
         raise ValueError(f"cannot select {n_select} of {p} candidates")
-    ensure_checkpoint_dir(rows.sparkSession)
-    table = model_table(rows, candidates, label, segment).checkpoint(eager=True)
     moments = moments_by_group(table, p)
     zero = Moments.zero(p)
     train = []

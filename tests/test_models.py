@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boxline.jobs import models
 from boxline.plans import forest
 from boxline.plans.linear import fit_ridge, model_table, moments_by_group
-from boxline.plans.selection import forward_select, segment_of, seasons_to_test, walk_forward, walk_forward_models
+from boxline.plans.selection import forward_select, segment_by_time, segment_of, seasons_to_test, walk_forward, walk_forward_models
 
 
 def ridge_numpy(x, y, alpha=1.0):
@@ -113,6 +113,16 @@ def test_segments(spark):
     assert got == [0, 0, 0, 0, 1, 1, 2, 2, 3, 3]
 
 
+@pytest.mark.parametrize("n", [0, 3, 10, 203])
+def test_segments_by_counting_equal_those_by_position(spark, n):
+    rows = [(i * i % 7, f"t{i * 37 % 211:03d}", i) for i in range(n)]
+    df = spark.createDataFrame(rows, "day int, team string, i int")
+    places = {i: p for p, (_, _, i) in enumerate(sorted(rows))}
+    want = df.select("i", segment_by_time(df, "day", "team").alias("s")).collect()
+    by_place = {r.position: r.s for r in spark.range(n).toDF("position").select("position", segment_of(F.col("position"), n).alias("s")).collect()}
+    assert {r.i: r.s for r in want} == {i: by_place[p] for i, p in places.items()}
+
+
 def test_forest_invariants(spark, sf001, scratch):
     from boxline.jobs.models import award_features
     from boxline.jobs.players import training_rows
