@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..functions.seasons import season_year_of_date
 from ..functions.tables import box_score, scheduled_games
 from ..operators import pages as W
 from ..operators import standings as S
 from ..operators import timeseries as T
-from ..plans.linear import fit_ridge, model_table, moments_by_group
+from ..plans.linear import Moments, fit_ridge, model_table, moments_by_group, predict_by_group
 from ..session import workspace_dir
 from ..sources.schemas import GAME_STATS, TEAM_GAME_LOG
 from ..sources.store import dataset_tag, materialize, read_or_empty
 from ..sources.tables import read_table
 from .games import clean_game_log, clean_log_by_team
-from .models import MATCHUP_FEATURES, RIDGE_ALPHA
+from .models import MATCHUP_FEATURES, RIDGE_ALPHA, matchup_table
 
 PAGE_GAME = StructType([*TEAM_GAME_LOG.fields, StructField("page_id", LongType())])
 REJECTED_PAGE = "page_id long, url string, fetched_at timestamp, reason string"
@@ -163,3 +164,67 @@ def forecast_games(games: DataFrame, clean: DataFrame) -> DataFrame:
 def forecast_scheduled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner of every scheduled game not yet played, from both teams' ten-game form and the venue."""
     return forecast_games(unplayed_games(read_table(spark, data_dir, "fetched_pages")), clean_log_by_team(spark, data_dir))
+
+
+def project_standings(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
+    """Standings of the season under way once the scheduled games end as ``forecasts`` (stored) says.
+
+    The season is that of the first scheduled game, and records count the log before that day.  Leagues
+    without a scheduled game of a team with a record are left out.
+    """
+    as_of, season = forecasts.select(F.min("date"), season_year_of_date(F.min("date"))).first()
+    record = clean.where((F.col("season") == season) & (F.col("date") < as_of)).groupBy("league", "season", "team").agg(
+        F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"))
+    sides = F.array(*[F.struct(F.col(side).alias("team"), (F.col("home_wins") == won).alias("ahead")) for side, won in (("home", 1), ("visitor", 0))])
+    ahead = forecasts.where(season_year_of_date(F.col("date")) == season).select(F.inline(sides)).groupBy("team").agg(
+        F.count("*").alias("games_left"), F.count_if("ahead").alias("wins_ahead"), F.count_if(F.col("ahead").isNull()).alias("undecided"))
+    counts = ["games_left", "wins_ahead", "undecided"]
+    table = materialize(clean.sparkSession, record.join(ahead, "team", "left").fillna(0, counts),
+                        workspace_dir(clean.sparkSession, "tables", "projected"))
+    playing = table.where("games_left > 0").select("league").distinct()
+    projected = F.col("wins") + F.col("wins_ahead")
+    ranked = T.with_ranks(table.join(playing, "league", "left_semi").withColumn("projected_wins", projected)
+                          .withColumn("_projected", -projected).withColumn("_wins", -F.col("wins")), "league", ["_projected", "_wins", "team"])
+    return ranked.select("league", "season", "team", "rank", "wins", "losses", *counts, "projected_wins")
+
+
+def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every team finishes the season under way: wins so far and those forecast in its scheduled games."""
+    forecasts = materialize(spark, forecast_scheduled_games(spark, data_dir), workspace_dir(spark, "tables", "forecasts"))
+    return project_standings(forecasts, clean_game_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- playoff games
+
+def backtest_playoffs(playoffs: DataFrame, clean: DataFrame, matchups: DataFrame) -> DataFrame:
+    """Playoff games predicted from both teams' form by the matchup model of all earlier seasons.
+
+    ``playoffs`` (stored) are game-log rows; forms come from the regular season alone.
+    """
+    games = playoffs.where("home = 1").select("game_id", "league", "season", "date", F.col("team").alias("home"),
+                                              F.col("team_opp").alias("visitor"), F.col("won").cast("int").alias("actual"))
+    moments = moments_by_group(model_table(matchups, MATCHUP_FEATURES, "target", F.col("season")), len(MATCHUP_FEATURES))
+    models = {}
+    for season in (r.season for r in games.select("season").distinct().collect()):
+        earlier = sum((m for s, m in moments.items() if s < season), Moments.zero(len(MATCHUP_FEATURES)))
+        if earlier.n:
+            models[season] = fit_ridge(earlier, range(len(MATCHUP_FEATURES)), RIDGE_ALPHA)
+    form = T.with_rolling_means(clean.select("team", "date", "season", F.col("won").alias("win_rate")), ["win_rate"], suffix="_10") \
+        .select("team", F.col("season").alias("_season"), F.col("date").alias("_date"), "win_rate_10")
+    # A team's season has at most a few dozen games, so each playoff game meets few rows.
+    sides = games.select("game_id", "season", "date", F.explode(F.array("home", "visitor")).alias("team"))
+    last = sides.join(form, "team").where("season = _season and _date < date").groupBy("game_id", "team").agg(
+        F.max_by("win_rate_10", "_date").alias("form"))
+    last = materialize(clean.sparkSession, last, workspace_dir(clean.sparkSession, "tables", "playoff_forms"))
+    of = lambda side: last.select("game_id", F.col("team").alias(side), F.col("form").alias(f"{side}_form"))
+    rows = games.join(of("home"), ["game_id", "home"], "left").join(of("visitor"), ["game_id", "visitor"], "left").select(
+        "*", F.lit(1).alias("home_next"), F.col("home_form").alias("win_rate_10"), F.col("visitor_form").alias("opp_win_rate_10"))
+    keep = ["game_id", "league", "season", "date", "home", "visitor", "home_form", "visitor_form"]
+    scored = predict_by_group(rows, MATCHUP_FEATURES, "season", models, [*keep, "actual"], "predicted", "score")
+    return scored.select(*keep, "score", "predicted", "actual")
+
+
+def playoff_game_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the regular-season model holds in the playoffs: every playoff game predicted, beside its result."""
+    games = materialize(spark, ingest_box_score_pages(spark, data_dir), workspace_dir(spark, "tables", "playoffs"))
+    return backtest_playoffs(games, clean_log_by_team(spark, data_dir), matchup_table(spark, data_dir))

@@ -83,3 +83,69 @@ def test_game_forecast_ignores_the_log_from_the_first_game_on(spark, tiny):
     assert now == result(log.withColumn("won", F.when(F.col("date") >= day, ~F.col("won")).otherwise(F.col("won"))))
     assert {r[2]: r[6] for r in now}["NEW-1"] is None and {r[2]: r[6] for r in now}[teams[1]] in (0, 1)
     assert playoffs.forecast_games(games.where("false"), log).count() == 0
+
+
+@pytest.fixture(scope="module")
+def season_log(spark):
+    """A made-up league: each pair of six teams meets nine times a season; the stronger one mostly wins."""
+    rows, game = [], 0
+    for season in (2021, 2022, 2023):
+        for n in range(9):
+            for i in range(6):
+                for j in range(i + 1, 6):
+                    game += 1
+                    day = datetime.date(season - 1, 11, 1) + datetime.timedelta(days=(n * 15 + i * 6 + j))
+                    won = (game * 7 + season) % 10 < 3 + j - i
+                    for team, other, home, w in ((f"T{j}", f"T{i}", 1, won), (f"T{i}", f"T{j}", 0, not won)):
+                        rows.append((game, "L", season, day, team, other, home, w))
+    rows = list({(r[3], r[4]): r for r in rows}.values())  # a team plays once a day
+    return spark.createDataFrame(rows, "game_id long, league string, season int, date date, team string, team_opp string, home int, won boolean").persist()
+
+
+def test_projected_standings_add_forecast_wins(spark, season_log):
+    day = datetime.date(2023, 1, 20)
+    games = [(day, "T0", "T1", 1), (day, "T2", "T3", 0), (day + datetime.timedelta(days=1), "T1", "T0", None),
+             (datetime.date(2023, 11, 1), "T0", "T1", 1), (day, "NEW", "T5", 1)]
+    forecasts = spark.createDataFrame(games, "date date, visitor string, home string, home_wins int")
+    log = season_log.toPandas()
+    past = log[(log.season == 2023) & (log.date < day)]
+    left, ahead, open_ = (dict(T0=a, T1=b, T2=c, T3=d, T5=e) for a, b, c, d, e in ((2, 2, 1, 1, 1), (0, 1, 1, 0, 1), (1, 1, 0, 0, 0)))
+    want = []
+    for team, rows in past.groupby("team"):
+        wins = int(rows.won.sum())
+        want.append((team, wins, len(rows) - wins, left.get(team, 0), ahead.get(team, 0), open_.get(team, 0), wins + ahead.get(team, 0)))
+    want = [("L", 2023, t[0], n + 1, *t[1:]) for n, t in enumerate(sorted(want, key=lambda t: (-t[6], -t[1], t[0])))]
+    other = season_log.limit(2).withColumn("league", F.lit("X")).withColumn("team", F.lit("X1")).withColumn("season", F.lit(2023))
+    got = playoffs.project_standings(forecasts, season_log.unionByName(other)).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == want
+
+
+def test_playoff_games_are_scored_by_earlier_seasons(spark, season_log):
+    import numpy as np
+
+    from boxline.operators.timeseries import matchup_rows
+
+    matchups = matchup_rows(season_log.withColumn("win_rate", F.col("won")), ["win_rate"], "_10").persist()
+    games = [(900 + n, "L", season, datetime.date(season, month, 1), a, b, 1, True) for n, (season, month, a, b) in enumerate(
+        [(2021, 6, "T5", "T0"), (2022, 6, "T5", "T0"), (2023, 6, "T2", "T4"), (2023, 6, "T2", "NEW"), (2022, 1, "T1", "T3")])]
+    table = spark.createDataFrame(games, season_log.schema)
+    both = table.unionByName(table.select("game_id", "league", "season", "date", F.col("team_opp").alias("team"),
+                                          F.col("team").alias("team_opp"), F.lit(0).alias("home"), (~F.col("won")).alias("won")))
+    got = {r.game_id: r for r in playoffs.backtest_playoffs(both, season_log, matchups).collect()}
+    log, known = season_log.toPandas().sort_values("date"), matchups.toPandas()
+    assert got.keys() == {901, 902, 903, 904}  # nothing is known before the first season
+
+    def form(team, season, day):
+        rows = log[(log.team == team) & (log.season == season) & (log.date < day)].won.tail(10)
+        return rows.mean() if len(rows) == 10 else None
+
+    for game, _, season, day, home, visitor, *_ in games[1:]:
+        train = known[known.season < season]
+        x = np.column_stack([train[["home_next", "win_rate_10", "opp_win_rate_10"]].astype(float), np.ones(len(train))])
+        w = np.linalg.solve(x.T @ x + np.diag([1.0, 1, 1, 0]), x.T @ np.where(train.target == 1, 1.0, -1.0))
+        forms, r = (form(home, season, day), form(visitor, season, day)), got[game]
+        assert (r.home_form, r.visitor_form) == forms and r.actual == 1
+        if None in forms:
+            assert r.score is None and r.predicted is None
+        else:
+            assert abs(r.score - np.array([1, *forms, 1]) @ w) < 1e-9 and r.predicted == int(r.score > 0)
