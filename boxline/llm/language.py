@@ -72,7 +72,8 @@ def _normal(logs):
 def identify(pages: DataFrame, documents: DataFrame, url: str = "url", html: str = "html", **options) -> DataFrame:
     """Pages without their markup, with ``language``, ``probability``, ``text_language`` and ``declared``.
 
-    ``documents`` (text, lang) teach what the languages look like; only those are told apart.  A
+    ``documents`` (text, lang) teach what the languages look like; only those are told apart, and
+    without any text of a known language ``ValueError`` is raised.  A
     page never counts as evidence about itself.  Null or empty pages and addresses have no
     evidence of that kind and take what the other kinds say; equal odds go to the first language by name.  Repeated
     rows stay.  Input columns with one of the new names are replaced.

@@ -1,3 +1,5 @@
+import pytest
+
 from boxline.llm import language, queries
 
 TEXTS = {"en": "the cat and the dog were with the other one", "de": "der hund und die katze sind nicht mit dem anderen",
@@ -46,3 +48,10 @@ def test_pages_agree_with_their_declared_language(spark, sf001):
     known = [r for r in rows if r.declared]
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()
     assert sum(r.language == r.declared for r in known) >= 0.9 * len(known)
+
+
+def test_repeated_rows_stay_and_no_documents_raise(spark):
+    rows = pages(spark, [(1, "https://a.example/", f"<p>{TEXTS['de']}</p>", None)] * 3)
+    assert [r.language for r in language.identify(rows, documents(spark)).collect()] == ["de"] * 3
+    with pytest.raises(ValueError, match="no documents"):
+        language.identify(rows, documents(spark).limit(0))
