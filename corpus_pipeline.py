@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and works on all documents the stage before kept;
 ``run`` writes every stage's result to the shared folder and reads it back for the next.
+
+In every stage a null text counts as an empty one, repeated rows are documents of their own, an empty
+table gives an empty one, and further columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,18 +22,18 @@ cloudpickle.register_pickle_by_value(boxline)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
+    """Documents that the toxicity classifier doesn't reject; all of them if the labels lack a class to learn from."""
     labels = read(spark, data_dir, "labels").where(fold_of("doc_id", 5) != 0)
     return toxicity.drop_toxic(docs, toxicity.fit(read(spark, data_dir, "documents"), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; documents without words are duplicates of each other."""
     return neardup.drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark; without benchmark items, all of them."""
     return decontaminate.drop_contaminated(docs, read(spark, data_dir, "benchmark"), window=10)
 
 
