@@ -76,20 +76,22 @@ def _slots(ranges: DataFrame, total: int) -> DataFrame:
     return spread.withColumn("k", F.explode(F.sequence("first", F.col("end") - 1))).drop("first", "end")
 
 
-def permuted(rows: DataFrame, place: str, size: str, keys: list) -> DataFrame:
-    """``rows`` with the numbers ``place``, 0 to ``size`` - 1, moved by a pseudorandom permutation for each set of keys.
+def permuted(place, size, bits, *keys):
+    """Where a pseudorandom permutation of 0 to ``size`` - 1 puts ``place``; every set of keys gives another one.
 
-    Each round scrambles the bits of the numbers below the largest power of two in ``size``, and then
-    turns all numbers round by as far as brings the others there.
+    2 ** ``bits`` is the largest power of two in ``size``.  Each round scrambles the bits of the numbers below it,
+    and then turns all numbers round by as far as brings the others there.  The rounds are a fold over
+    an array, as Spark plans long chains of columns slowly.
     """
-    rows = rows.withColumn("_bits", F.length(F.bin(size)) - 1) \
-        .withColumn("_mask", F.call_function("shiftleft", F.lit(1).cast("long"), "_bits") - 1).withColumn("_half", F.floor(F.col("_bits") / 2).cast("int") + 1)
-    at, mask = F.col(place), F.col("_mask")
-    for n in range(1, PERMUTATION_ROUNDS + 1):
-        rows = rows.withColumn("_mixed", (at.bitwiseXOR(F.xxhash64(*keys, F.lit(n))).bitwiseAND(mask) * MULTIPLIER).bitwiseAND(mask))
-        low = F.col("_mixed").bitwiseXOR(F.call_function("shiftright", "_mixed", "_half"))
-        rows = rows.withColumn(place, (F.when(at <= mask, low).otherwise(at) + F.col(size) - mask - 1) % F.col(size))
-    return rows.drop("_bits", "_mask", "_half", "_mixed")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def scrambled(x, key):
+        mixed = (x.bitwiseXOR(key).bitwiseAND(mask) * MULTIPLIER).bitwiseAND(mask)
+        low = mixed.bitwiseXOR(F.call_function("shiftright", mixed, F.call_function("shiftright", bits, F.lit(1)) + 1))
+        return (F.when(x <= mask, low).otherwise(x) + size - mask - 1) % size
+
+    rounds = F.array(*[F.xxhash64(*keys, F.lit(n)) for n in range(1, PERMUTATION_ROUNDS + 1)])
+    return F.aggregate(rounds, place.cast("long"), scrambled)
 
 
 def draw_slots(sources: DataFrame, shards: int, most: int) -> DataFrame:
@@ -107,9 +109,10 @@ def draw_slots(sources: DataFrame, shards: int, most: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("number", "k"), F.lit(shards)).cast("int").alias("shard")
     counts = _slots(drawn, total).groupBy("number", "blocks", shard).agg(F.count("*").alias("n"))
     end = F.sum("n").over(Window.partitionBy("number").orderBy("shard"))  # a row per shard
-    slots = _slots(counts.withColumn("end", end).withColumn("first", F.col("end") - F.col("n")).drop("n"), total)
-    slots = slots.withColumn("block", F.col("k") % F.col("blocks")).withColumn("round", F.floor(F.col("k") / F.col("blocks")))
-    return permuted(slots, "block", "blocks", ["number", "round"]).select("number", "block", "shard", "k")
+    ranges = counts.withColumn("end", end).withColumn("first", F.col("end") - F.col("n")).withColumn("bits", F.length(F.bin("blocks")) - 1)
+    slots = _slots(ranges.drop("n"), total)
+    block = permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.col("bits"), "number", F.floor(F.col("k") / F.col("blocks")))
+    return slots.select("number", block.alias("block"), "shard", "k")
 
 
 def _pieces(located: DataFrame, block_words: int) -> DataFrame:

@@ -100,8 +100,8 @@ def test_taken_words_equal_a_plain_mix(spark, odd):
 
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 1000, 4097])
 def test_permutations_reach_every_place(spark, size):
-    rows = spark.range(size).select(F.col("id").alias("p"), F.lit(size).cast("long").alias("size"), F.lit(1).alias("key"))
-    places = mixing.permuted(rows, "p", "size", ["key"]).collect()
+    moved = mixing.permuted(F.col("id"), F.lit(size), F.lit(size.bit_length() - 1), F.lit(1))
+    places = spark.range(size).select(moved.alias("p")).collect()
     assert sorted(r.p for r in places) == list(range(size))
     if size > 64:  # neighbours part, and few places keep their number
         assert sum(abs(a.p - b.p) < size / 100 for a, b in zip(places, places[1:])) < size / 20
