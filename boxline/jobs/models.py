@@ -130,23 +130,45 @@ def matchup_estimators() -> dict[str, Estimator]:
             "boosted": GBTRegressor(maxIter=20, maxDepth=3, **common)}
 
 
+# Teams fall into this many blocks when equal matchup rows are counted.
+TEAM_BLOCKS = 32
+
+
+def counted_matchups(rows: DataFrame, *groups: str) -> DataFrame:
+    """Equal matchup rows of a ``block`` of teams, and of ``groups``, as one row with their number, ``n_rows``.
+
+    A ten-game win rate has eleven values, so the result stops growing with the number of teams.
+    A forest's trees resample these rows: many blocks keep each of them a small part of the whole.
+    """
+    return rows.groupBy(*groups, "block", "target", *MATCHUP_FEATURES).agg(F.sum("n_rows").alias("n_rows"))
+
+
 def compare_models(rows: DataFrame, models: dict[str, Estimator]) -> DataFrame:
     """Accuracy of several models in one walk-forward backtest, per tested season and pooled (season null).
 
     ``rows`` are stored matchup rows.  Each season from the third on is predicted by models
     of all earlier seasons: those given, the ridge classifier (``ridge``), and always picking
     the home team (``home``).  A model fitted on one class only predicts that class.
+
+    Models that take weights are fitted on, and applied to, counted rows; others on every single row.
     """
     ridge = _ridge_predictions(rows)
     tested = seasons_to_test(sorted(r.season for r in rows.select("season").distinct().collect()))
-    judged = lambda name, df, guess: df.select(F.lit(name).alias("model"), "season", (guess == F.col("target")).alias("right"))
-    results = judged("ridge", ridge, F.col("prediction")).unionByName(judged("home", ridge, F.col("home_next")))
+    single = lambda df: df.withColumn("n_rows", F.lit(1).cast("long"))
+    blocks = single(rows).withColumn("block", F.pmod(F.xxhash64("team"), F.lit(TEAM_BLOCKS)))
+    judged = lambda name, df, guess: df.select(F.lit(name).alias("model"), "season", "n_rows", (guess == F.col("target")).alias("right"))
+    results = judged("ridge", single(ridge), F.col("prediction")).unionByName(judged("home", single(ridge), F.col("home_next")))
+    counted = materialize(rows.sparkSession, counted_matchups(blocks, "season"), workspace_dir(rows.sparkSession, "tables", "counted_matchups"))
     assembler = VectorAssembler(inputCols=MATCHUP_FEATURES, outputCol="_features", handleInvalid="keep")
     for name, model in models.items():
-        scored = walk_forward_models(rows, Pipeline(stages=[assembler, model]).fit, "season", tested)
+        if model.hasParam("weightCol"):
+            weighted = Pipeline(stages=[assembler, model.copy({model.getParam("weightCol"): "n_rows"})])
+            scored = walk_forward_models(counted, lambda past, fit=weighted.fit: fit(counted_matchups(past)), "season", tested, concurrent=12)
+        else:
+            scored = walk_forward_models(single(rows), Pipeline(stages=[assembler, model]).fit, "season", tested)
         results = results.unionByName(judged(name, scored, (F.col("score") > 0.5).cast("int")))
     counts = results.groupBy("model", "season").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if("right").alias("n_correct"))
+        F.sum("n_rows").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("right"), F.col("n_rows"))), F.lit(0)).alias("n_correct"))
     # The pooled rows add up the counts of a few seasons, so every model is applied once.
     total = counts.rollup("model", "season").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_correct").alias("n_correct"))
     return total.where(F.col("model").isNotNull()).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from boxline.jobs import models
@@ -304,6 +305,19 @@ def test_compared_models_share_rows_and_agree_with_the_ridge_backtest(spark, tin
         assert np.allclose(by_model[name].accuracy.sort_index(), expected[column].sort_index())
 
 
+def test_equal_matchups_are_counted_and_not_fitted_one_by_one(spark):
+    """A thousand times the teams, a hundred times the rows: the models read no more than 32 rows for each distinct one."""
+    distinct = [(s, h, w / 10, 0.5, t) for s in (2020, 2021, 2022) for h in (0, 1) for w in (2, 8) for t in (w // 8, w // 8, 1 - h)]
+    rows = spark.range(1000).select(F.concat(F.lit("T"), "id").alias("team"), F.current_date().alias("date")).join(
+        spark.createDataFrame(distinct, "season int, home_next int, win_rate_10 double, opp_win_rate_10 double, target int"))
+    blocks = rows.select("*", F.lit(1).alias("n_rows"), F.pmod(F.xxhash64("team"), F.lit(models.TEAM_BLOCKS)).alias("block"))
+    counted = models.counted_matchups(blocks, "season")
+    assert counted.count() <= 32 * len(set(distinct)) and counted.agg(F.sum("n_rows")).first()[0] == rows.count()
+    by_tree = models.compare_models(rows, {"tree": DecisionTreeRegressor(labelCol="target", featuresCol="_features", predictionCol="score")})
+    got = {r.season: (r.n_rows, r.n_correct) for r in by_tree.where("model = 'tree'").collect()}
+    assert got == {2022: (12000, 10000), None: (12000, 10000)}
+
+
 def test_award_forecast_ranks_every_candidate(spark, tiny):
     got = models.award_forecast_for_years(spark, tiny, 2008, 2016, 2015).toPandas()
     for _, league in got.groupby("LEAGUE_ID"):
