@@ -72,11 +72,32 @@ def test_control_characters_do_not_split_a_text():
 
 
 def test_copies_of_a_text_take_one_place_in_the_sample(spark):
-    """Ten copies each of twelve texts, one row of them repeated: six distinct texts are learned per class."""
-    rows = [(10 * n + copy, f"text {n}", n % 2) for n in range(12) for copy in range(10)]
+    """Ten copies each of 4000 texts, one row of them repeated: every distinct text is learned, once."""
+    rows = [(10 * n + copy, f"text {n}", n % 2) for n in range(4000) for copy in range(10)]
     docs = spark.createDataFrame([r[:2] for r in rows + rows[:1] * 5], "doc_id long, text string")
     labels = spark.createDataFrame([(i, label) for i, _, label in rows], "doc_id long, toxic int")
-    for most, distinct in ((4, 4), (100, 6)):
-        texts, values = labelled.training_sample(docs, labels, "toxic", most)
-        assert len(texts) == len(set(texts)) == 2 * distinct and values.sum() == distinct
-        assert all(int(t.split()[1]) % 2 == v for t, v in zip(texts, values))
+    found = labelled.labelled_texts(docs, labels, "toxic").collect()
+    assert len(found) == len({r.text for r in found}) == 4000 and sum(r.label for r in found) == 2000
+    assert all(int(r.text.split()[1]) % 2 == r.label for r in found)
+
+
+@pytest.mark.parametrize("method,label", [(toxicity, "toxic"), (quality, "quality")])
+def test_words_of_every_labelled_text_are_learned(spark, method, label):
+    """Each text labelled 1 has a word of its own kind; all 2000 kinds are told from ordinary words."""
+    rows = [(n, f"w{n // 2}x{n % 2} w{n // 2}x{n % 2} common {'words' if n % 2 else 'terms'}", n % 2) for n in range(8000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, value) for i, _, value in rows], f"doc_id long, {label} int")
+    scored = docs.select("doc_id", method.score(docs, method.fit(docs, labels)).alias("score")).collect()
+    assert ranked_right([type("Row", (), {"score": r.score, "label": r.doc_id % 2}) for r in scored[:400]]) > 0.99
+
+
+def test_parts_are_averaged_by_their_texts(spark):
+    rows = spark.createDataFrame([(f"{n}", n % 2) for n in range(1000)], "text string, label int").repartition(7)
+    mean = labelled.mean_over_parts(rows, lambda texts, values: np.full(70_000, np.mean([int(t) for t in texts])))
+    assert mean.shape == (70_000,) and np.allclose(mean, 499.5)
+
+
+def test_few_other_rows_pass_for_chosen_ones(spark):
+    rows, chosen = spark.range(200_000).toDF("id"), spark.range(0, 200_000, 10).toDF("id")
+    passed = {r.id for r in labelled._likely_in(rows, chosen, "id").collect()}
+    assert passed.issuperset(range(0, 200_000, 10)) and len(passed) < 40_000
