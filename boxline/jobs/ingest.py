@@ -24,6 +24,18 @@ from ..sources.tables import read_table
 QUARANTINED_GAME = StructType([*TEAM_GAME_LOG.fields, StructField("reject_reason", StringType())])
 
 
+# Input files' bytes for each task that compares versions of games, or writes seasons.
+BYTES_PER_TASK = 4 << 20
+
+
+def _latest_games(rows: DataFrame, tasks: int) -> DataFrame:
+    """The latest version of each (game_id, team).
+
+    Rows are laid out by game first: few are superseded, so sorting the wide rows before that too wouldn't pay.
+    """
+    return latest_per_key(rows.repartition(tasks, *G.GAME_KEY), G.GAME_KEY, "loaded_at")
+
+
 def ingest_game_log(raw: DataFrame, base: str) -> SeasonLoads:
     """Add the files of ``raw`` that are new to the clean game log at ``base``; returns that table.
 
@@ -40,15 +52,16 @@ def ingest_game_log(raw: DataFrame, base: str) -> SeasonLoads:
     paths, files = table.new_files(raw)
     if paths == []:
         return table
+    tasks = 1 + (files.agg(F.sum("file_size")).first()[0] or 0) // BYTES_PER_TASK
     valid, rejected = G.split_valid(raw if paths is None else raw.where(F.col("_metadata.file_path").isin(paths)))
-    rows, seasons = nan_to_null(latest_per_key(valid, G.GAME_KEY, "loaded_at")), None
+    rows, seasons = nan_to_null(_latest_games(valid, tasks)), None
     if paths is not None:
         rows, stored = materialize(spark, rows, f"{base}/new"), table.rows()
         moved = stored.select("season", *G.GAME_KEY).join(rows.select(*G.GAME_KEY), G.GAME_KEY, "left_semi")
         seasons = sorted(r.season for r in rows.select("season").unionByName(moved.select("season")).distinct().collect())
-        rows = latest_per_key(stored.where(F.col("season").isin(seasons)).unionByName(rows), G.GAME_KEY, "loaded_at")
+        rows = _latest_games(stored.where(F.col("season").isin(seasons)).unionByName(rows), tasks)
         files = files.where(F.col("file_path").isin(paths))
-    table.load(rows, seasons, quarantine=rejected, files=files)
+    table.load(rows, seasons, tasks, quarantine=rejected, files=files)
     return table
 
 

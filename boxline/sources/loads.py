@@ -63,10 +63,15 @@ class SeasonLoads:
             return None, present
         return [r.file_path for r in present.join(loaded, _FILE.fieldNames(), "left_anti").collect()], present
 
-    def load(self, rows: DataFrame, touched: list[int] | None, **beside: DataFrame) -> None:
-        """Replace the seasons ``touched`` (None: the whole table) by ``rows``, and write the frames ``beside`` it."""
+    def load(self, rows: DataFrame, touched: list[int] | None, tasks: int, **beside: DataFrame) -> None:
+        """Replace the seasons ``touched`` (None: the whole table) by ``rows``, and write the frames ``beside`` it.
+
+        Each task sorts its rows by season before it writes them: give enough ``tasks`` for that to fit in memory.
+        With many, a season is written in several parts.
+        """
         commits, load = self._commits(), f"load-{uuid4().hex}"
-        rows.withColumn("load", F.lit(load)).hint("rebalance", "season").write.mode("append") \
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(1 + tasks // 16))
+        rows.withColumn("load", F.lit(load)).repartition(tasks, "season", part).write.mode("append") \
             .partitionBy("season", "load").parquet(f"{self.base}/clean")
         for name, frame in beside.items():
             frame.write.parquet(f"{self.base}/{name}/{load}")

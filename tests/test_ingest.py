@@ -85,6 +85,15 @@ def test_new_files_rewrite_only_the_seasons_they_touch(spark, tiny, scratch):
     assert table.beside("quarantine", ingest.QUARANTINED_GAME).count() == 1
 
 
+def test_a_large_season_is_written_in_parts(spark, tiny, scratch, monkeypatch):
+    raw = _written(spark, spark.read.schema(TEAM_GAME_LOG).parquet(f"{tiny}/team_game_log.parquet"), f"{scratch}/raw")
+    whole = ingest.ingest_game_log(raw, f"{scratch}/whole")
+    monkeypatch.setattr(ingest, "BYTES_PER_TASK", 1 << 11)
+    parts = ingest.ingest_game_log(raw, f"{scratch}/parts")
+    assert all(len(files) > 1 for files in _season_files(parts).values())
+    assert parts.rows().count() == whole.rows().count() and parts.rows().exceptAll(whole.rows()).count() == 0
+
+
 def test_a_changed_file_loads_the_table_anew(spark, tiny, scratch):
     raw = spark.read.schema(TEAM_GAME_LOG).parquet(f"{tiny}/team_game_log.parquet")
     ingest.ingest_game_log(_written(spark, raw, f"{scratch}/raw"), f"{scratch}/log")
