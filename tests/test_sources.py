@@ -46,6 +46,15 @@ def test_csv_files_have_their_own_headers_and_keep_text(spark, scratch):
         tables.read_csv_table(spark, f"{scratch}/csv", "award_winners")
 
 
+def test_csv_fields_are_only_cast(spark, tiny, scratch, capsys):
+    """Longer expressions for each of the many fields make the generated code too long for the JVM to compile."""
+    spark.read.parquet(f"{tiny}/team_game_log.parquet").write.option("header", True).csv(f"{scratch}/csv")
+    tables.read_csv_table(spark, f"{scratch}/csv", "team_game_log").explain()
+    plan = capsys.readouterr().out
+    assert "try_cast" in plan.lower() or "cast(" in plan
+    assert "CASE WHEN" not in plan and "array_contains" not in plan
+
+
 def test_page_files_read_whole(spark, scratch):
     os.makedirs(f"{scratch}/pages")
     html = "<p>line one\n<a href='/b/1.html'>x</a>\n</p>"  # made-up page
