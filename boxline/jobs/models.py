@@ -311,19 +311,23 @@ def fit_award_model(train: DataFrame) -> PipelineModel:
     return forest.fit_forest(train, award_features(train), "MVP", AWARD_KEY)
 
 
+def _stored_training(spark, data_dir):
+    """The award training set, written once: a fit reads it many times, and each time would join both feeds."""
+    return materialize(spark, training_rows(spark, data_dir), workspace_dir(spark, "tables", "award_training"))
+
+
 def award_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The award model for a dataset: loaded when already saved, else fitted and saved.
 
     It lives in the shared workspace under a fingerprint of its input files
     and settings, so every job scoring the same data uses the same model.
     """
-    train = training_rows(spark, data_dir)
     inputs = [read_table(spark, data_dir, t) for t in
               ("player_season_basic", "player_season_advanced", "award_winners")]
     params = f"{forest.NUM_TREES}:{forest.MAX_DEPTH}:{forest.SEED}:{forest.FIT_PARTITIONS}"
     base = workspace_dir(spark, "models", "award", dataset_tag(data_dir))
     return load_or_build(spark, base, input_fingerprint(*inputs, params=params),
-                         lambda: fit_award_model(train),
+                         lambda: fit_award_model(_stored_training(spark, data_dir)),
                          lambda m, path: m.write().save(path), PipelineModel.load)
 
 
@@ -341,7 +345,7 @@ def fit_award_model_for_years(spark: SparkSession, data_dir: str, start_year: in
     Raises ``ValueError`` for a reversed range or when the range holds no winner.
     """
     wanted = spark.range(1).select(seasons_between(start_year, end_year).alias("SEASON"))
-    train = training_rows(spark, data_dir).join(F.broadcast(wanted), "SEASON", "left_semi")
+    train = _stored_training(spark, data_dir).join(F.broadcast(wanted), "SEASON", "left_semi")
     return fit_award_model(train)
 
 
@@ -406,7 +410,7 @@ def award_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     pick and whether it was right.  Seasons are tested once the earlier
     ones hold at least one labelled winner.
     """
-    train = materialize(spark, training_rows(spark, data_dir), workspace_dir(spark, "tables", "award_training"))
+    train = _stored_training(spark, data_dir)
     return rank_winners(backtest_scores(train))
 
 
@@ -424,7 +428,7 @@ def backtest_scores(train: DataFrame) -> DataFrame:
 
 def award_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decided each award race was: shares of the winner and the runner-up, by models of earlier seasons."""
-    train = materialize(spark, training_rows(spark, data_dir), workspace_dir(spark, "tables", "award_training"))
+    train = _stored_training(spark, data_dir)
     return race_shares(share_history_scores(train, fit_award_model))
 
 

@@ -326,3 +326,13 @@ def test_award_forecast_ranks_every_candidate(spark, tiny):
         assert (league.PROB.diff().dropna() <= 0).all()
     with pytest.raises(ValueError):
         models.award_forecast_for_years(spark, tiny, 2016, 2015, 2015)
+
+
+def test_award_fits_read_stored_rows(spark, tiny, monkeypatch):
+    """A fit reads its rows many times, so the feeds are joined once and the result is written."""
+    from boxline.jobs import models
+
+    monkeypatch.setattr(models, "fit_award_model", lambda train: train.inputFiles())
+    monkeypatch.setattr(models, "load_or_build", lambda spark, base, fingerprint, build, save, load: build())
+    for files in (models.award_model(spark, tiny), models.fit_award_model_for_years(spark, tiny, 2000, 2025)):
+        assert files and not any("player_season" in f for f in files)
