@@ -34,10 +34,14 @@ TITLE_FEATURES = ["win_pct_gap", "point_diff_gap", "n_titles"]
 
 def game_rows(parsed: DataFrame) -> DataFrame:
     """Two game-log rows, visitor first, for each usable page of ``parsed`` (with its ``box``)."""
-    sides = parsed.where(F.col("box.reason").isNull()).select(
-        "page_id", "url", "fetched_at", "box", F.posexplode("box.teams").alias("home", "own")) \
-        .withColumn("other", F.col("box.teams")[1 - F.col("home")])
-    own, other = (lambda c, side=side: F.col(f"{side}.stats")[c] for side in ("own", "other"))
+    names = ["mp", "pts", *GAME_STATS]
+    # Statistics are looked up in a loop: written out for every column, the code Spark generates is too long to be compiled.
+    totals = F.transform("box.teams", lambda t: F.struct(
+        t.team.alias("team"), F.transform(F.array(*map(F.lit, names)), lambda name: t.stats[name]).alias("stats")))
+    sides = parsed.where(F.col("box.reason").isNull()).withColumn("teams", totals).select(
+        "page_id", "url", "fetched_at", "box", "teams", F.posexplode("teams").alias("home", "own")) \
+        .withColumn("other", F.col("teams")[1 - F.col("home")])
+    own, other = (lambda c, side=side: F.col(f"{side}.stats")[names.index(c)] for side in ("own", "other"))
     return sides.select(
         "box.game_id", "box.date", "box.season", "box.league", F.col("own.team").alias("team"),
         F.col("other.team").alias("team_opp"), "home", (own("pts") > other("pts")).alias("won"), own("mp").alias("mp"),

@@ -149,3 +149,14 @@ def test_playoff_games_are_scored_by_earlier_seasons(spark, season_log):
             assert r.score is None and r.predicted is None
         else:
             assert abs(r.score - np.array([1, *forms, 1]) @ w) < 1e-9 and r.predicted == int(r.score > 0)
+
+
+def test_statistics_of_a_page_are_looked_up_in_a_loop(spark, capsys):
+    """A look-up by name for each of the many columns makes the generated code too long for the JVM to compile."""
+    from boxline.functions.tables import box_score
+
+    # A made-up empty page: only the plan matters here.
+    pages = spark.sql("SELECT 1L AS page_id, 'u' AS url, timestamp'2024-01-01' AS fetched_at, '' AS html")
+    capsys.readouterr()
+    playoffs.game_rows(pages.withColumn("box", box_score(F.col("html")))).explain()
+    assert "stats[fg" not in capsys.readouterr().out
