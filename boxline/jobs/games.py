@@ -28,9 +28,19 @@ def clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.clean_game_log(raw_game_log(spark, data_dir))
 
 
-def clean_log_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+# Input files' bytes for each task that sorts the games of some teams.
+BYTES_PER_TASK = 4 << 20
+
+
+def log_tasks(spark: SparkSession, data_dir: str) -> int:
+    """Tasks for steps that shuffle the whole game log: enough that none sorts more rows as the log grows."""
+    files = raw_game_log(spark, data_dir).select("_metadata.file_path", "_metadata.file_size").distinct()
+    return max((files.agg(F.sum("file_size")).first()[0] or 0) // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+
+
+def clean_log_by_team(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
     """The clean game log laid out by team: cleaning and later windows per team share one shuffle."""
-    return G.clean_game_log(raw_game_log(spark, data_dir).repartition("team"))
+    return G.clean_game_log(raw_game_log(spark, data_dir).repartition(tasks or log_tasks(spark, data_dir), "team"))
 
 
 def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
