@@ -171,9 +171,10 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_game_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table: team and next-opponent rolling means, next venue and target."""
-    clean = clean_log_by_team(spark, data_dir).select(
+    tasks = log_tasks(spark, data_dir)
+    clean = clean_log_by_team(spark, data_dir, tasks).select(
         "game_id", "team", "team_opp", "date", "season", "home", *FEATURE_TABLE_COLUMNS)
-    rows = T.matchup_rows(clean, FEATURE_TABLE_COLUMNS, "_r10")
+    rows = T.matchup_rows(clean, FEATURE_TABLE_COLUMNS, "_r10", tasks=tasks)
     own = [f"{c}_r10" for c in FEATURE_TABLE_COLUMNS]
     return rows.select("team", "date", "season", "team_opp_next", "date_next", "home_next",
                        "target", *own, *[f"opp_{c}" for c in own])

@@ -21,7 +21,7 @@ from ..plans.selection import forward_select_by_time, seasons_to_test, walk_forw
 from ..session import workspace_dir
 from ..sources.store import dataset_tag, input_fingerprint, load_or_build, materialize, write_once
 from ..sources.tables import read_table
-from .games import FEATURE_TABLE_COLUMNS, clean_log_by_team, next_game_feature_table
+from .games import FEATURE_TABLE_COLUMNS, clean_log_by_team, log_tasks, next_game_feature_table
 from .players import candidates as award_candidate_rows
 from .players import training_rows
 
@@ -215,7 +215,7 @@ def next_game_model_table(spark: SparkSession, data_dir: str, align_next: bool =
     # The wide windowed table feeds the pairing, the selection and the
     # backtest: write it once to the shared workspace.
     ahead = materialize(spark, ahead, workspace_dir(spark, "tables", "game_model"))
-    pairs = T.pair_with_next_opponent(ahead, names)
+    pairs = T.pair_with_next_opponent(ahead, names, tasks=log_tasks(spark, data_dir))
     return pairs, features + names + [f"opp_{n}" for n in names] + ["home_next"]
 
 

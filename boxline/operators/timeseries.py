@@ -63,7 +63,7 @@ def with_next_context(df: DataFrame, columns: Sequence[tuple[str, str]] = (
 
 
 def pair_with_next_opponent(rows: DataFrame, value_cols: Sequence[str],
-                            prefix: str = "opp_") -> DataFrame:
+                            prefix: str = "opp_", tasks: int | None = None) -> DataFrame:
     """Attach to each row the values of the rows that look ahead to the same next game.
 
     Row L pairs with row R when R's next opponent is L's team and both next
@@ -76,7 +76,8 @@ def pair_with_next_opponent(rows: DataFrame, value_cols: Sequence[str],
     that key brings each row together with its partners, and a window over
     the key (a team plays once per date, so a key holds a handful of rows)
     gathers them.  The windowed input is computed once instead of once per
-    join side.
+    join side.  ``tasks`` is the number of tasks after the shuffle, which is
+    otherwise left to Spark.
     """
     ahead = rows.where(F.col("date_next").isNotNull())
     whole = F.struct(*rows.columns)
@@ -87,6 +88,8 @@ def pair_with_next_opponent(rows: DataFrame, value_cols: Sequence[str],
         F.struct(F.when(never, whole).alias("row"), F.col("team_opp_next").alias("key"),
                  F.when(~never, values).alias("values")))
     tagged = ahead.select(F.col("date_next").alias("_date"), F.inline(roles).alias("_row", "_key", "_values"))
+    if tasks:
+        tagged = tagged.repartition(tasks, "_date", "_key")
     partners = F.collect_list("_values").over(Window.partitionBy("_date", "_key"))
     paired = tagged.withColumn("_partners", partners).where(F.col("_row").isNotNull())
     return paired.select("_row", F.explode("_partners").alias("_p")).select(
@@ -94,7 +97,7 @@ def pair_with_next_opponent(rows: DataFrame, value_cols: Sequence[str],
 
 
 def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str,
-                 align_next: bool = False) -> DataFrame:
+                 align_next: bool = False, tasks: int | None = None) -> DataFrame:
     """Labelled rows with complete rolling form, next-game context and the opponent's form.
 
     The label is computed on every clean row; rows with any null rolling
@@ -102,7 +105,8 @@ def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str,
     that remain, as the model table requires.  On a season's last game that
     pairs the label (game 1 of the next season) with the opponent of game 10
     of the next season; ``align_next=True`` looks ahead before dropping, so
-    label and context describe the same game.
+    label and context describe the same game.  For ``tasks`` see
+    ``pair_with_next_opponent``.
     """
     labelled = with_next_target(clean)
     rolled = labelled.withColumns(rolling_mean_exprs(rolling_cols, 10, suffix))
@@ -112,7 +116,7 @@ def matchup_rows(clean: DataFrame, rolling_cols: Sequence[str], suffix: str,
         ahead = with_next_context(rolled).where(complete)
     else:
         ahead = with_next_context(rolled.where(complete))
-    return pair_with_next_opponent(ahead, names)
+    return pair_with_next_opponent(ahead, names, tasks=tasks)
 
 
 def season_to_date(clean: DataFrame) -> DataFrame:

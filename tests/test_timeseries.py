@@ -198,3 +198,16 @@ def test_adjusted_ratings_match_numpy(spark, tiny):
         mine = got[(got.league == league) & (got.season == season)].set_index("team").reindex(teams)
         assert np.allclose(mine.rating.to_numpy(), r, atol=1e-6)
         assert np.allclose(mine.mov.to_numpy(), mov, atol=1e-9)
+
+
+def test_longer_logs_get_more_tasks(spark, tiny, monkeypatch, capsys):
+    """Every shuffle of the game log has as many tasks as its bytes call for, whatever the session's number."""
+    from boxline.jobs import games
+
+    monkeypatch.setattr(games, "BYTES_PER_TASK", 1 << 9)
+    tasks = games.log_tasks(spark, tiny)
+    assert tasks > spark.sparkContext.defaultParallelism
+    capsys.readouterr()
+    games.next_game_feature_table(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
