@@ -220,6 +220,9 @@ def next_game_model_table(spark: SparkSession, data_dir: str, align_next: bool =
 
 
 def _selected_backtest(rows: DataFrame, candidates: list[str], fit_before=None) -> DataFrame:
+    # The selection and both passes of the backtest read the rows, which took several shuffles to build.
+    rows = materialize(rows.sparkSession, rows.select("team", "date", "season", "target", *candidates),
+                       workspace_dir(rows.sparkSession, "tables", "backtest"))
     chosen_on = rows if fit_before is None else rows.where(F.col("season") < fit_before)
     steps = forward_select_by_time(chosen_on, candidates, "target", "date", "team",
                                    min(GAME_MODEL_FEATURES, len(candidates)), RIDGE_ALPHA)

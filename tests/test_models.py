@@ -336,3 +336,19 @@ def test_award_fits_read_stored_rows(spark, tiny, monkeypatch):
     monkeypatch.setattr(models, "load_or_build", lambda spark, base, fingerprint, build, save, load: build())
     for files in (models.award_model(spark, tiny), models.fit_award_model_for_years(spark, tiny, 2000, 2025)):
         assert files and not any("player_season" in f for f in files)
+
+
+def test_backtests_select_from_stored_rows(spark, tiny, monkeypatch):
+    """The selection and the backtest read their rows several times, so these are built once and written."""
+    from boxline.jobs import models
+    from boxline.plans.selection import SelectionStep
+
+    seen = []
+
+    def first_candidate(rows, candidates, *_):
+        seen.extend(rows.inputFiles())
+        return [SelectionStep(candidates[0], 1, 0)]
+
+    monkeypatch.setattr(models, "forward_select_by_time", first_candidate)
+    models.baseline_game_backtest(spark, tiny)
+    assert seen and not any("team_game_log" in f for f in seen)
