@@ -102,7 +102,8 @@ def title_features(records: DataFrame, titles: DataFrame) -> DataFrame:
 def forecast_champions(records: DataFrame, playoffs: DataFrame, season: int) -> DataFrame:
     """Each team's share of its league's title chances in ``season``, learned from earlier champions.
 
-    Without earlier playoffs every share is null.
+    Without earlier playoffs every share is null.  Shares are rounded to nine places: beyond them,
+    they depend on the order in which the fit happened to add up its rows.
     """
     titles = champions(playoffs.where(F.col("season") < season))
     rows = title_features(records.where(F.col("season") <= season), titles)
@@ -119,7 +120,7 @@ def forecast_champions(records: DataFrame, playoffs: DataFrame, season: int) ->
     else:
         now = now.withColumn("score", F.lit(0.0))
     total = now.groupBy("league").agg(F.sum("score").alias("_total"))
-    shared = now.join(total, "league").withColumn("share", F.when(F.col("_total") != 0, F.col("score") * 100.0 / F.col("_total")))
+    shared = now.join(total, "league").withColumn("share", F.when(F.col("_total") != 0, F.round(F.col("score") * 100.0 / F.col("_total"), 9)))
     ranked = T.with_ranks(shared.select("league", "season", "team", "share", "win_pct", "n_titles",
                                         F.coalesce(-F.col("share"), F.lit(1.0)).alias("_down")), "league", ["_down", "team"])
     return ranked.select("league", "season", "team", "rank", "share", "win_pct", "n_titles")
