@@ -26,15 +26,24 @@ SEED = 42
 FIT_PARTITIONS = 8
 
 
+def feature_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per feature that has rows: its position, mean and population deviation.
+
+    Every value becomes a row of its own: two aggregates for each of some thirty columns keep more than
+    a hundred running values, and Spark then generates no code for the whole aggregation.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    return df.select(F.posexplode(values).alias("feature", "value")).groupBy("feature").agg(
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
+
+
 def standard_scores(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and population deviation (1 when zero or undefined) of each feature."""
-    row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
-                 *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).first()
+    found = {r.feature: (r.mean, r.deviation) for r in feature_moments(df, features).collect()}
     out = {}
     for i, c in enumerate(features):
-        mean = row[f"m{i}"] if row[f"m{i}"] is not None else 0.0
-        sd = row[f"s{i}"]
-        out[c] = (float(mean), float(sd) if sd else 1.0)
+        mean, sd = found.get(i, (None, None))
+        out[c] = (mean if mean is not None else 0.0, sd if sd else 1.0)
     return out
 
 

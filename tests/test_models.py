@@ -1,5 +1,7 @@
 """Ridge, forward selection, walk-forward backtests and the award forest."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -147,6 +149,22 @@ def test_forest_invariants(spark, sf001, scratch):
     assert forest.feature_list(model) == feats
 
 
+def test_moments_of_many_features_run_in_generated_code(spark, capsys):
+    """Plans mark such steps with a star; an aggregation with too many running values has none."""
+    names = [f"f{i}" for i in range(30)]
+    df = spark.range(10).select(*[F.when(F.col("id") > i % 3, F.col("id") * i).cast("double").alias(c) for i, c in enumerate(names)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        forest.feature_moments(df, names).explain()
+        steps = re.findall(r"(\*\(\d+\) )?HashAggregate", capsys.readouterr().out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert steps and all(steps)
+    assert forest.standard_scores(df.limit(0), names) == dict.fromkeys(names, (0.0, 1.0))
+
+
 def test_no_positive_label_is_an_error(spark, sf001):
     from boxline.jobs.models import fit_award_model
     from boxline.jobs.players import training_rows
